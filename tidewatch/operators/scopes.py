@@ -27,25 +27,29 @@ def scope_closure(scopes: DataFrame, max_rounds: int = 64) -> DataFrame:
              .select("scope_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
     pairs = materialize(edges)
     # ``frontier`` holds pairs whose distance is the largest found so far; joining it with
-    # all pairs reaches ancestors up to twice as far.
+    # all pairs reaches ancestors up to twice as far. One job per round finds the new
+    # pairs and checks for a cycle; lineage is cut every few rounds.
     frontier = pairs
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         left = frontier.select(F.col("scope_id"), F.col("ancestor_id").alias("_mid"),
                                F.col("distance").alias("_d1"))
         right = pairs.select(F.col("scope_id").alias("_mid"), F.col("ancestor_id"),
                              F.col("distance").alias("_d2"))
         step = left.join(right, "_mid").select(
             "scope_id", "ancestor_id", (F.col("_d1") + F.col("_d2")).alias("distance"))
-        new = materialize(step.join(pairs.select("scope_id", "ancestor_id"),
-                                    ["scope_id", "ancestor_id"], "left_anti").distinct())
-        if new.isEmpty():
+        new = (step.join(pairs.select("scope_id", "ancestor_id"), ["scope_id", "ancestor_id"], "left_anti")
+               .dropDuplicates(["scope_id", "ancestor_id"]))
+        found = new.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("scope_id") == F.col("ancestor_id")).alias("cycles")).first()
+        if found["n"] == 0:
             break
-        if not new.where(F.col("scope_id") == F.col("ancestor_id")).isEmpty():
+        if found["cycles"]:
             raise ValueError("the scope tree has a cycle")
-        pairs = materialize(pairs.unionByName(new))
+        pairs = pairs.unionByName(new)
         frontier = new
-    else:
-        raise ValueError("scope tree deeper than the supported number of doubling rounds")
+        if round_no % 4 == 0:
+            pairs = materialize(pairs)
+            frontier = materialize(frontier)
     self_pairs = nodes.select("scope_id", F.col("scope_id").alias("ancestor_id"), F.lit(0).alias("distance"))
     return self_pairs.unionByName(pairs).select(
         "scope_id", "ancestor_id", F.col("distance").cast("int"))
