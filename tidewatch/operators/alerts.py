@@ -146,7 +146,10 @@ def project_alerts(alerts: DataFrame, fields: list[str]) -> DataFrame:
             cols.append(F.lit("").alias(name))
             continue
         dt = types[c].typeName()
-        value = F.to_json(F.col(c)) if dt in ("struct", "array", "map") else F.col(c).cast("string")
+        if dt in ("struct", "array", "map"):
+            value = F.to_json(F.col(c), {"ignoreNullFields": "false"})
+        else:
+            value = F.col(c).cast("string")
         cols.append(F.coalesce(value, F.lit("")).alias(name))
     return alerts.select(cols)
 

@@ -143,11 +143,14 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
                      state_dir: str | None = None) -> dict:
     """Match, then report (dry run) or apply the actions batch by batch.
 
-    Applied runs keep an outcome ledger under ``state_dir`` (default
-    ``out_dir/_ledger``) and publish the new alerts state under ``table_root``
-    (default ``out_dir/alerts``). ``max_batches`` bounds the batches committed
-    by one invocation; call again to continue. Returns the report, and for
-    applied runs the per-action results, outcomes and ``done`` flag.
+    Applied runs keep their state under ``state_dir/<run_id>`` (default
+    ``out_dir/_runs``): the alert state the run started from (matching always
+    uses it, so a restart sees the same matches) and an outcome ledger per
+    fingerprint of targets and actions. ``max_batches`` bounds the batches
+    committed by one invocation; call again to continue. When every batch is
+    committed, the new alert state is published once under ``table_root``
+    (default ``out_dir/alerts``). Returns the report, and for applied runs the
+    per-action results, outcomes and ``done`` flag.
     """
     pin_utc(spark)
     applying = apply and not dry_run
@@ -155,23 +158,21 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     scopes = read_table(spark, data_dir, "scopes")
     scope_ids = resolve_scopes(scopes, target, flt.scope_type)
     table_root = table_root or f"{out_dir}/alerts"
-    try:
-        alerts = read_current(spark, table_root)
-    except FileNotFoundError:
-        alerts = read_table(spark, data_dir, "alerts")
+    current = _current_alerts(spark, data_dir, table_root)
     fields = fields or al.DEFAULT_REPORT_FIELDS
-    # Every match is collected (materialised) before any change is made.
-    matches = materialize(al.match_alerts(alerts, flt, scope_ids))
-    result: dict = {"matched": matches, "table_root": table_root}
     if not applying:
+        # Every match is collected (materialised) before anything else happens.
+        matches = materialize(al.match_alerts(current, flt, scope_ids))
         report = matches.select(*fields).withColumn("outcome", F.lit(actions.dry_run_outcome()))
         _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=True)
-        result.update(report=report, done=True)
-        return result
+        return {"matched": matches, "table_root": table_root, "report": report, "done": True}
 
     run_id = run_id or f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
-    targets = materialize(al.target_alerts(alerts, matches, flt.scope_type, scope_ids))
-    ledger_root = f"{state_dir or out_dir + '/_ledger'}/{run_id}-{fingerprint(run_id, targets, actions)}"
+    run_root = f"{state_dir or out_dir + '/_runs'}/{run_id}"
+    base = _saved_once(spark, f"{run_root}/base", current)
+    matches = materialize(al.match_alerts(base, flt, scope_ids))
+    targets = materialize(al.target_alerts(base, matches, flt.scope_type, scope_ids))
+    ledger_root = f"{run_root}/{fingerprint(run_id, targets, actions)}"
     batches = materialize(al.assign_batches(targets, batch_size))
     ledger = _read_ledger(spark, f"{ledger_root}/results")
     done = set() if ledger is None else {r[0] for r in ledger.select("batch_no").distinct().collect()}
@@ -181,40 +182,47 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         pending = pending[:max_batches]
     if pending:
         todo = batches.where(F.col("batch_no").isin(pending))
-        # Results are computed against the original alert state of this run.
-        base = _base_alerts(spark, data_dir, ledger_root, alerts)
         res = al.action_results(base, todo.select("id"), actions)
         res = res.join(todo.select(F.col("id").alias("alert_id"), "batch_no"), "alert_id")
         # One append per invocation: the folder commit makes all its batches visible at once.
         res.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{ledger_root}/results")
         done.update(pending)
     finished = len(done) == len(all_batches)
-    result.update(done=finished, run_id=run_id, ledger=ledger_root)
     results = _read_ledger(spark, f"{ledger_root}/results")
     if results is None:
         results = spark.createDataFrame([], "alert_id string, action_id string, result string")
     results = results.select("alert_id", "action_id", "result").distinct()
     outcomes = al.fold_outcomes(targets, results)
-    result.update(results=results, outcomes=outcomes)
+    result = {"matched": matches, "table_root": table_root, "done": finished, "run_id": run_id,
+              "ledger": ledger_root, "results": results, "outcomes": outcomes}
     if not finished:
         return result
-    base = _base_alerts(spark, data_dir, ledger_root, alerts)
-    new_state = al.apply_alert_actions(base, results, actions)
-    result["snapshot"] = publish_snapshot(new_state, table_root)
-    report = al.alert_outcome_report(matches, outcomes, fields)
-    _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=False)
-    result["report"] = report
+    if _read_ledger(spark, f"{ledger_root}/_published") is None:
+        new_state = al.apply_alert_actions(current, results, actions)
+        path = publish_snapshot(new_state, table_root)
+        spark.createDataFrame([(path,)], "path string").coalesce(1) \
+            .write.mode("append").parquet(f"{ledger_root}/_published")
+        result["snapshot"] = path
+        report = al.alert_outcome_report(matches, outcomes, fields)
+        _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=False)
+    result["report"] = al.alert_outcome_report(matches, outcomes, fields)
     return result
 
 
-def _base_alerts(spark: SparkSession, data_dir: str, ledger_root: str, alerts: DataFrame) -> DataFrame:
-    """The alert state the run started from, saved once per ledger so restarts see the same base."""
-    base_path = f"{ledger_root}/base"
-    base = _read_ledger(spark, base_path)
-    if base is None:
-        alerts.write.mode("errorifexists").parquet(base_path)
-        base = spark.read.parquet(base_path)
-    return base
+def _current_alerts(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    try:
+        return read_current(spark, table_root)
+    except FileNotFoundError:
+        return read_table(spark, data_dir, "alerts")
+
+
+def _saved_once(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """``df`` written to ``path`` on first use; later calls read what was saved."""
+    saved = _read_ledger(spark, path)
+    if saved is None:
+        df.write.mode("errorifexists").parquet(path)
+        saved = spark.read.parquet(path)
+    return saved
 
 
 def _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run):
