@@ -61,15 +61,15 @@ def probe_list(spark: SparkSession) -> DataFrame:
 
 
 def coverage_breakdown(events: DataFrame) -> DataFrame:
-    """(probe, key, event_count) per probe and group; keyless probes always give one row."""
+    """(probe, key, event_count) per probe and group; keyless probes always give one row.
+
+    A zero-weight seed row per keyless probe joins the event rows before the
+    single aggregation, so empty keyless probes show 0 without a second scan.
+    """
     spark = events.sparkSession
-    groups = probe_rows(events).groupBy("probe", "key").agg(F.count(F.lit(1)).alias("event_count"))
-    keyed = groups.where(~F.col("probe").isin(KEYLESS_PROBES))
-    keyless_list = spark.createDataFrame([(p,) for p in KEYLESS_PROBES], "probe string")
-    keyless = (keyless_list.join(groups.where(F.col("probe").isin(KEYLESS_PROBES)), "probe", "left")
-               .select("probe", F.lit(None).cast("string").alias("key"),
-                       F.coalesce(F.col("event_count"), F.lit(0)).alias("event_count")))
-    return keyed.unionByName(keyless)
+    seeds = spark.createDataFrame([(p, None, 0) for p in KEYLESS_PROBES], "probe string, key string, w int")
+    rows = probe_rows(events).select("probe", "key", F.lit(1).alias("w")).unionByName(seeds)
+    return rows.groupBy("probe", "key").agg(F.sum("w").cast("long").alias("event_count"))
 
 
 def coverage_totals(breakdown: DataFrame) -> DataFrame:
