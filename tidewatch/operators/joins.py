@@ -6,9 +6,9 @@ only under the bound; above it the join stays a shuffle join, where adaptive
 execution splits skewed partitions of the other side.
 
 Expensive small sides (an aggregate over a large scan) are materialised first
-with a reliable checkpoint in the shared checkpoint folder, so the count and
-the join read the same stored result and a lost executor does not force the
-scan to run again.
+as a Parquet table in the shared checkpoint folder: computed once, read back
+by the count and the join, sized exactly for the optimizer, and never
+recomputed when an executor is lost.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.session import checkpoint_root
+from tidewatch.session import new_work_dir
 
 # Upper bound of rows broadcast to every executor: a few million short keys
 # with a count stay well under the default broadcast size limit.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder under the shared checkpoint root; read it back."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:

@@ -15,46 +15,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import materialize
+from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 
 
-def scope_closure(scopes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(scope_id, ancestor_id, distance): every scope with itself and each scope above it."""
+def scope_closure(scopes: DataFrame, max_rounds: int = 64,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """(scope_id, ancestor_id, distance): every scope with itself and each scope above it.
+
+    The tree is a dimension table; when it has at most ``broadcast_rows``
+    scopes the pair table is broadcast into each round's joins, otherwise the
+    rounds are shuffle joins. One job per round finds the new pairs and checks
+    for a cycle; lineage is cut every few rounds.
+    """
     nodes = scopes.select("scope_id", "parent_id").where(F.col("scope_id").isNotNull()).distinct()
     known = nodes.select("scope_id")
+    small = nodes.count() <= broadcast_rows
+    hint = F.broadcast if small else (lambda df: df)
     edges = (nodes.where(F.col("parent_id").isNotNull())
-             .join(known.withColumnRenamed("scope_id", "parent_id"), "parent_id", "left_semi")
+             .join(hint(known.withColumnRenamed("scope_id", "parent_id")), "parent_id", "left_semi")
              .select("scope_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
-    pairs = materialize(edges)
-    # ``frontier`` holds pairs whose distance is the largest found so far; joining it with
-    # all pairs reaches ancestors up to twice as far. One job per round finds the new
-    # pairs and checks for a cycle; lineage is cut every few rounds.
-    frontier = pairs
-    for round_no in range(1, max_rounds + 1):
+    # Each round joins the pairs found last (the largest distances so far) with all
+    # pairs, which reaches ancestors up to twice as far, and writes the new pairs as
+    # a small table. The pair table is the union of those tables, so every round's
+    # plan stays flat; the round that finds nothing new ends the loop.
+    parts = [materialize(edges, "closure")]
+    frontier = parts[0]
+    for _ in range(max_rounds):
+        pairs = _union(parts)
         left = frontier.select(F.col("scope_id"), F.col("ancestor_id").alias("_mid"),
                                F.col("distance").alias("_d1"))
         right = pairs.select(F.col("scope_id").alias("_mid"), F.col("ancestor_id"),
                              F.col("distance").alias("_d2"))
-        step = left.join(right, "_mid").select(
+        step = left.join(hint(right), "_mid").select(
             "scope_id", "ancestor_id", (F.col("_d1") + F.col("_d2")).alias("distance"))
-        new = (step.join(pairs.select("scope_id", "ancestor_id"), ["scope_id", "ancestor_id"], "left_anti")
-               .dropDuplicates(["scope_id", "ancestor_id"]))
+        new = materialize(step.join(hint(pairs.select("scope_id", "ancestor_id")),
+                                    ["scope_id", "ancestor_id"], "left_anti")
+                          .dropDuplicates(["scope_id", "ancestor_id"]), "closure")
         found = new.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.col("scope_id") == F.col("ancestor_id")).alias("cycles")).first()
-        if found["n"] == 0:
-            break
         if found["cycles"]:
             raise ValueError("the scope tree has a cycle")
-        pairs = pairs.unionByName(new)
+        if found["n"] == 0:
+            break
+        parts.append(new)
         frontier = new
-        if round_no % 4 == 0:
-            pairs = materialize(pairs)
-            frontier = materialize(frontier)
+    else:
+        raise ValueError("scope tree deeper than the supported number of doubling rounds")
+    pairs = _union(parts)
     self_pairs = nodes.select("scope_id", F.col("scope_id").alias("ancestor_id"), F.lit(0).alias("distance"))
     return self_pairs.unionByName(pairs).select(
         "scope_id", "ancestor_id", F.col("distance").cast("int"))
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def resolve_scopes(scopes: DataFrame, name: str, scope_type: str | None = None) -> DataFrame:
     """(scope_id) of the scopes with ``scope_name`` (and ``scope_type`` when given)."""
     cond = F.col("scope_name") == F.lit(name)
