@@ -153,17 +153,21 @@ def coverage_label(on_blocklist, in_threat_intel, verdict, hash_type):
 
 
 def check_layers(hashes: DataFrame, index: DataFrame | None, iocs: DataFrame | None,
-                 reputation: DataFrame | None) -> DataFrame:
+                 reputation: DataFrame | None, small_hash_list: bool = False) -> DataFrame:
     """Per hash: booleans and lists of every layer, the verdict and the coverage label.
 
     A layer passed as None is off: its flag is null and its lists are blank.
-    Each layer is semi-joined to the submitted hashes before it is reduced.
+    Each layer is semi-joined to the submitted hashes before it is reduced, so
+    each reduced layer has at most one row per submitted hash; with
+    ``small_hash_list`` (the caller has counted the hashes under the broadcast
+    bound) the reduced layers are broadcast too.
     """
+    hint = F.broadcast if small_hash_list else (lambda df: df)
     keys = hashes.select("hash")
     out = hashes.select("pos", "hash", "hash_type")
     if index is not None:
         matched = index.join(keys, "hash", "left_semi")
-        out = out.join(blocklist_rollup(matched.select("hash", "os_type", "scope", "source")), "hash", "left")
+        out = out.join(hint(blocklist_rollup(matched.select("hash", "os_type", "scope", "source"))), "hash", "left")
     else:
         out = out.select("*", F.lit(None).cast("boolean").alias("on_blocklist"),
                          *[F.lit(None).cast("string").alias(c) for c in
@@ -171,14 +175,14 @@ def check_layers(hashes: DataFrame, index: DataFrame | None, iocs: DataFrame | N
     if iocs is not None:
         feed = normalized_iocs(iocs).join(keys, "hash", "left_semi")
         matched = match_threat_intel(hashes, feed)
-        out = out.join(threat_intel_rollup(matched), "hash", "left")
+        out = out.join(hint(threat_intel_rollup(matched)), "hash", "left")
     else:
         out = out.select("*", F.lit(None).cast("boolean").alias("in_threat_intel"),
                          *[F.lit(None).cast("string").alias(c) for c in
                            ("threat_intel_sources", "threat_intel_names")])
     if reputation is not None:
         rep = reputation.join(keys.withColumnRenamed("hash", "sha1"), "sha1", "left_semi")
-        out = out.join(attach_reputation(hashes, rep).select("hash", "reputation_verdict"), "hash", "left")
+        out = out.join(hint(attach_reputation(hashes, rep).select("hash", "reputation_verdict")), "hash", "left")
     else:
         out = out.withColumn("reputation_verdict", F.lit(None).cast("string"))
     on_bl = F.coalesce("on_blocklist", F.lit(False)) if index is not None else F.lit(False)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import blocklist as bl
 from tidewatch.operators import indicators as ind
-from tidewatch.operators.joins import materialize, sized_broadcast
+from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
 from tidewatch.operators.scopes import resolve_scopes, scope_closure, visible_scopes
 from tidewatch.plans.defaults import TARGET_ACCOUNT
 from tidewatch.session import new_work_dir, pin_utc
@@ -47,10 +47,15 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submitted_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True) -> DataFrame:
     """Distinct valid submitted hashes, materialised and broadcast when small."""
-    hashes = materialize(ind.dedupe_indicators(classified_lines(spark, data_dir)))
-    if broadcast:
-        hashes, _ = sized_broadcast(hashes)
-    return hashes
+    return sized_hashes(spark, data_dir, broadcast)[0]
+
+
+def sized_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True) -> tuple[DataFrame, bool]:
+    """(distinct valid submitted hashes, whether they are under the broadcast bound)."""
+    hashes = materialize(ind.dedupe_indicators(classified_lines(spark, data_dir)), "hashes")
+    marked, n = sized_broadcast(hashes)
+    small = n <= DEFAULT_BROADCAST_ROWS
+    return (marked if broadcast else hashes), small
 
 
 def target_scope(scopes: DataFrame, name: str = TARGET_ACCOUNT, scope_type: str = "account") -> DataFrame:
@@ -129,7 +134,8 @@ def rollup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     blocklist, iocs, reputation = _tables(spark, data_dir, "blocklist", "iocs", "reputation")
-    return ind.check_layers(submitted_hashes(spark, data_dir), ind.index_entries(blocklist), iocs, reputation)
+    hashes, small = sized_hashes(spark, data_dir)
+    return ind.check_layers(hashes, ind.index_entries(blocklist), iocs, reputation, small_hash_list=small)
 
 
 def coverage_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +221,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     group skips the feed layer. Without a selector everything is visible.
     """
     blocklist, iocs, rep, scopes = _tables(spark, data_dir, "blocklist", "iocs", "reputation", "scopes")
-    hashes = submitted_hashes(spark, data_dir)
+    hashes, small = sized_hashes(spark, data_dir)
     feed_state = ind.LAYER_ON if feeds else ind.LAYER_SKIPPED
     if selector is not None:
         selected = scopes.where(F.col("scope_name") == F.lit(selector)).select("scope_id", "scope_type")
@@ -228,7 +234,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
             iocs = iocs.join(visible_scopes(closure, selected, True, True), "scope_id", "left_semi")
     layers = ind.check_layers(hashes, ind.index_entries(blocklist),
                               iocs if feed_state == ind.LAYER_ON else None,
-                              rep if reputation else None)
+                              rep if reputation else None, small_hash_list=small)
     report = ind.check_report(layers, feed_state=feed_state,
                               reputation_state=ind.LAYER_ON if reputation else ind.LAYER_SKIPPED)
     report = materialize(report)
