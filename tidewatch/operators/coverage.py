@@ -144,12 +144,29 @@ def preview_groups(evidence: DataFrame, rows: int = EVIDENCE_PREVIEW_ROWS) -> Da
                          F.lit(total - shown).cast("long").alias("groups_left"))
 
 
-def standalone_audit(events: DataFrame, evidence: DataFrame) -> DataFrame:
+def evidence_with_cluster_count(events: DataFrame) -> DataFrame:
+    """One pass: evidence groups of standalone rows plus one group (null keys) of the other rows.
+
+    ``event_count`` counts standalone rows and ``cluster_events`` rows with a
+    cluster name, so both headline counts and the evidence table come from a
+    single scan and a single partial+final aggregation.
+    """
+    standalone = is_standalone_container()
+    keys = [F.when(standalone, blank_key(k)).alias(k) for k in EVIDENCE_KEYS]
+    return (events.where(standalone | present("cluster_name"))
+            .groupBy(*keys)
+            .agg(F.count_if(standalone).alias("event_count"),
+                 F.count_if(present("cluster_name")).alias("cluster_events")))
+
+
+def evidence_from_combined(combined: DataFrame) -> DataFrame:
+    return combined.where(F.col("event_count") > 0).select(*EVIDENCE_KEYS, "event_count")
+
+
+def standalone_audit(combined: DataFrame) -> DataFrame:
     """Headline counts of cluster and standalone events, evidence group count, and a miss flag."""
-    gaps = scope_gap_counts(events).first()
-    groups = evidence.count()
-    spark = events.sparkSession
-    return spark.createDataFrame(
-        [(int(gaps["cluster_events"]), int(gaps["standalone_events"]), int(groups),
-          int(gaps["standalone_events"]) > 0)],
-        "cluster_events long, standalone_events long, evidence_groups long, misses_containers boolean")
+    return combined.agg(
+        F.coalesce(F.sum("cluster_events"), F.lit(0)).cast("long").alias("cluster_events"),
+        F.coalesce(F.sum("event_count"), F.lit(0)).cast("long").alias("standalone_events"),
+        F.count_if(F.col("event_count") > 0).alias("evidence_groups"),
+    ).withColumn("misses_containers", F.col("standalone_events") > 0)
