@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -30,10 +29,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    checkpoint = tempfile.mkdtemp(prefix="tidewatch-tests-")
     session = build_session("tidewatch-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": checkpoint,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")

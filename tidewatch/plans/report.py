@@ -4,7 +4,7 @@
 window with its node's process-creation count over the whole window.
 
 Plan shape: two pruned scans of the telemetry window. The node counts are a
-partial+final aggregate over four columns; they are checkpointed, counted and
+partial+final aggregate over four columns; they are stored once as Parquet, counted and
 broadcast when under the size bound, so the wide report rows are never
 shuffled. Above the bound the join is a shuffle join and adaptive execution
 splits the hot keys (blank agent ids, busy nodes).
@@ -263,8 +263,12 @@ def run_container_report(spark: SparkSession, telemetry: DataFrame, out_dir: str
     if pending:
         batch = f"batch-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         lo, hi = pending[0], pending[-1]
-        rows = events.withColumn("_slice", bucket_index("ts", window, slice_width))
-        rows = rows.where(F.col("_slice").between(lo, hi) & F.col("_slice").isin(pending))
+        # Literal time bounds of the batch reach the Parquet reader; the slice list
+        # then drops any committed slice that lies between the pending ones.
+        batch_window = TimeWindow(window.start + slice_width * lo,
+                                  min(window.start + slice_width * (hi + 1), window.end))
+        rows = scan(events, batch_window).withColumn("_slice", bucket_index("ts", window, slice_width))
+        rows = rows.where(F.col("_slice").isin(pending))
         report = report_with_counts(rows, scope, extra=["ts"], counts=counts)
         if split is not None:
             report = iv.with_interval(report, window, split)

@@ -61,10 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tidewatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
