@@ -36,3 +36,22 @@ def test_coverage_probes_share_one_scan(spark, sf001):
 def test_check_has_no_python_udf(spark, sf001):
     text = plan_text(triage.check_indicators(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_date_layout_prunes_partitions_and_keeps_results(spark, sf001, tmp_path):
+    from tidewatch.operators.telemetry import node_process_counts
+    from tidewatch.plans.defaults import REPORT_WINDOW
+    from tidewatch.sinks.layout import write_events_by_date
+    from tidewatch.sources.tables import read_table
+    from tidewatch.sources.window import scan_window
+
+    flat = read_table(spark, sf001, "telemetry")
+    path = str(tmp_path / "telemetry")
+    write_events_by_date(flat, path)
+    laid_out = spark.read.parquet(path)
+    scanned = scan_window(laid_out, REPORT_WINDOW)
+    text = plan_text(scanned)
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    a = sorted(tuple(r) for r in node_process_counts(scanned).collect())
+    b = sorted(tuple(r) for r in node_process_counts(scan_window(flat, REPORT_WINDOW)).collect())
+    assert a == b and a
