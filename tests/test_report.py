@@ -12,7 +12,7 @@ from tidewatch.functions.time import TimeWindow
 from tidewatch.operators import telemetry as tm
 from tidewatch.plans.report import run_container_report, write_node_counts
 from tidewatch.sinks.csv_report import read_report, write_report
-from tidewatch.sources.lookup import LookupError_, read_lookup
+from tidewatch.sources.lookup import InvalidLookup, read_lookup
 from tidewatch.sources.tables import TELEMETRY_COLUMNS, read_table
 
 T0 = datetime(2026, 3, 2, 0, 17, tzinfo=timezone.utc)
@@ -84,16 +84,16 @@ def test_lookup_reader_validates(spark, tmp_path):
         read_lookup(spark, str(tmp_path / "missing.csv"))
     bad_header = str(tmp_path / "bad.csv")
     write_report(good, bad_header, ["agent_uuid", "event_count"], ["agent", "count"])
-    with pytest.raises(LookupError_):
+    with pytest.raises(InvalidLookup):
         read_lookup(spark, bad_header)
     dupes = str(tmp_path / "dupes.csv")
     write_report(good.unionByName(good), dupes, ["agent_uuid", "event_count"], ["agent.uuid", "eventCount"])
-    with pytest.raises(LookupError_):
+    with pytest.raises(InvalidLookup):
         read_lookup(spark, dupes)
     text = str(tmp_path / "text.csv")
     write_report(spark.createDataFrame([("a", "x")], "a string, b string"), text, ["a", "b"],
                  ["agent.uuid", "eventCount"])
-    with pytest.raises(LookupError_):
+    with pytest.raises(InvalidLookup):
         read_lookup(spark, text)
 
 

@@ -39,13 +39,6 @@ CSV_READ_OPTIONS = {
 }
 
 
-def with_header_names(df: DataFrame, columns: list[str], header: list[str]) -> DataFrame:
-    """Select ``columns`` in order and rename them to the report header."""
-    if len(columns) != len(header):
-        raise ValueError("columns and header differ in length")
-    return df.select([F.col(c).cast("string").alias(h) for c, h in zip(columns, header)])
-
-
 def write_report(df: DataFrame, path: str, columns: list[str], header: list[str] | None = None,
                  partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV report with ``columns`` in order under the ``header`` names.

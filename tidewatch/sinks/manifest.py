@@ -10,7 +10,6 @@ import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
@@ -52,6 +51,3 @@ def tally_map(df: DataFrame, label_col: str) -> dict[str, int]:
     """Rows per label as a small dict; the label set is a short enumeration."""
     return {r[0]: int(r[1]) for r in df.groupBy(label_col).count().collect()}
 
-
-def count_of(df: DataFrame) -> int:
-    return int(df.select(F.count(F.lit(1))).first()[0])

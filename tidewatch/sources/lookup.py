@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidewatch.sinks.csv_report import CSV_READ_OPTIONS
 
 
-class LookupError_(ValueError):
+class InvalidLookup(ValueError):
     """A saved lookup is missing, malformed or ambiguous."""
 
 
@@ -36,7 +36,7 @@ def read_lookup(spark: SparkSession, path: str, key_header: str = "agent.uuid",
     files = spark.read.text(path).select(F.input_file_name().alias("f")).distinct()
     n_files = files.count()
     if n_files == 0:
-        raise LookupError_(f"lookup {path} has no files")
+        raise InvalidLookup(f"lookup {path} has no files")
     data = raw.where(~is_header)
     checks = raw.agg(
         F.sum(F.when(is_header, 1).otherwise(0)).alias("headers"),
@@ -44,12 +44,12 @@ def read_lookup(spark: SparkSession, path: str, key_header: str = "agent.uuid",
         F.sum(F.when(~is_header & F.col("c1").isNull(), 1).otherwise(0)).alias("missing"),
     ).first()
     if (checks["headers"] or 0) != n_files:
-        raise LookupError_(f"lookup {path}: header is not {key_header},{count_header}")
+        raise InvalidLookup(f"lookup {path}: header is not {key_header},{count_header}")
     if (checks["bad_rows"] or 0) or (checks["missing"] or 0):
-        raise LookupError_(f"lookup {path}: counts must be integers")
+        raise InvalidLookup(f"lookup {path}: counts must be integers")
     out = data.select(F.coalesce(F.col("c0"), F.lit("")).alias(key_col),
                       F.col("c1").cast("long").alias(count_col))
     dupes = out.groupBy(key_col).count().where(F.col("count") > 1).limit(1).count()
     if dupes:
-        raise LookupError_(f"lookup {path}: duplicate keys")
+        raise InvalidLookup(f"lookup {path}: duplicate keys")
     return out
