@@ -104,3 +104,28 @@ def test_rollup_lists_are_sorted_distinct_and_skip_blanks(spark):
     assert (r["blocklist_os_types"], r["blocklist_scopes"], r["blocklist_sources"]) == ("linux,windows", "A,Z", "user")
     assert r["threat_intel_sources"] == "" and r["threat_intel_names"] == ""
     assert out.where(F.col("hash") == A).count() == 1
+
+
+def test_check_job_layers_and_selectors(spark, sf001, tmp_path):
+    import glob
+
+    from tidewatch.plans.triage import run_check
+
+    full = run_check(spark, sf001, str(tmp_path / "full"))
+    hashes = full["report"].count()
+    assert full["manifest"].first()["totals"]["hashes"] == hashes
+    assert glob.glob(str(tmp_path / "full" / "check.csv" / "part-*"))
+    assert full["rejected"].count() == full["manifest"].first()["totals"]["rejected"]
+
+    groups_only = run_check(spark, sf001, str(tmp_path / "group"), selector="Default Group")
+    assert {r["in_threat_intel"] for r in groups_only["report"].collect()} == {"skipped"}
+
+    off = run_check(spark, sf001, str(tmp_path / "off"), feeds=False, reputation=False)
+    rows = off["report"].collect()
+    assert {r["in_threat_intel"] for r in rows} == {"skipped"} and {r["reputation_verdict"] for r in rows} == {""}
+    assert len(rows) == hashes
+
+    scoped = run_check(spark, sf001, str(tmp_path / "acct"), selector="Account 03", include_children=True)
+    on_full = {r["hash"] for r in full["report"].collect() if r["on_blocklist"] == "yes"}
+    on_scoped = {r["hash"] for r in scoped["report"].collect() if r["on_blocklist"] == "yes"}
+    assert on_scoped <= on_full
