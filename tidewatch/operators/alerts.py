@@ -308,3 +308,21 @@ def alert_backlog_counts(alerts: DataFrame) -> DataFrame:
     """Alerts and oldest detection per (account, status, severity, product)."""
     return (alerts.groupBy("account_id", "status", "severity", "detection_product")
             .agg(F.count(F.lit(1)).alias("alerts"), F.min("detected_at").alias("oldest_detected_at")))
+
+
+def result_conflicts(results: DataFrame) -> DataFrame:
+    """(run_id, alert_id, action_id, results, rows) where one action got different results in one run.
+
+    Such rows make the folded outcome depend on precedence rather than on a
+    single answer; they are worth a look before trusting a bulk run.
+    """
+    return (results.groupBy("run_id", "alert_id", "action_id")
+            .agg(F.array_sort(F.collect_set("result")).alias("results"), F.count(F.lit(1)).alias("rows"))
+            .where(F.size("results") > 1))
+
+
+def orphan_results(results: DataFrame, alerts: DataFrame) -> DataFrame:
+    """(alert_id, rows, runs) of action results naming an alert the table does not hold."""
+    return (results.join(alerts.select(F.col("id").alias("alert_id")), "alert_id", "left_anti")
+            .groupBy("alert_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("run_id").alias("runs")))

@@ -154,3 +154,24 @@ def count_by(events: DataFrame, *keys: str) -> DataFrame:
         return events.agg(F.count(F.lit(1)).alias("event_count"))
     return (events.groupBy(*[blank_key(k).alias(k) for k in keys])
             .agg(F.count(F.lit(1)).alias("event_count")))
+
+
+def shared_hostnames(events: DataFrame) -> DataFrame:
+    """(endpoint_name, agents, events) for host names reported by two or more agents.
+
+    The container report keys node counts by agent id; a host name shared by
+    several agents (re-imaged or cloned hosts) is ambiguous to a reader.
+    """
+    return (events.where(present("endpoint_name") & present("agent_uuid"))
+            .groupBy("endpoint_name")
+            .agg(F.count_distinct("agent_uuid").alias("agents"), F.count(F.lit(1)).alias("events"))
+            .where(F.col("agents") >= 2))
+
+
+def cluster_namespace_activity(report: DataFrame) -> DataFrame:
+    """Per cluster and namespace of a container report: events, pods, containers, rows without a count."""
+    return (report.groupBy("cluster_name", blank_key("namespace").alias("namespace"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_distinct(F.when(present("pod_name"), F.col("pod_name"))).alias("pods"),
+                 F.count_distinct(F.when(present("container_name"), F.col("container_name"))).alias("containers"),
+                 F.count_if(F.col("event_count").isNull()).alias("unmatched_rows")))

@@ -107,6 +107,16 @@ def alert_backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.alert_backlog_counts(read_table(spark, data_dir, "alerts"))
 
 
+def action_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions that got more than one distinct result for one alert in one run."""
+    return al.result_conflicts(read_table(spark, data_dir, "action_results"))
+
+
+def orphan_action_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action results for alert ids the alerts table does not hold."""
+    return al.orphan_results(read_table(spark, data_dir, "action_results"), read_table(spark, data_dir, "alerts"))
+
+
 def bulk_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run bulk resolve of the matched alerts: the report rows."""
     result = run_bulk_resolve(spark, data_dir, new_work_dir(spark, "bulk-resolve"),

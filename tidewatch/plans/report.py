@@ -110,6 +110,16 @@ def lookup_join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.join_match_stats(container_report(spark, data_dir))
 
 
+def shared_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host names reported by two or more agents in the window."""
+    return tm.shared_hostnames(telemetry_in_window(spark, data_dir))
+
+
+def cluster_namespace_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report summarised per cluster and namespace."""
+    return tm.cluster_namespace_activity(container_report(spark, data_dir))
+
+
 def column_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per container column: how many scope-all report rows have it populated."""
     events = telemetry_in_window(spark, data_dir)
