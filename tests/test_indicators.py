@@ -129,3 +129,19 @@ def test_check_job_layers_and_selectors(spark, sf001, tmp_path):
     on_full = {r["hash"] for r in full["report"].collect() if r["on_blocklist"] == "yes"}
     on_scoped = {r["hash"] for r in scoped["report"].collect() if r["on_blocklist"] == "yes"}
     assert on_scoped <= on_full
+
+
+def test_file_positions_follow_submission_order_across_splits(spark, tmp_path):
+    # Made-up submitted hash files; the small split size forces several blocks per file.
+    big = tmp_path / "b_big.txt"
+    values = [f"{i:040x}" for i in range(3000)]
+    big.write_text("\n".join(values) + "\n")
+    small = tmp_path / "a_small.txt"
+    small.write_text("# header\n" + A + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_indicator_files(spark, [str(big), str(small)], literal_values=[B])
+        got = [r["value"] for r in df.orderBy("line_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [B, A] + values

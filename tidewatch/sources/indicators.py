@@ -31,9 +31,11 @@ def read_indicator_files(spark: SparkSession, paths: list[str],
     """Indicator values from literal values followed by text files, in that order.
 
     Positions: literal values come first (0..k-1); file lines follow, ordered by
-    file name and then by line number within the file. Line numbers come from
-    reading each file whole, which keeps the order exact; submitted hash files
-    are small (one hash per line).
+    file path and then by position in the file. Files are read as splittable
+    text, so a large file is spread over many tasks. A line's position is its
+    block's offset plus its index within the block: each block (one split of
+    one file) is counted, and the offsets are a running sum over the small
+    table of blocks in (file, block start) order.
     """
     literal_values = literal_values or []
     frames = []
@@ -41,21 +43,22 @@ def read_indicator_files(spark: SparkSession, paths: list[str],
         frames.append(spark.createDataFrame(
             [(i, v) for i, v in enumerate(literal_values)], "line_id long, line string"))
     if paths:
-        files = (spark.read.text(paths, wholetext=True)
-                 .select(F.input_file_name().alias("file_name"), F.col("value").alias("text")))
-        # One row per file: rank the file names only, never the lines.
-        file_rank = (files.select("file_name").distinct()
-                     .withColumn("file_no", F.dense_rank().over(Window.orderBy("file_name")) - 1))
-        lines = (files.join(F.broadcast(file_rank), "file_name")
-                 .select("file_no", F.posexplode(F.split(F.col("text"), "\n")).alias("line_no", "line")))
-        offset = len(literal_values)
-        frames.append(lines.select(
-            (F.lit(offset) + F.col("file_no") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
-            "line"))
+        lines = spark.read.text(paths).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"))
+        blocks = lines.groupBy("_file", "_block").agg(
+            F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        in_order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = blocks.select("_file", "_block", "_first",
+                                F.coalesce(F.sum("_n").over(in_order), F.lit(0)).alias("_offset"))
+        start = len(literal_values)
+        frames.append(lines.join(F.broadcast(offsets), ["_file", "_block"]).select(
+            (F.lit(start) + F.col("_offset") + F.col("_seq") - F.col("_first")).alias("line_id"), "line"))
     if not frames:
         raise ValueError("no indicators given")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return clean_lines(out)
-
