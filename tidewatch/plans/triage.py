@@ -40,19 +40,24 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    (lines,) = _tables(spark, data_dir, "indicator_lines")
-    return ind.classify_indicators(read_indicator_lines(lines))
+def classified_lines(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
+    """Classified submitted values: ``values`` (line_id, value) when given, else the stored lines."""
+    if values is None:
+        (lines,) = _tables(spark, data_dir, "indicator_lines")
+        values = read_indicator_lines(lines)
+    return ind.classify_indicators(values)
 
 
-def submitted_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True) -> DataFrame:
+def submitted_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True,
+                     values: DataFrame | None = None) -> DataFrame:
     """Distinct valid submitted hashes, materialised and broadcast when small."""
-    return sized_hashes(spark, data_dir, broadcast)[0]
+    return sized_hashes(spark, data_dir, broadcast, values)[0]
 
 
-def sized_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True) -> tuple[DataFrame, bool]:
+def sized_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True,
+                 values: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """(distinct valid submitted hashes, whether they are under the broadcast bound)."""
-    hashes = materialize(ind.dedupe_indicators(classified_lines(spark, data_dir)), "hashes")
+    hashes = materialize(ind.dedupe_indicators(classified_lines(spark, data_dir, values)), "hashes")
     marked, n = sized_broadcast(hashes)
     small = n <= DEFAULT_BROADCAST_ROWS
     return (marked if broadcast else hashes), small
@@ -154,8 +159,8 @@ def plan_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan_additions(spark, data_dir, blocklist, scopes)
 
 
-def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",)):
-    hashes = submitted_hashes(spark, data_dir)
+def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",), values=None):
+    hashes = submitted_hashes(spark, data_dir, values=values)
     if hashes.where(F.col("hash_type").isin("sha1", "sha256")).isEmpty():
         raise NothingToDo("no SHA1 or SHA256 hashes to add")
     existing = visible_scopes(scope_closure(scopes), target_scope(scopes), parents=True, children=False)
@@ -212,7 +217,8 @@ def feed_blocklist_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = True,
               reputation: bool = True, selector: str | None = None,
-              include_parents: bool = True, include_children: bool = False) -> dict:
+              include_parents: bool = True, include_children: bool = False,
+              values: DataFrame | None = None) -> dict:
     """Check every submitted hash and write the report CSV, rejects CSV and manifest.
 
     ``selector`` names a scope (an account by default); entries are visible
@@ -221,7 +227,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     group skips the feed layer. Without a selector everything is visible.
     """
     blocklist, iocs, rep, scopes = _tables(spark, data_dir, "blocklist", "iocs", "reputation", "scopes")
-    hashes, small = sized_hashes(spark, data_dir)
+    hashes, small = sized_hashes(spark, data_dir, values=values)
     feed_state = ind.LAYER_ON if feeds else ind.LAYER_SKIPPED
     if selector is not None:
         selected = scopes.where(F.col("scope_name") == F.lit(selector)).select("scope_id", "scope_type")
@@ -239,7 +245,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
                               reputation_state=ind.LAYER_ON if reputation else ind.LAYER_SKIPPED)
     report = materialize(report)
     write_report(report, f"{out_dir}/check.csv", ind.CHECK_COLUMNS, ind.CHECK_HEADER)
-    rejected = ind.rejects(classified_lines(spark, data_dir))
+    rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
         spark, "check", scope=selector,
@@ -255,7 +261,8 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
                       dry_run: bool | None = None, target: str = TARGET_ACCOUNT,
                       os_types: tuple[str, ...] = ("all",), description: str | None = None,
                       source: str = bl.BULK_ADD_SOURCE, created_at: datetime | None = None,
-                      user_name: str | None = None, table_root: str | None = None) -> dict:
+                      user_name: str | None = None, table_root: str | None = None,
+                      values: DataFrame | None = None) -> dict:
     """Plan (and with ``apply``) add the submitted hashes at ``target``.
 
     A dry run is the default and an explicit ``dry_run`` wins over ``apply``.
@@ -267,7 +274,7 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     scopes = read_table(spark, data_dir, "scopes")
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
-    plan = materialize(_plan_additions(spark, data_dir, blocklist, scopes, os_types))
+    plan = materialize(_plan_additions(spark, data_dir, blocklist, scopes, os_types, values))
     result = {"plan": plan, "table_root": table_root}
     report = plan
     if applying:
@@ -295,7 +302,7 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
 
 def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply: bool = False,
                          dry_run: bool | None = None, target: str = TARGET_ACCOUNT,
-                         table_root: str | None = None) -> dict:
+                         table_root: str | None = None, values: DataFrame | None = None) -> dict:
     """Plan (and with ``apply``) remove entries owned by ``target`` for the submitted hashes.
 
     Each planned id is deleted once even when two submitted hashes match it.
@@ -304,7 +311,7 @@ def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply
     scopes = read_table(spark, data_dir, "scopes")
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
-    plan = materialize(bl.plan_removals(submitted_hashes(spark, data_dir), blocklist,
+    plan = materialize(bl.plan_removals(submitted_hashes(spark, data_dir, values=values), blocklist,
                                         target_scope(scopes, target)))
     report = plan
     if applying:
