@@ -55,3 +55,27 @@ def test_date_layout_prunes_partitions_and_keeps_results(spark, sf001, tmp_path)
     a = sorted(tuple(r) for r in node_process_counts(scanned).collect())
     b = sorted(tuple(r) for r in node_process_counts(scan_window(flat, REPORT_WINDOW)).collect())
     assert a == b and a
+
+
+def test_counts_over_the_bound_use_a_shuffle_join_with_the_same_rows(spark, sf001):
+    from tidewatch.plans.report import report_with_counts, telemetry_in_window
+
+    events = telemetry_in_window(spark, sf001)
+    small = report_with_counts(events, "k8s")
+    rows_small = small.collect()
+    # Spark's own size-based broadcast would still pick the tiny stored counts.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        large = report_with_counts(events, "k8s", broadcast_rows=0)
+        text = plan_text(large)
+        rows_large = large.collect()
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    assert sorted(map(tuple, rows_small), key=key) == sorted(map(tuple, rows_large), key=key)

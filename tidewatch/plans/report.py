@@ -29,7 +29,7 @@ from tidewatch.functions.columns import present
 from tidewatch.functions.time import TimeWindow, bucket_index
 from tidewatch.operators import intervals as iv
 from tidewatch.operators import telemetry as tm
-from tidewatch.operators.joins import materialize, sized_broadcast
+from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
 from tidewatch.plans.defaults import REPORT_WINDOW, REPORT_WINDOW_END, REPORT_WINDOW_START
 from tidewatch.session import new_work_dir, pin_utc
 from tidewatch.sinks.csv_report import read_report, write_report
@@ -48,11 +48,16 @@ def telemetry_in_window(spark: SparkSession, data_dir: str, window: TimeWindow =
 
 
 def report_with_counts(events: DataFrame, scope: str = "k8s", extra: list[str] | None = None,
-                       counts: DataFrame | None = None) -> DataFrame:
-    """Container detail rows of ``scope`` with the node count first."""
+                       counts: DataFrame | None = None,
+                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Container detail rows of ``scope`` with the node count first.
+
+    The counts are stored once and broadcast when they have at most
+    ``broadcast_rows`` keys; otherwise the join is a shuffle join.
+    """
     if counts is None:
-        counts = materialize(tm.node_process_counts(events))
-    counts, _ = sized_broadcast(counts)
+        counts = materialize(tm.node_process_counts(events), "node-counts")
+    counts, _ = sized_broadcast(counts, broadcast_rows)
     return tm.lookup_join(tm.container_detail(events, scope, extra), counts)
 
 

@@ -17,7 +17,7 @@ WITH usable AS (
 idx AS (SELECT page_id, body, unnest(range(CAST(json_array_length(body, '$.matches') AS BIGINT))) AS i FROM usable),
 m AS (SELECT page_id, CAST(i + 1 AS INTEGER) AS match_no, json_extract(body, '$.matches[' || i || ']') AS m FROM idx)
 SELECT page_id, match_no,
-       make_timestamp(CAST(CAST(json_extract_string(m, '$.timestamp') AS HUGEINT) // 1000 AS BIGINT)) AS ts,
+       make_timestamp(CAST(CAST(json_extract_string(m, '$.timestamp') AS HUGEINT) // 1000 AS BIGINT)) AT TIME ZONE 'UTC' AS ts,
        CASE WHEN json_type(m, '$."endpoint.name"') IS NOT NULL THEN json_extract_string(m, '$."endpoint.name"')
             ELSE json_extract_string(m, '$.attributes."endpoint.name"') END AS endpoint_name,
        CASE WHEN json_type(m, '$."agent.uuid"') IS NOT NULL THEN json_extract_string(m, '$."agent.uuid"')
