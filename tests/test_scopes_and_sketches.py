@@ -67,3 +67,19 @@ def test_delay_quantiles_within_five_percent(spark, sf01):
             exact = ds[max(0, math.ceil(q * len(ds)) - 1)]
             got = approx[t][col]
             assert abs(got - exact) <= 0.05 * abs(exact) + 1e-6, (t, col, got, exact)
+
+
+def test_dedupe_paths_agree(spark, odd):
+    from tidewatch.sources.tables import read_table
+
+    telemetry = read_table(spark, odd, "telemetry")
+    narrow = au.dedupe_telemetry(telemetry)
+    wide = au.dedupe_telemetry(telemetry, broadcast_rows=0)
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    a = sorted(map(tuple, narrow.collect()), key=key)
+    b = sorted(map(tuple, wide.collect()), key=key)
+    assert a == b
+    assert len(a) == telemetry.select("event_id").distinct().count()
