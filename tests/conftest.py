@@ -57,7 +57,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, Row):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict())
     if isinstance(v, datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=timezone.utc)
@@ -78,7 +78,8 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        # Structs and maps compare by their (name, value) pairs; map key order means nothing.
+        return tuple(sorted(((str(k), norm(x)) for k, x in v.items()), key=lambda kv: kv[0]))
     return v
 
 
