@@ -153,6 +153,22 @@ def check_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.check_report(check_layers(spark, data_dir)).select(*ind.CHECK_COLUMNS)
 
 
+def check_indicators_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check report as seen from the target account, its ancestors and its descendants.
+
+    Blocklist entries and feed indicators count only when their scope is
+    visible from the account; reputation is global.
+    """
+    blocklist, iocs, reputation, scopes = _tables(spark, data_dir, "blocklist", "iocs", "reputation", "scopes")
+    visible = materialize(visible_scopes(scope_closure(scopes), target_scope(scopes), parents=True,
+                                         children=True), "visible-scopes")
+    hashes, small = sized_hashes(spark, data_dir)
+    layers = ind.check_layers(hashes, ind.index_entries(blocklist.join(F.broadcast(visible), "scope_id", "left_semi")),
+                              iocs.join(F.broadcast(visible), "scope_id", "left_semi"), reputation,
+                              small_hash_list=small)
+    return ind.check_report(layers).select(*ind.CHECK_COLUMNS)
+
+
 def plan_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run plan: every SHA1/SHA256 hash x OS marked already-blocked or would-add."""
     blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
