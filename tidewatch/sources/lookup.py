@@ -8,6 +8,7 @@ rather than silently producing a different join.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,13 +29,16 @@ def read_lookup(spark: SparkSession, path: str, key_header: str = "agent.uuid",
     runs one aggregate over the lookup, so it costs a single scan.
     """
     header_schema = StructType([StructField("c0", StringType()), StructField("c1", StringType())])
+    try:
+        files = spark.read.text(path).select(F.input_file_name().alias("f")).distinct()
+        n_files = files.count()
+    except AnalysisException as exc:
+        raise InvalidLookup(f"lookup {path} is missing") from exc
     raw = (spark.read.options(**{**CSV_READ_OPTIONS, "header": "false"})
            .schema(header_schema).csv(path))
     # The header line of every part file must be exactly the expected names.
     is_header = (F.col("c0") == F.lit(key_header)) & (F.col("c1") == F.lit(count_header))
     looks_like_header = F.col("c1").isNotNull() & ~F.col("c1").rlike(r"^-?[0-9]+$")
-    files = spark.read.text(path).select(F.input_file_name().alias("f")).distinct()
-    n_files = files.count()
     if n_files == 0:
         raise InvalidLookup(f"lookup {path} has no files")
     data = raw.where(~is_header)
