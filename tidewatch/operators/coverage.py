@@ -78,7 +78,8 @@ def coverage_totals(breakdown: DataFrame) -> DataFrame:
     per_probe = breakdown.groupBy("probe").agg(
         F.count_if(F.col("event_count") > 0).alias("groups"),
         F.sum("event_count").alias("events"))
-    return (probe_list(spark).join(per_probe, "probe", "left")
+    # One row per probe at most, so broadcasting it is always safe.
+    return (probe_list(spark).join(F.broadcast(per_probe), "probe", "left")
             .select("probe_no", "probe",
                     F.coalesce("groups", F.lit(0)).cast("long").alias("groups"),
                     F.coalesce("events", F.lit(0)).cast("long").alias("events"))
@@ -96,11 +97,11 @@ def coverage_probe(breakdown: DataFrame, preview_rows: int = PREVIEW_ROWS) -> Da
                    x["key"].alias("key"), x["event_count"].alias("event_count"))).alias("preview")))
     totals = coverage_totals(breakdown)
     empty = F.array().cast("array<struct<key:string,event_count:bigint>>")
-    return (totals.join(preview, "probe", "left")
+    return (totals.join(F.broadcast(preview), "probe", "left")
             .select("probe", "groups", "events",
                     F.coalesce("preview", empty).alias("preview"))
             .withColumn("more_groups", F.col("groups") - F.size("preview"))
-            .join(probe_list(breakdown.sparkSession), "probe").orderBy("probe_no").drop("probe_no"))
+            .join(F.broadcast(probe_list(breakdown.sparkSession)), "probe").orderBy("probe_no").drop("probe_no"))
 
 
 def coverage_summary(events: DataFrame) -> DataFrame:

@@ -135,11 +135,17 @@ def threat_intel_rollup(ioc_matches: DataFrame) -> DataFrame:
         F.lit(True).alias("in_threat_intel"))
 
 
-def rollup_matches(hashes: DataFrame, entry_matches: DataFrame, ioc_matches: DataFrame) -> DataFrame:
-    """One row per hash with the five comma-joined lists ('' when none)."""
+def rollup_matches(hashes: DataFrame, entry_matches: DataFrame, ioc_matches: DataFrame,
+                   small_hash_list: bool = False) -> DataFrame:
+    """One row per hash with the five comma-joined lists ('' when none).
+
+    Each roll-up has at most one row per submitted hash; with
+    ``small_hash_list`` (counted under the broadcast bound) they are broadcast.
+    """
+    hint = F.broadcast if small_hash_list else (lambda df: df)
     out = (hashes.select("hash")
-           .join(blocklist_rollup(entry_matches), "hash", "left")
-           .join(threat_intel_rollup(ioc_matches), "hash", "left"))
+           .join(hint(blocklist_rollup(entry_matches)), "hash", "left")
+           .join(hint(threat_intel_rollup(ioc_matches)), "hash", "left"))
     lists = ["blocklist_os_types", "blocklist_scopes", "blocklist_sources",
              "threat_intel_sources", "threat_intel_names"]
     return out.select("hash", *[F.coalesce(c, F.lit("")).alias(c) for c in lists])

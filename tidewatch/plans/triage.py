@@ -132,9 +132,9 @@ def attach_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hash, the joined sorted distinct values of matching entries and indicators."""
     blocklist, iocs = _tables(spark, data_dir, "blocklist", "iocs")
-    hashes = submitted_hashes(spark, data_dir)
+    hashes, small = sized_hashes(spark, data_dir)
     return ind.rollup_matches(hashes, ind.match_blocklist(hashes, ind.index_entries(blocklist)),
-                              ind.match_threat_intel(hashes, iocs))
+                              ind.match_threat_intel(hashes, iocs), small_hash_list=small)
 
 
 def check_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,8 @@ def redundant_blocklist_entries(spark: SparkSession, data_dir: str) -> DataFrame
 def visible_entries_per_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scope: own entries, entries visible including inherited ones, distinct visible hashes."""
     blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
-    return bl.visible_entries_per_scope(blocklist, scopes, scope_closure(scopes))
+    small_tree = scopes.count() <= DEFAULT_BROADCAST_ROWS
+    return bl.visible_entries_per_scope(blocklist, scopes, scope_closure(scopes), small_tree=small_tree)
 
 
 def feed_blocklist_gap(spark: SparkSession, data_dir: str) -> DataFrame:
