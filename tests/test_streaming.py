@@ -85,7 +85,7 @@ def test_streaming_check_reports_each_hash_once(spark, tmp_path):
     later.write.parquet(landing + "/arrival=2")
     run(st.indicator_check_query(st.read_landing(spark, landing, lines.schema), blocklist, iocs, reputation,
                                  out, rej, ckpt))
-    report = {r["hash"]: r["coverage"] for r in spark.read.parquet(out).collect()}
+    report = {r["hash"]: r["coverage"] for r in st.read_batches(spark, out).collect()}
     assert report == {a: "blocked", b: "not-blocked"}
-    assert spark.read.parquet(out).count() == 2
-    assert [r["value"] for r in spark.read.parquet(rej).collect()] == ["junk"]
+    assert st.read_batches(spark, out).count() == 2
+    assert [r["value"] for r in st.read_batches(spark, rej).collect()] == ["junk"]

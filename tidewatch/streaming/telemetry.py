@@ -11,8 +11,8 @@ row twice. Results go to sinks with exactly-once commits.
 * ``interval_counts_query``: hourly event counts per cluster, closed after a
   two-hour lateness allowance (watermark), appended to a file sink.
 * ``indicator_check_query``: each distinct submitted hash checked once against
-  the static blocklist, feed and reputation tables; the set of hashes already
-  reported is the query's de-duplication state.
+  the static blocklist, feed and reputation tables; hashes already reported
+  are read back from the query's own output.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.columns import blank_key, joined_distinct, present
+from tidewatch.functions.columns import blank_key, present
 from tidewatch.functions.time import TimeWindow
 from tidewatch.operators import indicators as ind
+from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
 from tidewatch.operators.telemetry import is_node_process
 from tidewatch.sources.indicators import clean_lines
 
@@ -80,48 +81,51 @@ def interval_counts_query(events: DataFrame, out_dir: str, checkpoint: str,
 
 def indicator_check_query(lines: DataFrame, blocklist: DataFrame, iocs: DataFrame,
                           reputation: DataFrame, out_dir: str, rejects_dir: str, checkpoint: str,
-                          trigger_available_now: bool = True) -> list[StreamingQuery]:
+                          trigger_available_now: bool = True) -> StreamingQuery:
     """Start the streaming check: one report row per distinct hash, rejects with their reason.
 
-    De-duplication state (hashes already reported) lives in the checkpoint;
-    the static layers are joined to each micro-batch (stream-static joins).
+    Each micro-batch is checked as a small batch job (``foreachBatch``): its
+    rejects are written, its hashes that no earlier batch reported (an
+    anti-join against the report written so far) are checked against the
+    static tables, and the rows go to ``out_dir/batch=<id>``. The batch's
+    hashes are counted and broadcast, so the blocklist and feeds are probed
+    rather than re-aggregated whole for every batch. A batch replayed after a
+    restart overwrites its own folder and ignores it when looking for earlier
+    reports, so no hash is reported twice.
     """
     classified = ind.classify_indicators(clean_lines(lines))
-    hashes = (classified.where(F.col("hash").isNotNull())
-              .select("hash", "hash_type", F.col("line_id").alias("pos"))
-              .dropDuplicates(["hash"]))
-    index = ind.index_entries(blocklist)
-    layers = _stream_layers(hashes, index, iocs, reputation)
-    report = ind.check_report(layers).select(*ind.CHECK_COLUMNS)
-    q1 = (report.writeStream.outputMode("append").format("parquet")
-          .option("path", out_dir).option("checkpointLocation", f"{checkpoint}/report"))
-    q2 = (ind.rejects(classified).writeStream.outputMode("append").format("parquet")
-          .option("path", rejects_dir).option("checkpointLocation", f"{checkpoint}/rejects"))
-    if trigger_available_now:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    return [q1.start(), q2.start()]
-
-
-def _stream_layers(hashes: DataFrame, index: DataFrame, iocs: DataFrame, reputation: DataFrame) -> DataFrame:
-    """The check layers for a stream of distinct hashes; static sides are reduced per hash first."""
-    entries = ind.blocklist_rollup(index.select("hash", "os_type", "scope", "source"))
-    feed = ind.normalized_iocs(iocs).select("hash", "ioc_type", "ioc_id", "source", "name")
-    feed_by_kind = (feed.groupBy("hash", "ioc_type")
-                    .agg(joined_distinct(F.collect_set("source")).alias("threat_intel_sources"),
-                         joined_distinct(F.collect_set("name")).alias("threat_intel_names")))
-    rep = reputation.select(F.col("sha1").alias("hash"), "verdict").dropDuplicates(["hash"])
-    j = (hashes.withColumn("ioc_type", F.upper("hash_type"))
-         .join(entries, "hash", "left")
-         .join(feed_by_kind, ["hash", "ioc_type"], "left")
-         .join(rep, "hash", "left"))
-    on_bl = F.col("on_blocklist").isNotNull()
-    in_ti = F.col("threat_intel_sources").isNotNull()
-    verdict = (F.when(F.col("hash_type") != F.lit("sha1"), F.lit(ind.NOT_SHA1))
-               .otherwise(F.coalesce("verdict", F.lit("unknown"))))
-    return j.select(
-        "pos", "hash", "hash_type", on_bl.alias("on_blocklist"), in_ti.alias("in_threat_intel"),
-        *[F.coalesce(c, F.lit("")).alias(c) for c in
-          ("blocklist_os_types", "blocklist_scopes", "blocklist_sources",
-           "threat_intel_sources", "threat_intel_names")],
-        verdict.alias("reputation_verdict"),
-        ind.coverage_label(on_bl, in_ti, verdict, F.col("hash_type")).alias("coverage"))
+    spark = lines.sparkSession
+
+    def check_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch={batch_id:012d}"
+        ind.rejects(batch).write.mode("overwrite").parquet(f"{rejects_dir}/{folder}")
+        hashes = ind.dedupe_indicators(batch)
+        earlier = _earlier_reports(spark, out_dir, batch_id)
+        if earlier is not None:
+            hashes = hashes.join(earlier, "hash", "left_anti")
+        hashes = materialize(hashes, "stream-hashes")
+        marked, n = sized_broadcast(hashes)
+        small = n <= DEFAULT_BROADCAST_ROWS
+        layers = ind.check_layers(marked, ind.index_entries(blocklist), iocs, reputation, small_hash_list=small)
+        (ind.check_report(layers).select(*ind.CHECK_COLUMNS)
+         .write.mode("overwrite").parquet(f"{out_dir}/{folder}"))
+
+    writer = (classified.writeStream.foreachBatch(check_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger_available_now else writer
+    return writer.start()
+
+
+def _earlier_reports(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    try:
+        written = spark.read.parquet(out_dir)
+    except Exception as exc:  # nothing has been written before the first batch
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    return written.where(F.col("batch") < F.lit(batch_id)).select("hash").distinct()
+
+
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything a ``foreachBatch`` query wrote under ``out_dir``, without the batch column."""
+    return spark.read.parquet(out_dir).drop("batch")
