@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 
 
 def test_container_report_pushes_window_and_broadcasts_counts(spark, sf001):
-    text = plan_text(report.container_report(spark, sf001))
+    text = plan_text(report.container_report_rows(spark, sf001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in text
     assert "IsNotNull(cluster_name)" in text
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

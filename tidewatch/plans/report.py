@@ -100,19 +100,32 @@ def container_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.container_detail(telemetry_in_window(spark, data_dir), "k8s")
 
 
+def container_report_rows(spark: SparkSession, data_dir: str, scope: str = "k8s") -> DataFrame:
+    """Report rows of ``scope`` with the node count first, as a plan (nothing written)."""
+    return report_with_counts(telemetry_in_window(spark, data_dir), scope)
+
+
 def container_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship report, scope k8s: node count followed by the ten detail columns."""
-    return report_with_counts(telemetry_in_window(spark, data_dir), "k8s")
+    """Flagship report, scope k8s: node count followed by the ten detail columns.
+
+    Runs the report job: node-count lookup, report CSV and manifest are written
+    under a new folder of the shared checkpoint root; returns the committed rows.
+    """
+    result = run_container_report(spark, read_table(spark, data_dir, "telemetry"),
+                                  new_work_dir(spark, "container-report"), REPORT_WINDOW, scope="k8s", split=None)
+    return result["rows"].select(*tm.REPORT_COLUMNS)
 
 
 def container_report_all_containers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report of scope all: every event with a container image, with its node count."""
-    return report_with_counts(telemetry_in_window(spark, data_dir), "all")
+    """Report of scope all: every event with a container image, with its node count (job run, rows returned)."""
+    result = run_container_report(spark, read_table(spark, data_dir, "telemetry"),
+                                  new_work_dir(spark, "container-report-all"), REPORT_WINDOW, scope="all", split=None)
+    return result["rows"].select(*tm.REPORT_COLUMNS)
 
 
 def lookup_join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows, rows without a count, and rows matched through the blank key."""
-    return tm.join_match_stats(container_report(spark, data_dir))
+    return tm.join_match_stats(container_report_rows(spark, data_dir))
 
 
 def shared_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +135,7 @@ def shared_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_namespace_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report summarised per cluster and namespace."""
-    return tm.cluster_namespace_activity(container_report(spark, data_dir))
+    return tm.cluster_namespace_activity(container_report_rows(spark, data_dir))
 
 
 def column_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +157,15 @@ def assign_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_report_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship report with its 6-hour interval start and stamp on every row."""
-    events = telemetry_in_window(spark, data_dir)
-    report = report_with_counts(events, "k8s", extra=["ts"])
-    return iv.with_interval(report, REPORT_WINDOW, iv.SPLIT).select(
-        *tm.REPORT_COLUMNS, "interval_start", "interval_stamp")
+    """The flagship report with its 6-hour interval start and stamp on every row.
+
+    Runs the split report job: one CSV folder per non-empty interval stamp and
+    a manifest with rows per output; returns the committed rows.
+    """
+    result = run_container_report(spark, read_table(spark, data_dir, "telemetry"),
+                                  new_work_dir(spark, "container-report-split"), REPORT_WINDOW, scope="k8s",
+                                  split=iv.SPLIT)
+    return result["rows"].select(*tm.REPORT_COLUMNS, "interval_start", "interval_stamp")
 
 
 def node_counts_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +206,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flagship report as CSV and return the file's rows read back as text."""
     out = new_work_dir(spark, "report-csv")
     path = f"{out}/{REPORT_FILE.format(scope='k8s')}"
-    write_report(container_report(spark, data_dir), path, tm.REPORT_COLUMNS, tm.REPORT_HEADER)
+    write_report(container_report_rows(spark, data_dir), path, tm.REPORT_COLUMNS, tm.REPORT_HEADER)
     return read_report(spark, path, tm.REPORT_HEADER, tm.REPORT_COLUMNS)
 
 

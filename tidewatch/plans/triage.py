@@ -307,9 +307,11 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
         report = bl.addition_outcomes(plan, added, spark.read.parquet(path))
     report = materialize(report)
     write_report(report, f"{out_dir}/add.csv", bl.ADD_COLUMNS, bl.ADD_HEADER)
+    rejected = ind.rejects(classified_lines(spark, data_dir, values))
+    write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
         spark, "add", scope=target, dry_run=not applying,
-        totals={"hashes": plan.select("hash").distinct().count(),
+        totals={"hashes": plan.select("hash").distinct().count(), "rejected": rejected.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}},
         parameters={"os_types": bl.expand_os_types(list(os_types)), "source": source})
     write_manifest(manifest, f"{out_dir}/manifest.json")
@@ -335,10 +337,12 @@ def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply
         publish_snapshot(bl.apply_removals(blocklist, plan), table_root)
         report = bl.removal_outcomes(plan, succeeded=True)
     write_report(report, f"{out_dir}/remove.csv", bl.REMOVE_COLUMNS, bl.REMOVE_HEADER)
+    rejected = ind.rejects(classified_lines(spark, data_dir, values))
+    write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
         spark, "remove", scope=target, dry_run=not applying,
         totals={"hashes": plan.select("hash").distinct().count(),
-                "entries_matched": bl.planned_removal_ids(plan).count(),
+                "entries_matched": bl.planned_removal_ids(plan).count(), "rejected": rejected.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}})
     write_manifest(manifest, f"{out_dir}/manifest.json")
     return {"plan": plan, "report": report.select(*bl.REMOVE_COLUMNS), "manifest": manifest,
