@@ -248,3 +248,16 @@ def feed_blocklist_gap(candidates: DataFrame, blocklist: DataFrame) -> DataFrame
             .groupBy("hash", "hash_type")
             .agg(F.count(F.lit(1)).alias("ioc_rows"),
                  joined_distinct(F.collect_set("source")).alias("sources")))
+
+
+def os_gaps(blocklist: DataFrame) -> DataFrame:
+    """(scope_id, hash, os_types, missing_os_types) where a hash is blocked at a scope for some OS types only.
+
+    Each group holds at most the four OS types, so the collected sets stay small.
+    """
+    idx = index_entries(blocklist).select("scope_id", "hash", "os_type")
+    every = F.array(*[F.lit(o) for o in OS_TYPES])
+    return (idx.groupBy("scope_id", "hash")
+            .agg(F.array_sort(F.collect_set("os_type")).alias("os_types"))
+            .withColumn("missing_os_types", F.array_sort(F.array_except(every, F.col("os_types"))))
+            .where(F.size("missing_os_types") > 0))

@@ -245,3 +245,18 @@ def valid_feed_candidates(iocs: DataFrame) -> DataFrame:
     kind = hash_kind(F.col("hash"))
     return n.where(F.col("ioc_type").isin("SHA1", "SHA256") & present("hash")
                    & (F.upper(kind) == F.col("ioc_type"))).withColumn("hash_type", kind)
+
+
+def feed_overlap(iocs: DataFrame) -> DataFrame:
+    """(hash, hash_type, sources, scopes, ioc_rows) per valid feed hash.
+
+    ``sources`` counts distinct non-blank feed sources and ``scopes`` distinct
+    scopes reporting the hash: a hash several feeds agree on is a stronger
+    candidate than one seen by a single feed. Counting distinct values is a
+    two-level aggregation, so a hash present in every feed stays cheap.
+    """
+    cands = valid_feed_candidates(iocs)
+    return (cands.groupBy("hash", "hash_type")
+            .agg(F.count_distinct(F.when(present("source"), F.col("source"))).alias("sources"),
+                 F.count_distinct("scope_id").alias("scopes"),
+                 F.count(F.lit(1)).alias("ioc_rows")))

@@ -91,6 +91,18 @@ def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.index_entries(blocklist).drop("scope_id")
 
 
+def blocklist_os_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes blocked at a scope for some OS types but not all, with the missing ones."""
+    (blocklist,) = _tables(spark, data_dir, "blocklist")
+    return bl.os_gaps(blocklist)
+
+
+def ioc_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid SHA1/SHA256 feed hashes with how many distinct sources and scopes report them."""
+    (iocs,) = _tables(spark, data_dir, "iocs")
+    return ind.feed_overlap(iocs)
+
+
 def scope_closure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scope paired with itself and each scope above it, with the distance."""
     (scopes,) = _tables(spark, data_dir, "scopes")
