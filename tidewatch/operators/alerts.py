@@ -20,6 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import materialize
+
 # Alert fields by the names the alert API uses, and their table columns.
 FIELD_COLUMNS = {
     "id": "id", "name": "name", "detectedAt": "detected_at", "status": "status",
@@ -175,8 +177,9 @@ def assign_batches(ids: DataFrame, batch_size: int = 250, partitions: int | None
         raise ValueError("batch size must be positive")
     spark = ids.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (ids.select("id").distinct().repartitionByRange(n, "id")
-              .withColumn("_range", F.spark_partition_id()))
+    # Stored once, so the range counts and the ranks within ranges read the same assignment.
+    ranged = materialize(ids.select("id").distinct().repartitionByRange(n, "id")
+                         .withColumn("_range", F.spark_partition_id()), "id-ranges")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
