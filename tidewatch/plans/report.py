@@ -22,6 +22,7 @@ import time
 import uuid
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from tidewatch.plans.defaults import REPORT_WINDOW, REPORT_WINDOW_END, REPORT_WI
 from tidewatch.session import new_work_dir, pin_utc
 from tidewatch.sinks.csv_report import read_report, write_report
 from tidewatch.sinks.manifest import manifest_frame, write_manifest
-from tidewatch.sources.lookup import read_lookup
+from tidewatch.sources.lookup import read_lookup, read_lookup_checked
 from tidewatch.sources.tables import read_table
 from tidewatch.sources.window import scan_window as scan
 
@@ -193,13 +194,22 @@ def read_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_node_counts(spark, data_dir)
 
 
-def write_node_counts(counts: DataFrame, path: str) -> None:
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_node_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lookup CSV with header agent.uuid,eventCount, rows ascending by key.
 
     ``orderBy`` range-partitions the keys, so part files are in key order and
     each is sorted; the blank key is an empty cell.
     """
-    write_report(counts.orderBy("agent_uuid"), path, tm.NODE_COUNT_COLUMNS, tm.NODE_COUNT_HEADER)
+    write_report(counts.orderBy("agent_uuid"), path, tm.NODE_COUNT_COLUMNS, tm.NODE_COUNT_HEADER, mode=mode)
 
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,16 +288,16 @@ def run_container_report(spark: SparkSession, telemetry: DataFrame, out_dir: str
     events = scan(telemetry, window)
 
     counts_path = f"{gen_dir}/{NODE_COUNTS_FILE.format(scope=scope)}"
-    counts_done = _read_or_none(spark, f"{gen_dir}/_counts_done", "path string")
-    if counts_done is None:
-        write_node_counts(tm.node_process_counts(events), counts_path)
-        spark.createDataFrame([(counts_path,)], "path string").coalesce(1) \
-            .write.mode("append").parquet(f"{gen_dir}/_counts_done")
-    counts = read_lookup(spark, counts_path)
+    if not _committed(spark, counts_path):
+        write_node_counts(tm.node_process_counts(events), counts_path, mode="overwrite")
+    counts, node_keys = read_lookup_checked(spark, counts_path)
 
     progress_schema = "batch string, slice_no int"
     progress = _read_or_none(spark, f"{gen_dir}/_progress", progress_schema)
-    done_slices = set() if progress is None else {r[0] for r in progress.select("slice_no").collect()}
+    # The log has one row per committed slice, so it is small enough to read once here.
+    logged = [] if progress is None else [(r["batch"], r["slice_no"]) for r in progress.collect()]
+    done_slices = {slice_no for _, slice_no in logged}
+    batches = {batch for batch, _ in logged}
     n_slices = window.bucket_count(slice_width)
     pending = [i for i in range(n_slices) if i not in done_slices]
     if max_slices is not None:
@@ -309,32 +319,35 @@ def run_container_report(spark: SparkSession, telemetry: DataFrame, out_dir: str
         (spark.createDataFrame([(batch, i) for i in pending], progress_schema)
          .coalesce(1).write.mode("append").parquet(f"{gen_dir}/_progress"))
         done_slices.update(pending)
+        batches.add(batch)
 
     result = {"done": len(done_slices) == n_slices, "generation_dir": gen_dir,
               "counts_path": counts_path}
-    committed = committed_report(spark, gen_dir)
+    committed = _batch_rows(spark, gen_dir, batches)
     result["rows"] = committed
     if not result["done"]:
         return result
 
     report_name = REPORT_FILE.format(scope=scope)
-    outputs: dict[str, int] = {}
-    node_keys = counts.count()
-    outputs[NODE_COUNTS_FILE.format(scope=scope)] = node_keys
-    exported = committed if committed is not None else None
-    report_rows = 0 if exported is None else exported.count()
-    unmatched = 0 if exported is None else exported.where(F.col("event_count").isNull()).count()
-    if export_csv and exported is not None:
+    outputs: dict[str, int] = {NODE_COUNTS_FILE.format(scope=scope): node_keys}
+    # One aggregate over the committed rows gives rows and unmatched rows per output file.
+    per_file: dict[str | None, tuple[int, int]] = {}
+    if committed is not None:
+        keys = ["interval_stamp"] if split is not None else []
+        for r in committed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                              F.count_if(F.col("event_count").isNull()).alias("u")).collect():
+            per_file[r["interval_stamp"] if split is not None else None] = (int(r["n"]), int(r["u"]))
+    report_rows = sum(n for n, _ in per_file.values())
+    unmatched = sum(u for _, u in per_file.values())
+    if export_csv and committed is not None:
         export_dir = f"{gen_dir}/export-{uuid.uuid4().hex[:8]}"
         if split is not None:
-            write_report(exported, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER,
+            write_report(committed, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER,
                          partition_by=["interval_stamp"])
-            per_file = {r[0]: int(r[1]) for r in
-                        exported.groupBy("interval_stamp").count().collect()}
-            for stamp_text, n in per_file.items():
+            for stamp_text, (n, _) in per_file.items():
                 outputs[f"{scope}_container_report_{stamp_text}.csv"] = n
         else:
-            write_report(exported, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER)
+            write_report(committed, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER)
             outputs[report_name] = report_rows
         result["export_dir"] = export_dir
     manifest = manifest_frame(
@@ -353,7 +366,10 @@ def committed_report(spark: SparkSession, gen_dir: str) -> DataFrame | None:
     progress = _read_or_none(spark, f"{gen_dir}/_progress", "batch string, slice_no int")
     if progress is None:
         return None
-    batches = sorted({r[0] for r in progress.select("batch").distinct().collect()})
+    return _batch_rows(spark, gen_dir, {r[0] for r in progress.select("batch").distinct().collect()})
+
+
+def _batch_rows(spark: SparkSession, gen_dir: str, batches: set[str]) -> DataFrame | None:
     if not batches:
         return None
-    return spark.read.parquet(*[f"{gen_dir}/committed/{b}" for b in batches]).drop("ts")
+    return spark.read.parquet(*[f"{gen_dir}/committed/{b}" for b in sorted(batches)]).drop("ts")

@@ -25,35 +25,42 @@ def read_lookup(spark: SparkSession, path: str, key_header: str = "agent.uuid",
                 count_col: str = "event_count") -> DataFrame:
     """Reload a two-column lookup CSV as (key, count), validated.
 
-    The blank key comes back as '' (an empty cell), never null. Validation
-    runs one aggregate over the lookup, so it costs a single scan.
+    The blank key comes back as '' (an empty cell), never null.
+    """
+    return read_lookup_checked(spark, path, key_header, count_header, key_col, count_col)[0]
+
+
+def read_lookup_checked(spark: SparkSession, path: str, key_header: str = "agent.uuid",
+                        count_header: str = "eventCount", key_col: str = "agent_uuid",
+                        count_col: str = "event_count") -> tuple[DataFrame, int]:
+    """(validated lookup, number of keys).
+
+    All checks run in one aggregate over the file: every part file starts with
+    the expected header, every count is an integer, and no key repeats.
     """
     header_schema = StructType([StructField("c0", StringType()), StructField("c1", StringType())])
     try:
-        files = spark.read.text(path).select(F.input_file_name().alias("f")).distinct()
-        n_files = files.count()
+        raw = (spark.read.options(**{**CSV_READ_OPTIONS, "header": "false"})
+               .schema(header_schema).csv(path))
     except AnalysisException as exc:
         raise InvalidLookup(f"lookup {path} is missing") from exc
-    raw = (spark.read.options(**{**CSV_READ_OPTIONS, "header": "false"})
-           .schema(header_schema).csv(path))
-    # The header line of every part file must be exactly the expected names.
     is_header = (F.col("c0") == F.lit(key_header)) & (F.col("c1") == F.lit(count_header))
-    looks_like_header = F.col("c1").isNotNull() & ~F.col("c1").rlike(r"^-?[0-9]+$")
-    if n_files == 0:
-        raise InvalidLookup(f"lookup {path} has no files")
-    data = raw.where(~is_header)
+    is_integer = F.col("c1").isNotNull() & F.col("c1").rlike(r"^-?[0-9]+$")
+    key = F.coalesce(F.col("c0"), F.lit(""))
     checks = raw.agg(
-        F.sum(F.when(is_header, 1).otherwise(0)).alias("headers"),
-        F.sum(F.when(~is_header & looks_like_header, 1).otherwise(0)).alias("bad_rows"),
-        F.sum(F.when(~is_header & F.col("c1").isNull(), 1).otherwise(0)).alias("missing"),
+        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
+        F.count_if(is_header).alias("headers"),
+        F.count_if(~is_header & ~is_integer).alias("bad_rows"),
+        F.count_if(~is_header).alias("rows"),
+        F.count_distinct(F.when(~is_header, key)).alias("keys"),
     ).first()
-    if (checks["headers"] or 0) != n_files:
+    if not checks["files"]:
+        raise InvalidLookup(f"lookup {path} has no files")
+    if checks["headers"] != checks["files"]:
         raise InvalidLookup(f"lookup {path}: header is not {key_header},{count_header}")
-    if (checks["bad_rows"] or 0) or (checks["missing"] or 0):
+    if checks["bad_rows"]:
         raise InvalidLookup(f"lookup {path}: counts must be integers")
-    out = data.select(F.coalesce(F.col("c0"), F.lit("")).alias(key_col),
-                      F.col("c1").cast("long").alias(count_col))
-    dupes = out.groupBy(key_col).count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
+    if checks["keys"] != checks["rows"]:
         raise InvalidLookup(f"lookup {path}: duplicate keys")
-    return out
+    out = raw.where(~is_header).select(key.alias(key_col), F.col("c1").cast("long").alias(count_col))
+    return out, int(checks["rows"])
