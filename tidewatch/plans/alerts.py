@@ -154,9 +154,9 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     """Match, then report (dry run) or apply the actions batch by batch.
 
     Applied runs keep their state under ``state_dir/<run_id>`` (default
-    ``out_dir/_runs``): the alert state the run started from (matching always
-    uses it, so a restart sees the same matches) and an outcome ledger per
-    fingerprint of targets and actions. ``max_batches`` bounds the batches
+    ``out_dir/_runs``): the matched alerts as they were when the run started
+    (so a restart sees the same matches and pre-update values) and an outcome
+    ledger per fingerprint of targets and actions. ``max_batches`` bounds the batches
     committed by one invocation; call again to continue. When every batch is
     committed, the new alert state is published once under ``table_root``
     (default ``out_dir/alerts``). Returns the report, and for applied runs the
@@ -179,9 +179,10 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
 
     run_id = run_id or f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
     run_root = f"{state_dir or out_dir + '/_runs'}/{run_id}"
-    base = _saved_once(spark, f"{run_root}/base", current)
-    matches = materialize(al.match_alerts(base, flt, scope_ids))
-    targets = materialize(al.target_alerts(base, matches, flt.scope_type, scope_ids))
+    # The matched alerts as they were when the run id first started: a restart
+    # sees the same matches, and their pre-update values feed skips and reports.
+    matches = _saved_once(spark, f"{run_root}/matched", al.match_alerts(current, flt, scope_ids))
+    targets = materialize(al.target_alerts(matches, matches, flt.scope_type, scope_ids))
     ledger_root = f"{run_root}/{fingerprint(run_id, targets, actions)}"
     batches = materialize(al.assign_batches(targets, batch_size))
     ledger = _read_ledger(spark, f"{ledger_root}/results")
@@ -192,7 +193,7 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         pending = pending[:max_batches]
     if pending:
         todo = batches.where(F.col("batch_no").isin(pending))
-        res = al.action_results(base, todo.select("id"), actions)
+        res = al.action_results(matches, todo.select("id"), actions)
         res = res.join(todo.select(F.col("id").alias("alert_id"), "batch_no"), "alert_id")
         # One append per invocation: the folder commit makes all its batches visible at once.
         res.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{ledger_root}/results")
