@@ -89,3 +89,13 @@ def test_streaming_check_reports_each_hash_once(spark, tmp_path):
     assert report == {a: "blocked", b: "not-blocked"}
     assert st.read_batches(spark, out).count() == 2
     assert [r["value"] for r in st.read_batches(spark, rej).collect()] == ["junk"]
+
+
+def test_replayed_batch_is_committed_once(spark, tmp_path):
+    root = str(tmp_path / "out")
+    first = spark.createDataFrame([(1,)], "x int")
+    st.commit_batch(first, root, 0)
+    st.commit_batch(spark.createDataFrame([(2,)], "x int"), root, 0)  # a replay of batch 0
+    st.commit_batch(spark.createDataFrame([(3,)], "x int"), root, 1)
+    assert sorted(r["x"] for r in st.read_batches(spark, root).collect()) == [1, 3]
+    assert [b for b, _ in st.committed_paths(spark, root, below=1)] == [0]

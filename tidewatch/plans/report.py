@@ -22,7 +22,6 @@ import time
 import uuid
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,22 +193,13 @@ def read_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_node_counts(spark, data_dir)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def write_node_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_node_counts(counts: DataFrame, path: str) -> None:
     """Lookup CSV with header agent.uuid,eventCount, rows ascending by key.
 
     ``orderBy`` range-partitions the keys, so part files are in key order and
     each is sorted; the blank key is an empty cell.
     """
-    write_report(counts.orderBy("agent_uuid"), path, tm.NODE_COUNT_COLUMNS, tm.NODE_COUNT_HEADER, mode=mode)
+    write_report(counts.orderBy("agent_uuid"), path, tm.NODE_COUNT_COLUMNS, tm.NODE_COUNT_HEADER)
 
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,9 +277,17 @@ def run_container_report(spark: SparkSession, telemetry: DataFrame, out_dir: str
     gen_dir = f"{root}/{generation}"
     events = scan(telemetry, window)
 
-    counts_path = f"{gen_dir}/{NODE_COUNTS_FILE.format(scope=scope)}"
-    if not _committed(spark, counts_path):
-        write_node_counts(tm.node_process_counts(events), counts_path, mode="overwrite")
+    # Node counts go to a new attempt folder; the log names the attempt that committed,
+    # so a folder left by an interrupted attempt is never read and never overwritten.
+    counts_log = _read_or_none(spark, f"{gen_dir}/_counts", "path string")
+    counts_row = None if counts_log is None else counts_log.first()
+    if counts_row is None:
+        counts_path = f"{gen_dir}/counts-{uuid.uuid4().hex[:8]}/{NODE_COUNTS_FILE.format(scope=scope)}"
+        write_node_counts(tm.node_process_counts(events), counts_path)
+        (spark.createDataFrame([(counts_path,)], "path string").coalesce(1)
+         .write.mode("append").parquet(f"{gen_dir}/_counts"))
+    else:
+        counts_path = counts_row["path"]
     counts, node_keys = read_lookup_checked(spark, counts_path)
 
     progress_schema = "batch string, slice_no int"

@@ -17,6 +17,8 @@ row twice. Results go to sinks with exactly-once commits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,15 +42,14 @@ def read_landing(spark: SparkSession, path: str, schema: StructType,
 
 def node_counts_query(events: DataFrame, window: TimeWindow, out_dir: str, checkpoint: str,
                       trigger_available_now: bool = True) -> StreamingQuery:
-    """Start the streaming node-count query; each batch writes ``out_dir/batch=<id>``."""
+    """Start the streaming node-count query; each batch commits the full counts under ``out_dir``."""
     counts = (events.where(window.contains("ts") & is_node_process())
               .groupBy(blank_key("agent_uuid").alias("agent_uuid"))
               .agg(F.count(F.lit(1)).alias("event_count")))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        # The full, current counts of this batch; rewriting a batch id after a
-        # restart overwrites only that batch's folder, so the write is idempotent.
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        # The full, current counts after this batch, committed once per batch id.
+        commit_batch(df, out_dir, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -57,10 +58,11 @@ def node_counts_query(events: DataFrame, window: TimeWindow, out_dir: str, check
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counts written by the latest completed batch of ``node_counts_query``."""
-    batches = spark.read.parquet(out_dir)
-    last = batches.agg(F.max("batch")).first()[0]
-    return batches.where(F.col("batch") == F.lit(last)).drop("batch")
+    """Counts written by the latest committed batch of ``node_counts_query``."""
+    committed = committed_paths(spark, out_dir)
+    if not committed:
+        raise FileNotFoundError(f"no committed batch under {out_dir}")
+    return spark.read.parquet(committed[-1][1])
 
 
 def interval_counts_query(events: DataFrame, out_dir: str, checkpoint: str,
@@ -87,28 +89,26 @@ def indicator_check_query(lines: DataFrame, blocklist: DataFrame, iocs: DataFram
     Each micro-batch is checked as a small batch job (``foreachBatch``): its
     rejects are written, its hashes that no earlier batch reported (an
     anti-join against the report written so far) are checked against the
-    static tables, and the rows go to ``out_dir/batch=<id>``. The batch's
-    hashes are counted and broadcast, so the blocklist and feeds are probed
-    rather than re-aggregated whole for every batch. A batch replayed after a
-    restart overwrites its own folder and ignores it when looking for earlier
-    reports, so no hash is reported twice.
+    static tables, and the rows are committed once per batch id
+    (``commit_batch``). The batch's hashes are counted and broadcast, so the
+    blocklist and feeds are probed rather than re-aggregated whole for every
+    batch. A batch replayed after a restart finds itself already committed, so
+    no hash is reported twice.
     """
     classified = ind.classify_indicators(clean_lines(lines))
     spark = lines.sparkSession
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id:012d}"
-        ind.rejects(batch).write.mode("overwrite").parquet(f"{rejects_dir}/{folder}")
+        commit_batch(ind.rejects(batch), rejects_dir, batch_id)
         hashes = ind.dedupe_indicators(batch)
-        earlier = _earlier_reports(spark, out_dir, batch_id)
-        if earlier is not None:
-            hashes = hashes.join(earlier, "hash", "left_anti")
+        earlier = [p for _, p in committed_paths(spark, out_dir, below=batch_id)]
+        if earlier:
+            hashes = hashes.join(spark.read.parquet(*earlier).select("hash").distinct(), "hash", "left_anti")
         hashes = materialize(hashes, "stream-hashes")
         marked, n = sized_broadcast(hashes)
         small = n <= DEFAULT_BROADCAST_ROWS
         layers = ind.check_layers(marked, ind.index_entries(blocklist), iocs, reputation, small_hash_list=small)
-        (ind.check_report(layers).select(*ind.CHECK_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out_dir}/{folder}"))
+        commit_batch(ind.check_report(layers).select(*ind.CHECK_COLUMNS), out_dir, batch_id)
 
     writer = (classified.writeStream.foreachBatch(check_batch)
               .option("checkpointLocation", checkpoint))
@@ -116,16 +116,43 @@ def indicator_check_query(lines: DataFrame, blocklist: DataFrame, iocs: DataFram
     return writer.start()
 
 
-def _earlier_reports(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        written = spark.read.parquet(out_dir)
-    except Exception as exc:  # nothing has been written before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return spark.read.schema("batch_id long, path string").parquet(f"{root}/_log")
+    except Exception as exc:  # no batch has been committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return written.where(F.col("batch") < F.lit(batch_id)).select("hash").distinct()
 
 
-def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Everything a ``foreachBatch`` query wrote under ``out_dir``, without the batch column."""
-    return spark.read.parquet(out_dir).drop("batch")
+def commit_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to a new folder and log it, exactly once per batch id.
+
+    A batch replayed after a restart finds its id in the log and writes
+    nothing; a folder left by an attempt that died before logging is ignored.
+    Nothing is overwritten or deleted.
+    """
+    spark = df.sparkSession
+    log = _log(spark, root)
+    if log is not None and not log.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+        return
+    path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
+     .coalesce(1).write.mode("append").parquet(f"{root}/_log"))
+
+
+def committed_paths(spark: SparkSession, root: str, below: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, folder) of every logged batch, optionally only ids below ``below``."""
+    log = _log(spark, root)
+    if log is None:
+        return []
+    if below is not None:
+        log = log.where(F.col("batch_id") < F.lit(below))
+    return sorted((int(r[0]), r[1]) for r in log.groupBy("batch_id").agg(F.min("path")).collect())
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Everything committed by a ``foreachBatch`` query under ``root``."""
+    paths = [p for _, p in committed_paths(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
