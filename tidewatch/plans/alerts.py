@@ -227,13 +227,22 @@ def _current_alerts(spark: SparkSession, data_dir: str, table_root: str) -> Data
         return read_table(spark, data_dir, "alerts")
 
 
-def _saved_once(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
-    """``df`` written to ``path`` on first use; later calls read what was saved."""
-    saved = _read_ledger(spark, path)
-    if saved is None:
+def _saved_once(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """``df`` written once under ``root``; later calls read what was saved.
+
+    Each attempt writes a new folder and a small log names the one that
+    committed, so a folder left by an interrupted attempt is never read.
+    """
+    log = _read_ledger(spark, f"{root}/_saved")
+    row = None if log is None else log.first()
+    if row is None:
+        path = f"{root}/attempt-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        saved = spark.read.parquet(path)
-    return saved
+        (spark.createDataFrame([(path,)], "path string").coalesce(1)
+         .write.mode("append").parquet(f"{root}/_saved"))
+    else:
+        path = row["path"]
+    return spark.read.parquet(path)
 
 
 def _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run):
