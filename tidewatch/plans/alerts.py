@@ -136,9 +136,12 @@ def fingerprint(run_id: str, targets: DataFrame, actions: al.AlertActions) -> st
     return hashlib.sha256(json.dumps(payload, sort_keys=True).encode()).hexdigest()[:16]
 
 
-def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+RESULTS_SCHEMA = "alert_id string, action_id string, result string, batch_no int, run_id string"
+
+
+def _read_ledger(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -185,7 +188,7 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     targets = materialize(al.target_alerts(matches, matches, flt.scope_type, scope_ids))
     ledger_root = f"{run_root}/{fingerprint(run_id, targets, actions)}"
     batches = materialize(al.assign_batches(targets, batch_size))
-    ledger = _read_ledger(spark, f"{ledger_root}/results")
+    ledger = _read_ledger(spark, f"{ledger_root}/results", RESULTS_SCHEMA)
     done = set() if ledger is None else {r[0] for r in ledger.select("batch_no").distinct().collect()}
     all_batches = sorted(r[0] for r in batches.select("batch_no").distinct().collect())
     pending = [b for b in all_batches if b not in done]
@@ -196,10 +199,11 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         res = al.action_results(matches, todo.select("id"), actions)
         res = res.join(todo.select(F.col("id").alias("alert_id"), "batch_no"), "alert_id")
         # One append per invocation: the folder commit makes all its batches visible at once.
-        res.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{ledger_root}/results")
+        (res.withColumn("run_id", F.lit(run_id)).select("alert_id", "action_id", "result", "batch_no", "run_id")
+         .write.mode("append").parquet(f"{ledger_root}/results"))
         done.update(pending)
     finished = len(done) == len(all_batches)
-    results = _read_ledger(spark, f"{ledger_root}/results")
+    results = _read_ledger(spark, f"{ledger_root}/results", RESULTS_SCHEMA)
     if results is None:
         results = spark.createDataFrame([], "alert_id string, action_id string, result string")
     results = results.select("alert_id", "action_id", "result").distinct()
@@ -208,7 +212,8 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
               "ledger": ledger_root, "results": results, "outcomes": outcomes}
     if not finished:
         return result
-    if _read_ledger(spark, f"{ledger_root}/_published") is None:
+    published = _read_ledger(spark, f"{ledger_root}/_published", "path string")
+    if published is None or published.isEmpty():
         new_state = al.apply_alert_actions(current, results, actions)
         path = publish_snapshot(new_state, table_root)
         spark.createDataFrame([(path,)], "path string").coalesce(1) \
@@ -233,7 +238,7 @@ def _saved_once(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     Each attempt writes a new folder and a small log names the one that
     committed, so a folder left by an interrupted attempt is never read.
     """
-    log = _read_ledger(spark, f"{root}/_saved")
+    log = _read_ledger(spark, f"{root}/_saved", "path string")
     row = None if log is None else log.first()
     if row is None:
         path = f"{root}/attempt-{uuid.uuid4().hex[:8]}"

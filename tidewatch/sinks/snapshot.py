@@ -35,7 +35,7 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     root = table_root.rstrip("/")
     try:
-        log = spark.read.parquet(f"{root}/{VERSION_LOG}")
+        log = spark.read.schema("version string, path string").parquet(f"{root}/{VERSION_LOG}")
     except Exception as exc:  # the log does not exist before the first publish
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
