@@ -145,3 +145,16 @@ def test_file_positions_follow_submission_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [B, A] + values
+
+
+def test_empty_blocklist_with_a_feed_hit_and_a_failed_feed_layer(spark):
+    bl = blocklist(spark, [])
+    iocs = spark.createDataFrame([("i1", A, "SHA1", "feed", "Bad")],
+                                 "ioc_id string, value string, type string, source string, name string")
+    layers = ind.check_layers(hashes(spark, [A, B]), ind.index_entries(bl), iocs, None)
+    rows = {r["hash"]: r for r in ind.check_report(layers, reputation_state=ind.LAYER_SKIPPED).collect()}
+    assert (rows[A]["on_blocklist"], rows[A]["in_threat_intel"], rows[A]["coverage"]) == ("no", "yes", "blocked")
+    failed = ind.check_report(ind.check_layers(hashes(spark, [A, B]), ind.index_entries(bl), None, None),
+                              feed_state=ind.LAYER_ERROR)
+    assert {r["in_threat_intel"] for r in failed.collect()} == {"error"}
+    assert {r["coverage"] for r in failed.collect()} == {"not-blocked"}
