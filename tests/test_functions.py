@@ -66,3 +66,15 @@ def test_buckets_are_anchored_at_the_window_start(spark):
         "i", stamp(bucket_start(F.col("i"), w, six))).collect()
     assert [(r[0], r[1]) for r in rows] == [(0, "20260302T001700Z"), (0, "20260302T001700Z"),
                                             (1, "20260302T061700Z")]
+
+
+def test_scale_conf_sizes_partitions_by_input():
+    from tidewatch.session import scale_conf
+
+    big = scale_conf(100 << 40)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+    assert big["spark.sql.shuffle.partitions"] == "100000"  # capped
+    mid = scale_conf(50 << 30)
+    assert mid["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(200 << 30)["spark.sql.shuffle.partitions"] == "800"
+    assert scale_conf(1)["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
