@@ -1,0 +1,54 @@
+"""Connected components of a graph given as an edge table.
+
+Alternating star operations (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014): every round hangs each node's larger neighbours,
+then its smaller ones, on the smallest neighbour, until only stars around the
+component minimum remain. Edges never outnumber the input, the number of rounds
+grows with the logarithm of the component size, and every round is written to
+the shared checkpoint folder, so a lost executor costs one round at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatch.operators.joins import materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Every edge points from the larger node a to the smaller node b.
+    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(low.select("a", F.col("low").alias("b")))
+
+
+def _signature(edges: DataFrame) -> tuple:
+    mixed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(mixed), F.sum(mixed.cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b), component being its smallest reachable node.
+
+    Self-loops, repeated edges and either direction are allowed; rows with a
+    null end are no edges. Nodes without an edge to another node don't appear.
+    """
+    stars = materialize(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "edges")
+    seen = _signature(stars)
+    while seen[0]:
+        stars = materialize(_small_star(_large_star(stars).distinct()).distinct(), "edges")
+        now = _signature(stars)
+        if now == seen:
+            break
+        seen = now
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
