@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import Memo, lower_words, utf8
+from tidewatch.llm.words import Memo, lower_words, portions, utf8
 from tidewatch.operators.joins import materialize
 
 BITS = 12
@@ -53,10 +53,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n): occurrences of each word hash, with one end for every row."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                found, keys = number_words(batch["text"])
-                yield pd.DataFrame({"word": keys, "n": np.bincount(np.concatenate(found))})
+        for batch in portions(batches, max_bytes=16 << 20):
+            found, keys = number_words(batch["text"])
+            yield pd.DataFrame({"word": keys, "n": np.bincount(np.concatenate(found))})
 
     return docs.select(utf8(text_col).alias("text")).mapInPandas(count, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
@@ -113,12 +112,11 @@ def count_histories(docs: DataFrame, words: Words, text_col: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                found, keys = number_words(batch["text"])
-                symbols = shared.value.symbols_of(shared.value.find(keys))
-                keys, n = np.unique(_history(found, symbols), return_counts=True)
-                yield pd.DataFrame({"key": keys, "n": n})
+        for batch in portions(batches, max_bytes=16 << 20):
+            found, keys = number_words(batch["text"])
+            symbols = shared.value.symbols_of(shared.value.find(keys))
+            keys, n = np.unique(_history(found, symbols), return_counts=True)
+            yield pd.DataFrame({"key": keys, "n": n})
 
     return docs.select(utf8(text_col).alias("text")).mapInPandas(count, "key long, n long").groupBy("key").agg(
         F.sum("n").alias("n"))
@@ -226,9 +224,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = shared.value
         row = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in portions(batches, max_bytes=4 << 20):
             found, keys = number_words(batch["text"])
             at = tree.words.find(keys)
             listed, symbols = at >= 0, tree.words.symbols_of(at)

@@ -8,9 +8,11 @@ these white-space bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def portions(batches: Iterator[pd.DataFrame], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in parts of about ``max_bytes`` of text, so that work on a part has bounded memory."""
+    for batch in batches:
+        if len(batch):
+            part = np.cumsum([len(t) for t in batch[column]]) // max_bytes
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+            yield from (batch.iloc[a:b].reset_index(drop=True) for a, b in zip(cuts, cuts[1:]))
+
+
 class Memo(dict):
     """A dictionary that computes missing values; emptied when it holds ``limit`` keys."""
 
