@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tidewatch.llm.words import Memo, utf8
+from tidewatch.llm.words import Memo, short_batches, utf8
 
 RUNS = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 BITS = 18
@@ -98,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("_id")).agg(
         F.min(label_col).cast("int").alias("_label"))
     sample = known.where("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    rows = docs.join(F.broadcast(sample), docs[id_col] == F.col("_id")).groupBy("_id").agg(
+    rows = short_batches(docs).join(F.broadcast(sample), docs[id_col] == F.col("_id")).groupBy("_id").agg(
         F.min(utf8(text_col)).alias("_text"), F.first("_label").alias("_label"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> Column:
     """A column with the score of each text, 0 to 1, higher for better texts; null counts as empty."""
-    model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    model = short_batches(docs).sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     @pandas_udf("double")
     def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import (embedding_dedup, html_text, packing, quality_model, quality_rules, sentencepieces, sharding,
                            simhash, suffix_tree_lm, url_templates)
+from tidewatch.llm.words import short_batches
 from tidewatch.operators.joins import materialize
 from tidewatch.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every page, laid out in lines."""
-    return read_table(spark, data_dir, "pages").select("page_id", html_text.visible_text("html").alias("text"))
+    return short_batches(read_table(spark, data_dir, "pages")).select("page_id", html_text.visible_text("html").alias("text"))
 
 
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +90,12 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counted = materialize(docs.select("doc_id", "lang", quality_rules.text_counts().alias("counts")), "counts")
     cutoffs = quality_rules.fit_cutoffs(counted, read_table(spark, data_dir, "labels"))
-    return quality_rules.with_cutoff(counted, cutoffs).select(
+    cutoff = quality_rules.cutoff_of("lang", cutoffs)
+    return counted.select(
         "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",
         "counts.n_repeat_words", quality_rules.base_failed(F.col("counts")).alias("base_failed"),
-        quality_rules.passes(F.col("counts"), F.col("_cutoff")).alias("kept"),
-        quality_rules.severity(F.col("counts")).alias("severity"), F.col("_cutoff").alias("cutoff"))
+        quality_rules.passes(F.col("counts"), cutoff).alias("kept"),
+        quality_rules.severity(F.col("counts")).alias("severity"), cutoff.alias("cutoff"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tidewatch.llm.words import Memo
+from tidewatch.llm.words import Memo, short_batches
 from tidewatch.operators.joins import materialize
 
 MARK = "▁"
@@ -199,7 +199,8 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
                 batch["chunk"], batch["first"], batch["length"], batch["beyond"])]
             yield pd.DataFrame({"id": batch["id"], "part": batch["part"], "ids": ids})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = short_batches(docs).select(
+        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     long = F.char_length("text") >= chunk_chars
     chunks = materialize(rows.where(long).mapInPandas(
         cut, "row long, id long, part int, length int, chunk string"), "chunks")

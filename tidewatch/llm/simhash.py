@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
-from tidewatch.llm.words import lower_words, utf8
+from tidewatch.llm.words import lower_words, short_batches, utf8
 from tidewatch.operators.joins import materialize
 
 SEED = 42
@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"id": batch["id"], "fingerprint": values.view(np.int64)})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
+    rows = short_batches(docs).select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
     return rows.mapInPandas(run, "id long, fingerprint long")
 
 

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import Memo, lower_words, portions, utf8
+from tidewatch.llm.words import Memo, lower_words, portions, short_batches, utf8
 from tidewatch.operators.joins import materialize
 
 BITS = 12
@@ -57,8 +57,8 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             found, keys = number_words(batch["text"])
             yield pd.DataFrame({"word": keys, "n": np.bincount(np.concatenate(found))})
 
-    return docs.select(utf8(text_col).alias("text")).mapInPandas(count, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n"))
+    return short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
+        count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass

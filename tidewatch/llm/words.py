@@ -11,9 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The same word definition for Spark's regular expressions.
@@ -30,19 +29,32 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def short_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """``df``, with its session set to send at most ``rows`` rows at a time to Python: texts can be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(key)) <= rows:
+        df.sparkSession.conf.set(key, str(rows))
+    return df
+
+
 def portions(batches: Iterator[pd.DataFrame], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pd.DataFrame]:
-    """The rows of ``batches`` in parts of about ``max_bytes`` of text, so that work on a part has bounded memory."""
+    """The rows of ``batches`` put together until they hold ``max_bytes`` of text."""
+    held, size = [], 0
     for batch in batches:
         if len(batch):
-            part = np.cumsum([len(t) for t in batch[column]]) // max_bytes
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
-            yield from (batch.iloc[a:b].reset_index(drop=True) for a, b in zip(cuts, cuts[1:]))
+            held.append(batch)
+            size += sum(map(len, batch[column]))
+        if size >= max_bytes:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 class Memo(dict):
     """A dictionary that computes missing values; emptied when it holds ``limit`` keys."""
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
