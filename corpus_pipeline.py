@@ -9,7 +9,6 @@ folder, so a lost executor never costs more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.llm import packing, quality_model, quality_rules, simhash
 from tidewatch.llm.queries import tokenizer_file
@@ -23,8 +22,7 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     known = read_table(spark, data_dir, "labels")
     counted = materialize(docs.select("doc_id", "lang", counts.alias("counts")), "counts")
     cutoffs = quality_rules.fit_cutoffs(counted, known)
-    return quality_rules.with_cutoff(docs, cutoffs).where(
-        quality_rules.passes(counts, F.col("_cutoff"))).select(*docs.columns)
+    return docs.where(quality_rules.passes(counts, quality_rules.cutoff_of("lang", cutoffs)))
 
 
 def classify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
