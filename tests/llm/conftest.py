@@ -1,0 +1,26 @@
+"""Fixtures for the tests of the training-data operators; the Spark session comes from the folder above."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizers() -> str:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Made-up rows: null and empty texts, repeated rows, ties, a long text, and extra columns with awkward names."""
+    words = [f"word{i % 97}" for i in range(30_000)]
+    rows = [(1, "the cat sat on the mat. it was warm"), (2, "the cat sat on the mat. it was warm"), (3, None), (4, ""),
+            (5, " \t\n"), (5, " \t\n"), (6, " ".join(words)), (7, "Ünïcode ▁ 漢字 🎉  two  spaces"), (None, "no id"),
+            (8, "x" * 5000)]
+    return spark.createDataFrame([(i, t, "en" if i != 3 else None, "a", 1, 2, 3) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, size int, id int, row int")

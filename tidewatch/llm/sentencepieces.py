@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,55 +48,66 @@ class Vocabulary:
 
     def __init__(self, pieces: list[tuple[str, int, int]], byte_ids: list[int], id_bytes: list[bytes]):
         self.pieces = {p: (score, i) for p, score, i in pieces}
+        # Every beginning of a piece, with the piece's score where it is one itself: a search stops at the first miss.
+        self.prefixes = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
+        self.prefixes |= {p: score for p, (score, _) in self.pieces.items()}
         self.byte_ids, self.id_bytes = byte_ids, id_bytes
         self.fallback = min(score for _, score, _ in pieces) - 10_000_000
-        self.longest: dict[str, int] = {}  # by first character
-        for p, _, _ in pieces:
-            self.longest[p[0]] = max(self.longest.get(p[0], 0), len(p))
         self.reach = max(map(len, self.pieces))
-        self.unit = Memo(lambda unit: np.array(self.best_ids(unit), "<i4").tobytes())
+        self.unit = Memo(self.solve)
 
     def scores(self, text: str, start: int = 0) -> Iterator[tuple[int, int]]:
         """Best score of text[start:p] and where its last piece begins, for each p from ``start`` on."""
-        find, longest, n = self.pieces.get, self.longest.get, len(text)
+        find, n = self.prefixes.get, len(text)
         best, begin = [UNREACHED] * (n - start + 1), [start] * (n - start + 1)
         best[0] = 0
         for i in range(start, n):
             here = best[i - start]
             yield here, begin[i - start]
-            known = False
-            for j in range(i + 1, min(n, i + longest(text[i], 0)) + 1):
-                piece = find(text[i:j])
-                if piece:
-                    known = known or j == i + 1
-                    if here + piece[0] > best[j - start]:
-                        best[j - start], begin[j - start] = here + piece[0], i
-            if not known and here + self.fallback > best[i + 1 - start]:
+            if text[i] not in self.pieces and here + self.fallback > best[i + 1 - start]:
                 best[i + 1 - start], begin[i + 1 - start] = here + self.fallback, i
+            for j in range(i + 1, n + 1):
+                score = find(text[i:j], UNREACHED)
+                if score is None:
+                    continue
+                if score == UNREACHED:
+                    break
+                if here + score > best[j - start]:
+                    best[j - start], begin[j - start] = here + score, i
         yield best[-1], begin[-1]
 
-    def best_ids(self, text: str) -> list[int]:
-        """Ids of the best pieces of a text whose spaces and marks are swapped."""
-        begins = [b for _, b in self.scores(text)]
+    def solve(self, text: str) -> tuple[bytes, int]:
+        """Best ids of a text, whose spaces and marks are swapped, as little-endian 32-bit numbers; their score."""
+        found = list(self.scores(text))
         out, end = [], len(text)
         while end:
-            begin = begins[end]
+            begin = found[end][1]
             piece = self.pieces.get(text[begin:end])
             out.append([piece[1]] if piece else [self.byte_ids[b] for b in text[begin:end].translate(SWAP).encode()])
             end = begin
-        return [i for ids in reversed(out) for i in ids]
+        return array("i", [i for ids in reversed(out) for i in ids]).tobytes(), found[-1][0]
 
     def encode(self, swapped: str) -> bytes:
-        """Best ids as little-endian 32-bit numbers."""
-        return b"".join(map(self.unit.__getitem__, UNITS.findall(swapped)))
+        """Best ids of a text of any length, unit by unit."""
+        return b"".join([ids for ids, _ in map(self.unit.__getitem__, UNITS.findall(swapped))])
 
     def transfer(self, text: str, length: int) -> np.ndarray:
         """Best score from each of the first ``reach`` positions to each one from ``length`` on.
 
-        Searches from different positions soon run in parallel: once their scores
-        differ by a constant over a whole piece length, they do so to the end.
+        All paths meet where a unit begins, so only the text before the first such
+        place and after the last one needs a search from every position. In a
+        text without them, searches soon run in parallel: once their scores differ
+        by a constant over a whole piece length, they do so to the end.
         """
         reach = self.reach
+        units = [m.start() for m in UNITS.finditer(text, reach)][1:]
+        meets = [u for u in units if u <= length]
+        if meets:
+            head = np.array([[*self.scores(text[s:meets[0]])][-1][0] for s in range(reach)])
+            middle = sum(self.unit[u][1] for u in UNITS.findall(text[meets[0]:meets[-1]]))
+            tail = [s for s, _ in self.scores(text[meets[-1]:])][length - meets[-1]:][:reach]
+            tail += [UNREACHED] * (reach - len(tail))
+            return np.maximum(head[:, None] + middle + np.array(tail), UNREACHED)
         first = [s for s, _ in self.scores(text)]
         matrix = np.full((reach, reach), UNREACHED)
         ends = first[length:length + reach]
