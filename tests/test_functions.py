@@ -73,7 +73,7 @@ def test_scale_conf_sizes_partitions_by_input():
 
     big = scale_conf(100 << 40)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
-    assert big["spark.sql.shuffle.partitions"] == "100000"  # capped
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     mid = scale_conf(50 << 30)
     assert mid["spark.sql.shuffle.partitions"] == "200"
     assert scale_conf(200 << 30)["spark.sql.shuffle.partitions"] == "800"

@@ -175,6 +175,13 @@ def apply_removals(blocklist: DataFrame, plan: DataFrame) -> DataFrame:
     return blocklist.join(planned_removal_ids(plan), "id", "left_anti").select(*blocklist.columns)
 
 
+def failed_additions(plan: DataFrame, error: str) -> DataFrame:
+    """Applied-run report when the new state could not be published: nothing planned was added."""
+    planned = F.col("outcome") == F.lit(WOULD_ADD)
+    return plan.withColumn("detail", F.when(planned, F.lit(error)).otherwise(F.col("detail"))).withColumn(
+        "outcome", F.when(planned, F.lit("failed")).otherwise(F.col("outcome"))).select(*ADD_COLUMNS)
+
+
 def removal_outcomes(plan: DataFrame, succeeded: bool = True) -> DataFrame:
     """Applied-run report: matched rows 'removed' (or all 'delete-failed'), others 'not-found'."""
     matched = F.col("outcome") == F.lit(WOULD_REMOVE)

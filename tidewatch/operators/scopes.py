@@ -39,6 +39,8 @@ def scope_closure(scopes: DataFrame, max_rounds: int = 64,
     # a small table. The pair table is the union of those tables, so every round's
     # plan stays flat; the round that finds nothing new ends the loop.
     parts = [materialize(edges, "closure")]
+    if not parts[0].where(F.col("scope_id") == F.col("ancestor_id")).isEmpty():
+        raise ValueError("the scope tree has a cycle")
     frontier = parts[0]
     for _ in range(max_rounds):
         pairs = _union(parts)
@@ -82,6 +84,13 @@ def resolve_scopes(scopes: DataFrame, name: str, scope_type: str | None = None)
     return scopes.where(cond).select("scope_id")
 
 
+def require_scopes(selected: DataFrame, selector: object) -> DataFrame:
+    """``selected``, or an error when it is empty: a misspelt scope must not look like a clean result."""
+    if selected.isEmpty():
+        raise ValueError(f"no scope matches {selector!r}")
+    return selected
+
+
 def visible_scopes(closure: DataFrame, selected: DataFrame, parents: bool = True,
                    children: bool = False) -> DataFrame:
     """(scope_id) of the selected scopes, plus their ancestors and/or descendants.

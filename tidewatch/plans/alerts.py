@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as al
 from tidewatch.operators.joins import materialize
-from tidewatch.operators.scopes import resolve_scopes
+from tidewatch.operators.scopes import require_scopes, resolve_scopes
 from tidewatch.plans.defaults import (
     ALERT_BATCH_SIZE, ALERT_NOTE, ALERT_PRODUCT, ALERT_RUN_ID, ALERT_STATUS, TARGET_ACCOUNT,
 )
@@ -169,14 +169,21 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     applying = apply and not dry_run
     flt = alert_filter or al.AlertFilter(product=ALERT_PRODUCT, status=ALERT_STATUS, scope_type="account")
     scopes = read_table(spark, data_dir, "scopes")
-    scope_ids = resolve_scopes(scopes, target, flt.scope_type)
+    if flt.scope_ids is None:
+        scope_ids = require_scopes(resolve_scopes(scopes, target, flt.scope_type), target)
+    else:
+        scope_ids = scopes.where(F.col("scope_id").isin(flt.scope_ids)
+                                 & (F.col("scope_type") == F.lit(flt.scope_type))).select("scope_id")
+        require_scopes(scope_ids, flt.scope_ids)
+        target = ", ".join(map(str, flt.scope_ids))
     table_root = table_root or f"{out_dir}/alerts"
     current = _current_alerts(spark, data_dir, table_root)
-    fields = fields or al.DEFAULT_REPORT_FIELDS
+    fields = list(fields or al.DEFAULT_REPORT_FIELDS)
+    fields = fields if "id" in fields else ["id", *fields]
     if not applying:
         # Every match is collected (materialised) before anything else happens.
         matches = materialize(al.match_alerts(current, flt, scope_ids))
-        report = matches.select(*fields).withColumn("outcome", F.lit(actions.dry_run_outcome()))
+        report = _with_fields(matches, fields).select(*fields).withColumn("outcome", F.lit(actions.dry_run_outcome()))
         _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=True)
         return {"matched": matches, "table_root": table_root, "report": report, "done": True}
 
@@ -184,7 +191,10 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     run_root = f"{state_dir or out_dir + '/_runs'}/{run_id}"
     # The matched alerts as they were when the run id first started: a restart
     # sees the same matches, and their pre-update values feed skips and reports.
-    matches = _saved_once(spark, f"{run_root}/matched", al.match_alerts(current, flt, scope_ids))
+    # They are kept by what was asked for: a run id used again for other alerts starts anew.
+    asked = json.dumps([flt.describe(), str(flt.condition()), target], sort_keys=True, default=str)
+    matches = _saved_once(spark, f"{run_root}/matched-{hashlib.sha256(asked.encode()).hexdigest()[:16]}",
+                          al.match_alerts(current, flt, scope_ids))
     targets = materialize(al.target_alerts(matches, matches, flt.scope_type, scope_ids))
     ledger_root = f"{run_root}/{fingerprint(run_id, targets, actions)}"
     batches = materialize(al.assign_batches(targets, batch_size))
@@ -219,12 +229,17 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         spark.createDataFrame([(path,)], "path string").coalesce(1) \
             .write.mode("append").parquet(f"{ledger_root}/_published")
         result["snapshot"] = path
-        report = al.alert_outcome_report(matches, outcomes, fields)
+        report = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
         _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=False)
-    result["report"] = al.alert_outcome_report(matches, outcomes, fields)
+    result["report"] = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
     return result
 
 
+def _with_fields(alerts: DataFrame, fields: list[str]) -> DataFrame:
+    """``alerts`` with a blank column for every report field that the table lacks."""
+    return alerts.withColumns({f: F.lit("") for f in fields if f not in alerts.columns})
+
+
 def _current_alerts(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
     try:
         return read_current(spark, table_root)
@@ -251,7 +266,7 @@ def _saved_once(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
 
 
 def _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run):
-    json_fields = [f for f in fields if f in ("notes", "asset")]
+    json_fields = [f for f in fields if report.schema[f].dataType.typeName() in ("array", "struct", "map")]
     csv_df = report
     for f in json_fields:
         csv_df = csv_df.withColumn(f, F.to_json(F.col(f)))

@@ -9,6 +9,9 @@ from tidewatch.session import pin_utc
 from tidewatch.sources.tables import read_table
 
 
+LATE_COLUMNS = ["event_id", "ts", "ingested_at", "agent_uuid"]
+
+
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report run: slices kept after replacement, rows, truncated slices, omitted events."""
     pin_utc(spark)
@@ -23,4 +26,6 @@ def dedupe_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events first delivered more than an hour after they happened."""
-    return au.late_arrivals(dedupe_telemetry(spark, data_dir))
+    pin_utc(spark)
+    telemetry = read_table(spark, data_dir, "telemetry")
+    return au.late_arrivals(au.dedupe_telemetry(telemetry.select(*LATE_COLUMNS)))

@@ -13,15 +13,17 @@ scanned once, filtered by a hash-table probe, and never shuffled whole.
 
 from __future__ import annotations
 
+import sys
 from datetime import datetime, timezone
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import blocklist as bl
 from tidewatch.operators import indicators as ind
 from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
-from tidewatch.operators.scopes import resolve_scopes, scope_closure, visible_scopes
+from tidewatch.operators.scopes import require_scopes, resolve_scopes, scope_closure, visible_scopes
 from tidewatch.plans.defaults import TARGET_ACCOUNT
 from tidewatch.session import new_work_dir, pin_utc
 from tidewatch.sinks.csv_report import write_report
@@ -187,11 +189,12 @@ def plan_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan_additions(spark, data_dir, blocklist, scopes)
 
 
-def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",), values=None):
+def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",), values=None, target=TARGET_ACCOUNT):
     hashes = submitted_hashes(spark, data_dir, values=values)
     if hashes.where(F.col("hash_type").isin("sha1", "sha256")).isEmpty():
         raise NothingToDo("no SHA1 or SHA256 hashes to add")
-    existing = visible_scopes(scope_closure(scopes), target_scope(scopes), parents=True, children=False)
+    existing = visible_scopes(scope_closure(scopes), require_scopes(target_scope(scopes, target), target),
+                              parents=True, children=False)
     return bl.plan_additions(hashes, blocklist, existing, list(os_types))
 
 
@@ -250,8 +253,8 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
               values: DataFrame | None = None) -> dict:
     """Check every submitted hash and write the report CSV, rejects CSV and manifest.
 
-    ``selector`` names a scope (an account by default); entries are visible
-    from it, its parents (by default) and its children (on request). IOCs
+    ``selector`` names the scope, or the scopes of that name at any level; a name
+    that no scope has is an error. Entries are visible from it, its parents (by default) and its children (on request). IOCs
     attach to tenant, account and site scopes only, so a selector that is a
     group skips the feed layer. Without a selector everything is visible.
     """
@@ -260,6 +263,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     feed_state = ind.LAYER_ON if feeds else ind.LAYER_SKIPPED
     if selector is not None:
         selected = scopes.where(F.col("scope_name") == F.lit(selector)).select("scope_id", "scope_type")
+        require_scopes(selected, selector)
         closure = scope_closure(scopes)
         visible = visible_scopes(closure, selected, include_parents, include_children)
         blocklist = blocklist.join(visible, "scope_id", "left_semi")
@@ -303,7 +307,7 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     scopes = read_table(spark, data_dir, "scopes")
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
-    plan = materialize(_plan_additions(spark, data_dir, blocklist, scopes, os_types, values))
+    plan = materialize(_plan_additions(spark, data_dir, blocklist, scopes, os_types, values, target))
     result = {"plan": plan, "table_root": table_root}
     report = plan
     if applying:
@@ -315,8 +319,11 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
         if clash:
             raise RuntimeError("a generated entry id is already in use")
         new_state = bl.apply_additions(blocklist, added)
-        path = publish_snapshot(new_state, table_root)
-        report = bl.addition_outcomes(plan, added, spark.read.parquet(path))
+        try:
+            path = publish_snapshot(new_state, table_root)
+            report = bl.addition_outcomes(plan, added, spark.read.parquet(path))
+        except (PySparkException, OSError) as error:  # the report tells what was not added
+            report = bl.failed_additions(plan, str(error).split("\n")[0])
     report = materialize(report)
     write_report(report, f"{out_dir}/add.csv", bl.ADD_COLUMNS, bl.ADD_HEADER)
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
@@ -343,11 +350,16 @@ def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
     plan = materialize(bl.plan_removals(submitted_hashes(spark, data_dir, values=values), blocklist,
-                                        target_scope(scopes, target)))
+                                        require_scopes(target_scope(scopes, target), target)))
     report = plan
     if applying:
-        publish_snapshot(bl.apply_removals(blocklist, plan), table_root)
-        report = bl.removal_outcomes(plan, succeeded=True)
+        try:
+            publish_snapshot(bl.apply_removals(blocklist, plan), table_root)
+            removed = True
+        except (PySparkException, OSError) as error:
+            print(f"removal failed: {error}", file=sys.stderr)
+            removed = False
+        report = bl.removal_outcomes(plan, succeeded=removed)
     write_report(report, f"{out_dir}/remove.csv", bl.REMOVE_COLUMNS, bl.REMOVE_HEADER)
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])

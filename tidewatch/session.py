@@ -25,17 +25,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-               max_initial_partitions: int = 100_000) -> dict[str, str]:
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for a job that reads about ``input_bytes``.
 
     Scans are split into ``target_partition_bytes`` pieces. Shuffles start with
-    one partition per target size of input (at least 200, at most
-    ``max_initial_partitions``); adaptive execution then coalesces small
-    partitions and splits skewed ones, so each reducer handles about the
+    one partition per target size of input (at least 200);
+    adaptive execution then coalesces small partitions and splits skewed ones, so each reducer handles about the
     target size and a hot key does not become one huge task.
     """
-    initial = max(200, min(max_initial_partitions, -(-input_bytes // target_partition_bytes)))
+    initial = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(initial),

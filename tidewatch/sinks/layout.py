@@ -29,7 +29,9 @@ def write_events_by_date(events: DataFrame, path: str, ts_col: str = "ts",
                          max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``events`` under ``path`` partitioned by UTC date of ``ts_col``."""
     cluster = [c for c in CLUSTER_COLUMNS if c in events.columns]
-    laid_out = (events.withColumn(date_col, F.to_date(F.col(ts_col)))
+    # Days are counted from the instant itself: the session's time zone must not move an event to another date.
+    utc_day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int")
+    laid_out = (events.withColumn(date_col, F.date_from_unix_date(utc_day))
                 .sortWithinPartitions(date_col, *cluster))
     (laid_out.write.mode(mode).partitionBy(date_col)
      .option("maxRecordsPerFile", max_records_per_file).parquet(path))
