@@ -57,18 +57,18 @@ def test_date_layout_prunes_partitions_and_keeps_results(spark, sf001, tmp_path)
     assert a == b and a
 
 
-def test_counts_over_the_bound_use_a_shuffle_join_with_the_same_rows(spark, sf001):
+def test_large_counts_use_a_shuffle_join_with_the_same_rows(spark, sf001):
     from tidewatch.plans.report import report_with_counts, telemetry_in_window
 
     events = telemetry_in_window(spark, sf001)
     small = report_with_counts(events, "k8s")
     rows_small = small.collect()
-    # Spark's own size-based broadcast would still pick the tiny stored counts.
+    # Without a threshold Spark treats the stored counts as it would large ones.
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     for k in keys:
         spark.conf.set(k, "-1")
     try:
-        large = report_with_counts(events, "k8s", broadcast_rows=0)
+        large = report_with_counts(events, "k8s")
         text = plan_text(large)
         rows_large = large.collect()
     finally:

@@ -117,10 +117,10 @@ def test_resumed_report_equals_single_run_and_manifest_matches_files(spark, sf00
     totals = done["manifest"].first()["totals"]
     assert totals["report_rows"] == len(b)
     outputs = done["manifest"].first()["outputs"]
-    per_stamp = {k: v for k, v in outputs.items() if k.startswith("k8s_container_report_")}
+    per_stamp = {k: v for k, v in outputs.items() if k.startswith("k8s_container_report.csv/")}
     assert sum(per_stamp.values()) == len(b)
     folders = glob.glob(done["export_dir"] + "/k8s_container_report.csv/interval_stamp=*")
-    assert len(folders) == len(per_stamp)
+    assert {f.removeprefix(done["export_dir"] + "/") for f in folders} == set(per_stamp)
     # Other parameters never reuse saved progress.
     other = run_container_report(spark, telemetry, str(tmp_path / "two"), window, scope="all", max_slices=1)
     assert other["generation_dir"] != done["generation_dir"]

@@ -69,12 +69,12 @@ def test_delay_quantiles_within_five_percent(spark, sf01):
             assert abs(got - exact) <= 0.05 * abs(exact) + 1e-6, (t, col, got, exact)
 
 
-def test_dedupe_paths_agree(spark, odd):
+def test_dedupe_keeps_the_first_delivery(spark, odd):
     from tidewatch.sources.tables import read_table
 
     telemetry = read_table(spark, odd, "telemetry")
     narrow = au.dedupe_telemetry(telemetry)
-    wide = au.dedupe_telemetry(telemetry, broadcast_rows=0)
+    wide = au.first_deliveries(telemetry)
 
     def key(r):
         return tuple((v is None, str(v)) for v in r)

@@ -124,8 +124,7 @@ def match_alerts(alerts: DataFrame, flt: AlertFilter, scope_ids: DataFrame | Non
     scope_col = SCOPE_COLUMNS[flt.scope_type]
     out = alerts.where(flt.condition())
     if scope_ids is not None:
-        out = out.join(F.broadcast(scope_ids.select(F.col("scope_id").alias(scope_col)).distinct()),
-                       scope_col, "left_semi")
+        out = out.join(scope_ids.select(F.col("scope_id").alias(scope_col)), scope_col, "left_semi")
     elif flt.scope_ids is not None:
         out = out.where(F.col(scope_col).isin(flt.scope_ids))
     return out.select(*alerts.columns)
@@ -161,8 +160,7 @@ def target_alerts(alerts: DataFrame, ids: DataFrame, scope_type: str, scope_ids:
     scope_col = SCOPE_COLUMNS[scope_type]
     wanted = ids.where(F.col("id").isNotNull() & (F.col("id") != F.lit(""))).select("id").distinct()
     return (alerts.join(wanted, "id", "left_semi")
-            .join(F.broadcast(scope_ids.select(F.col("scope_id").alias(scope_col)).distinct()),
-                  scope_col, "left_semi")
+            .join(scope_ids.select(F.col("scope_id").alias(scope_col)), scope_col, "left_semi")
             .select("id"))
 
 

@@ -213,19 +213,12 @@ def redundant_entries(blocklist: DataFrame, closure: DataFrame) -> DataFrame:
                     "shadowed_by_scope_id"))
 
 
-def visible_entries_per_scope(blocklist: DataFrame, scopes: DataFrame, closure: DataFrame,
-                              small_tree: bool = False) -> DataFrame:
-    """Per scope: owned entries, entries visible from it (own + ancestors), distinct visible hashes.
-
-    The per-scope aggregates have at most one row per scope; with
-    ``small_tree`` (the caller counted the scopes under the broadcast bound)
-    they are broadcast onto the scope list.
-    """
-    hint = F.broadcast if small_tree else (lambda df: df)
+def visible_entries_per_scope(blocklist: DataFrame, scopes: DataFrame, closure: DataFrame) -> DataFrame:
+    """Per scope: owned entries, entries visible from it (own + ancestors), distinct visible hashes."""
     entries = blocklist_entries(blocklist)
     own = entries.groupBy("scope_id").agg(F.count(F.lit(1)).alias("own_entries"))
     up = closure.select("scope_id", "ancestor_id")
-    visible_entries = (up.join(hint(own.withColumnRenamed("scope_id", "ancestor_id")), "ancestor_id")
+    visible_entries = (up.join(own.withColumnRenamed("scope_id", "ancestor_id"), "ancestor_id")
                        .groupBy("scope_id").agg(F.sum("own_entries").alias("visible_entries")))
     # Distinct visible hashes without copying hashes down the tree: a hash held at
     # scope u counts for u's subtree unless an ancestor of u also holds it. Each
@@ -233,21 +226,36 @@ def visible_entries_per_scope(blocklist: DataFrame, scopes: DataFrame, closure:
     held = index_entries(blocklist).select("scope_id", "hash").distinct()
     proper = closure.where(F.col("distance") > 0).select("scope_id", "ancestor_id")
     held_above = held.select(F.col("scope_id").alias("ancestor_id"), "hash")
-    shadowed = (held.join(hint(proper), "scope_id")
+    shadowed = (held.join(proper, "scope_id")
                 .join(held_above, ["ancestor_id", "hash"], "left_semi")
                 .select("scope_id", "hash").distinct())
     first_held = (held.join(shadowed, ["scope_id", "hash"], "left_anti")
                   .groupBy("scope_id").agg(F.count(F.lit(1)).alias("first_held")))
-    visible_hashes = (up.join(hint(first_held.withColumnRenamed("scope_id", "ancestor_id")), "ancestor_id")
+    visible_hashes = (up.join(first_held.withColumnRenamed("scope_id", "ancestor_id"), "ancestor_id")
                       .groupBy("scope_id").agg(F.sum("first_held").alias("visible_hashes")))
     return (scopes.select("scope_id", "scope_type")
-            .join(hint(own), "scope_id", "left").join(hint(visible_entries), "scope_id", "left")
-            .join(hint(visible_hashes), "scope_id", "left")
+            .join(own, "scope_id", "left").join(visible_entries, "scope_id", "left")
+            .join(visible_hashes, "scope_id", "left")
             .select("scope_id", "scope_type",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                       for c in ("own_entries", "visible_entries", "visible_hashes")]))
 
 
+def effective_blocklist(blocklist: DataFrame, scopes: DataFrame, closure: DataFrame) -> DataFrame:
+    """(group_id, hash, os_type, blocked_by, entries): what each endpoint group really blocks.
+
+    Entries are counted per scope before they are handed down, so a hash listed
+    many times at a high scope costs one row per group below it.
+    """
+    held = (index_entries(blocklist).select("id", "scope_id", "hash", "os_type").distinct()
+            .groupBy("scope_id", "hash", "os_type").agg(F.count(F.lit(1)).alias("n")))
+    groups = scopes.where(F.col("scope_type") == F.lit("group")).select("scope_id")
+    above = closure.join(groups, "scope_id", "left_semi").select(
+        F.col("scope_id").alias("group_id"), F.col("ancestor_id").alias("scope_id"), "distance")
+    return (held.join(above, "scope_id").groupBy("group_id", "hash", "os_type")
+            .agg(F.min_by("scope_id", "distance").alias("blocked_by"), F.sum("n").alias("entries")))
+
+
 def feed_blocklist_gap(candidates: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Feed SHA1/SHA256 hashes no entry carries: (hash, hash_type, ioc_rows, sources)."""
     carried = index_entries(blocklist).select("hash").distinct()

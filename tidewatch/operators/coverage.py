@@ -106,16 +106,28 @@ def coverage_probe(breakdown: DataFrame, preview_rows: int = PREVIEW_ROWS) -> Da
 
 def coverage_summary(events: DataFrame) -> DataFrame:
     """Kubernetes, ECS and image totals, ECS presence, and whether images outnumber clusters by >10%."""
-    sums = events.agg(
+    return _flagged(events.agg(
         F.count_if(present("cluster_name")).alias("k8s_events"),
         F.count_if(present("task_cluster")).alias("ecs_events"),
-        F.count_if(present("container_image")).alias("image_events"))
+        F.count_if(present("container_image")).alias("image_events")))
+
+
+def _flagged(sums: DataFrame) -> DataFrame:
     return sums.select(
         "k8s_events", "ecs_events", "image_events",
         (F.col("ecs_events") > 0).alias("ecs_present"),
         (F.col("image_events") * 10 > F.col("k8s_events") * 11).alias("untagged_containers"))
 
 
+def summary_from_breakdown(breakdown: DataFrame) -> DataFrame:
+    """The coverage summary from a stored breakdown: its totals are sums over three of the probes."""
+    def events(probe: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("probe") == F.lit(probe), F.col("event_count"))), F.lit(0)).cast("long")
+
+    return _flagged(breakdown.agg(events("k8s_clusters").alias("k8s_events"), events("ecs_clusters").alias("ecs_events"),
+                                  events("container_events").alias("image_events")))
+
+
 def scope_gap_counts(events: DataFrame) -> DataFrame:
     """Events with a cluster name, and standalone-container events; separate counts."""
     return events.agg(

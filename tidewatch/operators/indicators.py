@@ -111,7 +111,9 @@ def match_threat_intel(hashes: DataFrame, iocs: DataFrame) -> DataFrame:
 
 def attach_reputation(hashes: DataFrame, reputation: DataFrame) -> DataFrame:
     """(hash, hash_type, reputation_verdict): SHA1s get a verdict or 'unknown'; others 'n/a(not-sha1)'."""
-    rep = reputation.select(F.col("sha1").alias("hash"), F.col("verdict")).dropDuplicates(["hash"])
+    # Only verdicts of submitted hashes are shuffled to drop repeats.
+    rep = (reputation.select(F.col("sha1").alias("hash"), "verdict")
+           .join(hashes.select("hash"), "hash", "left_semi").dropDuplicates(["hash"]))
     joined = hashes.select("hash", "hash_type").join(rep, "hash", "left")
     verdict = (F.when(F.col("hash_type") != F.lit("sha1"), F.lit(NOT_SHA1))
                .otherwise(F.coalesce("verdict", F.lit("unknown"))))
@@ -135,17 +137,11 @@ def threat_intel_rollup(ioc_matches: DataFrame) -> DataFrame:
         F.lit(True).alias("in_threat_intel"))
 
 
-def rollup_matches(hashes: DataFrame, entry_matches: DataFrame, ioc_matches: DataFrame,
-                   small_hash_list: bool = False) -> DataFrame:
-    """One row per hash with the five comma-joined lists ('' when none).
-
-    Each roll-up has at most one row per submitted hash; with
-    ``small_hash_list`` (counted under the broadcast bound) they are broadcast.
-    """
-    hint = F.broadcast if small_hash_list else (lambda df: df)
+def rollup_matches(hashes: DataFrame, entry_matches: DataFrame, ioc_matches: DataFrame) -> DataFrame:
+    """One row per hash with the five comma-joined lists ('' when none)."""
     out = (hashes.select("hash")
-           .join(hint(blocklist_rollup(entry_matches)), "hash", "left")
-           .join(hint(threat_intel_rollup(ioc_matches)), "hash", "left"))
+           .join(blocklist_rollup(entry_matches), "hash", "left")
+           .join(threat_intel_rollup(ioc_matches), "hash", "left"))
     lists = ["blocklist_os_types", "blocklist_scopes", "blocklist_sources",
              "threat_intel_sources", "threat_intel_names"]
     return out.select("hash", *[F.coalesce(c, F.lit("")).alias(c) for c in lists])
@@ -159,21 +155,18 @@ def coverage_label(on_blocklist, in_threat_intel, verdict, hash_type):
 
 
 def check_layers(hashes: DataFrame, index: DataFrame | None, iocs: DataFrame | None,
-                 reputation: DataFrame | None, small_hash_list: bool = False) -> DataFrame:
+                 reputation: DataFrame | None) -> DataFrame:
     """Per hash: booleans and lists of every layer, the verdict and the coverage label.
 
     A layer passed as None is off: its flag is null and its lists are blank.
     Each layer is semi-joined to the submitted hashes before it is reduced, so
-    each reduced layer has at most one row per submitted hash; with
-    ``small_hash_list`` (the caller has counted the hashes under the broadcast
-    bound) the reduced layers are broadcast too.
+    each reduced layer has at most one row per submitted hash.
     """
-    hint = F.broadcast if small_hash_list else (lambda df: df)
     keys = hashes.select("hash")
     out = hashes.select("pos", "hash", "hash_type")
     if index is not None:
         matched = index.join(keys, "hash", "left_semi")
-        out = out.join(hint(blocklist_rollup(matched.select("hash", "os_type", "scope", "source"))), "hash", "left")
+        out = out.join(blocklist_rollup(matched.select("hash", "os_type", "scope", "source")), "hash", "left")
     else:
         out = out.select("*", F.lit(None).cast("boolean").alias("on_blocklist"),
                          *[F.lit(None).cast("string").alias(c) for c in
@@ -181,14 +174,13 @@ def check_layers(hashes: DataFrame, index: DataFrame | None, iocs: DataFrame | N
     if iocs is not None:
         feed = normalized_iocs(iocs).join(keys, "hash", "left_semi")
         matched = match_threat_intel(hashes, feed)
-        out = out.join(hint(threat_intel_rollup(matched)), "hash", "left")
+        out = out.join(threat_intel_rollup(matched), "hash", "left")
     else:
         out = out.select("*", F.lit(None).cast("boolean").alias("in_threat_intel"),
                          *[F.lit(None).cast("string").alias(c) for c in
                            ("threat_intel_sources", "threat_intel_names")])
     if reputation is not None:
-        rep = reputation.join(keys.withColumnRenamed("hash", "sha1"), "sha1", "left_semi")
-        out = out.join(hint(attach_reputation(hashes, rep).select("hash", "reputation_verdict")), "hash", "left")
+        out = out.join(attach_reputation(hashes, reputation).select("hash", "reputation_verdict"), "hash", "left")
     else:
         out = out.withColumn("reputation_verdict", F.lit(None).cast("string"))
     on_bl = F.coalesce("on_blocklist", F.lit(False)) if index is not None else F.lit(False)

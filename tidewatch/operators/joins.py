@@ -1,27 +1,18 @@
-"""Join helpers: size-checked broadcast and lineage cuts.
-
-A broadcast side must have a proven size bound. ``sized_broadcast`` counts the
-candidate side (at most ``max_rows + 1`` rows are counted) and broadcasts it
-only under the bound; above it the join stays a shuffle join, where adaptive
-execution splits skewed partitions of the other side.
+"""Lineage cuts for stages that feed several joins.
 
 Expensive small sides (an aggregate over a large scan) are materialised first
 as a Parquet table in the shared checkpoint folder: computed once, read back
-by the count and the join, sized exactly for the optimizer, and never
-recomputed when an executor is lost.
+by every join, and never recomputed when an executor is lost. Their size on
+disk is exact, so Spark itself decides by ``spark.sql.autoBroadcastJoinThreshold``
+whether a side is broadcast or shuffled; no code path depends on a row count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewatch.session import new_work_dir
 
-# Upper bound of rows broadcast to every executor: a few million short keys
-# with a count stay well under the default broadcast size limit.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the shared checkpoint root; read it back."""
@@ -29,9 +20,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """(``df`` marked for broadcast when it has at most ``max_rows`` rows, row count seen)."""
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df) if n <= max_rows else df), n

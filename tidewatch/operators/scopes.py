@@ -12,27 +12,27 @@ parent id that names no scope ends the chain. A cycle is reported as an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from tidewatch.operators.joins import materialize
+
+# A scope id, a scope name, or a (scope_type, scope_name) pair.
+Selector = int | str | tuple[str, str]
 
 
-def scope_closure(scopes: DataFrame, max_rounds: int = 64,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def scope_closure(scopes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(scope_id, ancestor_id, distance): every scope with itself and each scope above it.
 
-    The tree is a dimension table; when it has at most ``broadcast_rows``
-    scopes the pair table is broadcast into each round's joins, otherwise the
-    rounds are shuffle joins. One job per round finds the new pairs and checks
-    for a cycle; lineage is cut every few rounds.
+    One job per round finds the new pairs, stores them and checks for a cycle.
     """
     nodes = scopes.select("scope_id", "parent_id").where(F.col("scope_id").isNotNull()).distinct()
     known = nodes.select("scope_id")
-    small = nodes.count() <= broadcast_rows
-    hint = F.broadcast if small else (lambda df: df)
     edges = (nodes.where(F.col("parent_id").isNotNull())
-             .join(hint(known.withColumnRenamed("scope_id", "parent_id")), "parent_id", "left_semi")
+             .join(known.withColumnRenamed("scope_id", "parent_id"), "parent_id", "left_semi")
              .select("scope_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
     # Each round joins the pairs found last (the largest distances so far) with all
     # pairs, which reaches ancestors up to twice as far, and writes the new pairs as
@@ -48,10 +48,9 @@ def scope_closure(scopes: DataFrame, max_rounds: int = 64,
                                F.col("distance").alias("_d1"))
         right = pairs.select(F.col("scope_id").alias("_mid"), F.col("ancestor_id"),
                              F.col("distance").alias("_d2"))
-        step = left.join(hint(right), "_mid").select(
+        step = left.join(right, "_mid").select(
             "scope_id", "ancestor_id", (F.col("_d1") + F.col("_d2")).alias("distance"))
-        new = materialize(step.join(hint(pairs.select("scope_id", "ancestor_id")),
-                                    ["scope_id", "ancestor_id"], "left_anti")
+        new = materialize(step.join(pairs.select("scope_id", "ancestor_id"), ["scope_id", "ancestor_id"], "left_anti")
                           .dropDuplicates(["scope_id", "ancestor_id"]), "closure")
         found = new.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.col("scope_id") == F.col("ancestor_id")).alias("cycles")).first()
@@ -84,6 +83,28 @@ def resolve_scopes(scopes: DataFrame, name: str, scope_type: str | None = None)
     return scopes.where(cond).select("scope_id")
 
 
+def select_scopes(scopes: DataFrame, *selectors: Selector) -> DataFrame:
+    """(scope_id, scope_type) of every selected scope; a selector that matches nothing is an error.
+
+    A selector is a scope id, a scope name, or a (scope_type, scope_name) pair
+    such as ("site", "Data Center 5"). Selectors of different levels form a union.
+    """
+    def matches(selector) -> Column:
+        if isinstance(selector, int):
+            return F.col("scope_id") == F.lit(selector)
+        if isinstance(selector, str):
+            return F.col("scope_name") == F.lit(selector)
+        return (F.col("scope_type") == F.lit(selector[0])) & (F.col("scope_name") == F.lit(selector[1]))
+
+    if not selectors:
+        raise ValueError("no scope selected")
+    found = scopes.agg(*[F.count_if(matches(s)).alias(str(i)) for i, s in enumerate(selectors)]).first()
+    for selector, n in zip(selectors, found):
+        if not n:
+            raise ValueError(f"no scope matches {selector!r}")
+    return scopes.where(reduce(or_, map(matches, selectors))).select("scope_id", "scope_type").distinct()
+
+
 def require_scopes(selected: DataFrame, selector: object) -> DataFrame:
     """``selected``, or an error when it is empty: a misspelt scope must not look like a clean result."""
     if selected.isEmpty():

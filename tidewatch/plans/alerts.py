@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as al
 from tidewatch.operators.joins import materialize
-from tidewatch.operators.scopes import require_scopes, resolve_scopes
+from tidewatch.operators.scopes import require_scopes, resolve_scopes, select_scopes
 from tidewatch.plans.defaults import (
-    ALERT_BATCH_SIZE, ALERT_NOTE, ALERT_PRODUCT, ALERT_RUN_ID, ALERT_STATUS, TARGET_ACCOUNT,
+    ALERT_BATCH_SIZE, ALERT_NOTE, ALERT_PRODUCT, ALERT_RUN_ID, ALERT_STATUS, SECOND_ACCOUNT, TARGET_ACCOUNT,
 )
 from tidewatch.session import new_work_dir, pin_utc
-from tidewatch.sinks.csv_report import write_report
+from tidewatch.sinks.csv_report import read_report, write_report
 from tidewatch.sinks.manifest import manifest_frame, tally_map, write_manifest
-from tidewatch.sinks.snapshot import publish_snapshot, read_current
+from tidewatch.sinks.snapshot import publish_snapshot, read_current, snapshot_caused_by
 from tidewatch.sources.tables import read_table
 
 
@@ -124,6 +124,24 @@ def bulk_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return result["report"]
 
 
+def alert_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of two accounts' matched alerts with chosen fields and recorded outcomes, written as CSV and read back."""
+    alerts, scopes, results = (read_table(spark, data_dir, n) for n in ("alerts", "scopes", "action_results"))
+    flt = standard_filter()
+    chosen = select_scopes(scopes, ("account", TARGET_ACCOUNT), ("account", SECOND_ACCOUNT))
+    matches = al.match_alerts(alerts, flt, chosen)
+    report = al.project_alerts(matches, ["name", "severity", "asset", "notes", "ticket"]).join(
+        al.fold_outcomes(matches, results), "id")
+    out = new_work_dir(spark, "alert-report")
+    write_report(report, f"{out}/report.csv", report.columns)
+    manifest = manifest_frame(
+        spark, "alert_report", scope=f"{TARGET_ACCOUNT}, {SECOND_ACCOUNT}", dry_run=False,
+        totals={f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()},
+        parameters={"filters": flt.describe(), "fields": report.columns})
+    write_manifest(manifest, f"{out}/manifest.json")
+    return read_report(spark, f"{out}/report.csv", report.columns)
+
+
 # ---- the job ------------------------------------------------------------------------
 
 def fingerprint(run_id: str, targets: DataFrame, actions: al.AlertActions) -> str:
@@ -136,7 +154,8 @@ def fingerprint(run_id: str, targets: DataFrame, actions: al.AlertActions) -> st
     return hashlib.sha256(json.dumps(payload, sort_keys=True).encode()).hexdigest()[:16]
 
 
-RESULTS_SCHEMA = "alert_id string, action_id string, result string, batch_no int, run_id string"
+RESULTS_SCHEMA = "alert_id string, action_id string, result string"
+COMMITTED_SCHEMA = "path string, last_batch int"
 
 
 def _read_ledger(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -198,40 +217,39 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
     targets = materialize(al.target_alerts(matches, matches, flt.scope_type, scope_ids))
     ledger_root = f"{run_root}/{fingerprint(run_id, targets, actions)}"
     batches = materialize(al.assign_batches(targets, batch_size))
-    ledger = _read_ledger(spark, f"{ledger_root}/results", RESULTS_SCHEMA)
-    done = set() if ledger is None else {r[0] for r in ledger.select("batch_no").distinct().collect()}
-    all_batches = sorted(r[0] for r in batches.select("batch_no").distinct().collect())
-    pending = [b for b in all_batches if b not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if pending:
-        todo = batches.where(F.col("batch_no").isin(pending))
+    # Batches are numbered from 1 and committed in order, so the log needs only the last one of each invocation.
+    log = _read_ledger(spark, f"{ledger_root}/_committed", COMMITTED_SCHEMA)
+    committed = [] if log is None else [(r["path"], r["last_batch"]) for r in log.collect()]
+    done = max((last for _, last in committed), default=0)
+    total = batches.agg(F.max("batch_no")).first()[0] or 0
+    upto = total if max_batches is None else min(total, done + max_batches)
+    if upto > done:
+        todo = batches.where((F.col("batch_no") > done) & (F.col("batch_no") <= upto))
         res = al.action_results(matches, todo.select("id"), actions)
-        res = res.join(todo.select(F.col("id").alias("alert_id"), "batch_no"), "alert_id")
-        # One append per invocation: the folder commit makes all its batches visible at once.
-        (res.withColumn("run_id", F.lit(run_id)).select("alert_id", "action_id", "result", "batch_no", "run_id")
-         .write.mode("append").parquet(f"{ledger_root}/results"))
-        done.update(pending)
-    finished = len(done) == len(all_batches)
-    results = _read_ledger(spark, f"{ledger_root}/results", RESULTS_SCHEMA)
-    if results is None:
-        results = spark.createDataFrame([], "alert_id string, action_id string, result string")
-    results = results.select("alert_id", "action_id", "result").distinct()
+        path = f"{ledger_root}/results-{uuid.uuid4().hex[:8]}"
+        res.select("alert_id", "action_id", "result").write.mode("errorifexists").parquet(path)
+        # One log row commits the whole folder; a folder of an interrupted invocation is never read.
+        (spark.createDataFrame([(path, upto)], COMMITTED_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{ledger_root}/_committed"))
+        committed.append((path, upto))
+        done = upto
+    finished = done == total
+    results = (spark.read.schema(RESULTS_SCHEMA).parquet(*[p for p, _ in committed]) if committed
+               else spark.createDataFrame([], RESULTS_SCHEMA)).distinct()
     outcomes = al.fold_outcomes(targets, results)
     result = {"matched": matches, "table_root": table_root, "done": finished, "run_id": run_id,
               "ledger": ledger_root, "results": results, "outcomes": outcomes}
     if not finished:
         return result
-    published = _read_ledger(spark, f"{ledger_root}/_published", "path string")
-    if published is None or published.isEmpty():
-        new_state = al.apply_alert_actions(current, results, actions)
-        path = publish_snapshot(new_state, table_root)
-        spark.createDataFrame([(path,)], "path string").coalesce(1) \
-            .write.mode("append").parquet(f"{ledger_root}/_published")
-        result["snapshot"] = path
-        report = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
+    # The log row that publishes the new state names this ledger, so no restart applies the actions again.
+    result["snapshot"] = snapshot_caused_by(spark, table_root, ledger_root) or publish_snapshot(
+        al.apply_alert_actions(current, results, actions), table_root, cause=ledger_root)
+    report = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
+    if _read_ledger(spark, f"{ledger_root}/_reported", "run_id string") is None:
         _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=False)
-    result["report"] = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
+        (spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
+         .write.mode("append").parquet(f"{ledger_root}/_reported"))
+    result["report"] = report
     return result
 
 

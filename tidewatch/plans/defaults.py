@@ -17,6 +17,9 @@ REPORT_WINDOW = TimeWindow.of(REPORT_WINDOW_START, REPORT_WINDOW_END)
 
 # The account whose blocklist, feeds and alerts the standard triage runs act on.
 TARGET_ACCOUNT = "Account 03"
+# A second account, and a site of another account, for runs over several scopes.
+SECOND_ACCOUNT = "Account 05"
+TARGET_SITE = "Data Center 5"
 
 # Bulk alert update: product and status matched, and the actions applied.
 ALERT_PRODUCT = "Identity"

@@ -4,9 +4,9 @@
 window with its node's process-creation count over the whole window.
 
 Plan shape: two pruned scans of the telemetry window. The node counts are a
-partial+final aggregate over four columns; they are stored once as Parquet, counted and
-broadcast when under the size bound, so the wide report rows are never
-shuffled. Above the bound the join is a shuffle join and adaptive execution
+partial+final aggregate over four columns; they are stored once, and Spark
+broadcasts them while their size allows it, so the wide report rows are not
+shuffled. Beyond that the join is a shuffle join and adaptive execution
 splits the hot keys (blank agent ids, busy nodes).
 
 ``run_container_report`` is the restartable job that writes the lookup, the
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import present
 from tidewatch.functions.time import TimeWindow, bucket_index
+from tidewatch.operators import audit as au
 from tidewatch.operators import intervals as iv
 from tidewatch.operators import telemetry as tm
-from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
+from tidewatch.operators.joins import materialize
 from tidewatch.plans.defaults import REPORT_WINDOW, REPORT_WINDOW_END, REPORT_WINDOW_START
 from tidewatch.session import new_work_dir, pin_utc
 from tidewatch.sinks.csv_report import read_report, write_report
@@ -48,16 +49,14 @@ def telemetry_in_window(spark: SparkSession, data_dir: str, window: TimeWindow =
 
 
 def report_with_counts(events: DataFrame, scope: str = "k8s", extra: list[str] | None = None,
-                       counts: DataFrame | None = None,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       counts: DataFrame | None = None) -> DataFrame:
     """Container detail rows of ``scope`` with the node count first.
 
-    The counts are stored once and broadcast when they have at most
-    ``broadcast_rows`` keys; otherwise the join is a shuffle join.
+    The counts are stored once, so Spark knows their size and broadcasts them
+    when they are small.
     """
     if counts is None:
         counts = materialize(tm.node_process_counts(events), "node-counts")
-    counts, _ = sized_broadcast(counts, broadcast_rows)
     return tm.lookup_join(tm.container_detail(events, scope, extra), counts)
 
 
@@ -133,6 +132,11 @@ def shared_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.shared_hostnames(telemetry_in_window(spark, data_dir))
 
 
+def agent_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents that sent nothing for six hours or more: holes in the report that aren't idle hosts."""
+    return au.agent_silences(telemetry_in_window(spark, data_dir), REPORT_WINDOW)
+
+
 def cluster_namespace_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report summarised per cluster and namespace."""
     return tm.cluster_namespace_activity(container_report_rows(spark, data_dir))
@@ -343,7 +347,7 @@ def run_container_report(spark: SparkSession, telemetry: DataFrame, out_dir: str
             write_report(committed, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER,
                          partition_by=["interval_stamp"])
             for stamp_text, (n, _) in per_file.items():
-                outputs[f"{scope}_container_report_{stamp_text}.csv"] = n
+                outputs[f"{report_name}/interval_stamp={stamp_text}"] = n
         else:
             write_report(committed, f"{export_dir}/{report_name}", tm.REPORT_COLUMNS, tm.REPORT_HEADER)
             outputs[report_name] = report_rows

@@ -6,9 +6,9 @@ blocklist, threat-intel feeds and reputation. ``run_blocklist_add`` and
 publish a new blocklist snapshot. All three write a CSV report and a JSON
 manifest beside it.
 
-The submitted hash list is usually far smaller than the feeds. It is counted
-and broadcast when under the size bound, so the feeds and the blocklist are
-scanned once, filtered by a hash-table probe, and never shuffled whole.
+The submitted hash list is usually far smaller than the feeds. It is stored
+first, so Spark knows its size and broadcasts it while it is small: the feeds and
+the blocklist are then scanned once and filtered without being shuffled whole.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import blocklist as bl
 from tidewatch.operators import indicators as ind
-from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
-from tidewatch.operators.scopes import require_scopes, resolve_scopes, scope_closure, visible_scopes
-from tidewatch.plans.defaults import TARGET_ACCOUNT
+from tidewatch.operators.joins import materialize
+from tidewatch.operators.scopes import Selector, resolve_scopes, scope_closure, select_scopes, visible_scopes
+from tidewatch.plans.defaults import TARGET_ACCOUNT, TARGET_SITE
 from tidewatch.session import new_work_dir, pin_utc
-from tidewatch.sinks.csv_report import write_report
-from tidewatch.sinks.manifest import manifest_frame, tally_map, write_manifest
+from tidewatch.sinks.csv_report import read_report, write_report
+from tidewatch.sinks.manifest import manifest_frame, read_manifest, tally_map, write_manifest
 from tidewatch.sinks.snapshot import publish_snapshot, read_current
 from tidewatch.sources.indicators import read_indicator_lines
 from tidewatch.sources.tables import read_table
@@ -50,25 +50,27 @@ def classified_lines(spark: SparkSession, data_dir: str, values: DataFrame | Non
     return ind.classify_indicators(values)
 
 
-def submitted_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True,
-                     values: DataFrame | None = None) -> DataFrame:
-    """Distinct valid submitted hashes, materialised and broadcast when small."""
-    return sized_hashes(spark, data_dir, broadcast, values)[0]
-
-
-def sized_hashes(spark: SparkSession, data_dir: str, broadcast: bool = True,
-                 values: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """(distinct valid submitted hashes, whether they are under the broadcast bound)."""
-    hashes = materialize(ind.dedupe_indicators(classified_lines(spark, data_dir, values)), "hashes")
-    marked, n = sized_broadcast(hashes)
-    small = n <= DEFAULT_BROADCAST_ROWS
-    return (marked if broadcast else hashes), small
+def submitted_hashes(spark: SparkSession, data_dir: str, values: DataFrame | None = None) -> DataFrame:
+    """Distinct valid submitted hashes, stored once."""
+    return materialize(ind.dedupe_indicators(classified_lines(spark, data_dir, values)), "hashes")
 
 
 def target_scope(scopes: DataFrame, name: str = TARGET_ACCOUNT, scope_type: str = "account") -> DataFrame:
     return resolve_scopes(scopes, name, scope_type)
 
 
+def chosen_scopes(scopes: DataFrame, target: Selector | list[Selector]) -> DataFrame:
+    """The scopes of one or several selectors; a bare name stands for an account."""
+    chosen = target if isinstance(target, list) else [target]
+    return select_scopes(scopes, *[("account", s) if isinstance(s, str) else s for s in chosen])
+
+
+def _require_hashes(hashes: DataFrame) -> DataFrame:
+    if hashes.isEmpty():
+        raise NothingToDo("no valid hash was submitted")
+    return hashes
+
+
 # ---- standard runs -------------------------------------------------------------------
 
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,15 +148,15 @@ def attach_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hash, the joined sorted distinct values of matching entries and indicators."""
     blocklist, iocs = _tables(spark, data_dir, "blocklist", "iocs")
-    hashes, small = sized_hashes(spark, data_dir)
+    hashes = submitted_hashes(spark, data_dir)
     return ind.rollup_matches(hashes, ind.match_blocklist(hashes, ind.index_entries(blocklist)),
-                              ind.match_threat_intel(hashes, iocs), small_hash_list=small)
+                              ind.match_threat_intel(hashes, iocs))
 
 
 def check_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     blocklist, iocs, reputation = _tables(spark, data_dir, "blocklist", "iocs", "reputation")
-    hashes, small = sized_hashes(spark, data_dir)
-    return ind.check_layers(hashes, ind.index_entries(blocklist), iocs, reputation, small_hash_list=small)
+    hashes = submitted_hashes(spark, data_dir)
+    return ind.check_layers(hashes, ind.index_entries(blocklist), iocs, reputation)
 
 
 def coverage_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +178,9 @@ def check_indicators_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     blocklist, iocs, reputation, scopes = _tables(spark, data_dir, "blocklist", "iocs", "reputation", "scopes")
     visible = materialize(visible_scopes(scope_closure(scopes), target_scope(scopes), parents=True,
                                          children=True), "visible-scopes")
-    hashes, small = sized_hashes(spark, data_dir)
-    layers = ind.check_layers(hashes, ind.index_entries(blocklist.join(F.broadcast(visible), "scope_id", "left_semi")),
-                              iocs.join(F.broadcast(visible), "scope_id", "left_semi"), reputation,
-                              small_hash_list=small)
+    hashes = submitted_hashes(spark, data_dir)
+    layers = ind.check_layers(hashes, ind.index_entries(blocklist.join(visible, "scope_id", "left_semi")),
+                              iocs.join(visible, "scope_id", "left_semi"), reputation)
     return ind.check_report(layers).select(*ind.CHECK_COLUMNS)
 
 
@@ -193,8 +194,7 @@ def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",), value
     hashes = submitted_hashes(spark, data_dir, values=values)
     if hashes.where(F.col("hash_type").isin("sha1", "sha256")).isEmpty():
         raise NothingToDo("no SHA1 or SHA256 hashes to add")
-    existing = visible_scopes(scope_closure(scopes), require_scopes(target_scope(scopes, target), target),
-                              parents=True, children=False)
+    existing = visible_scopes(scope_closure(scopes), chosen_scopes(scopes, target), parents=True, children=False)
     return bl.plan_additions(hashes, blocklist, existing, list(os_types))
 
 
@@ -226,6 +226,29 @@ def blocklist_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_blocklist_remove(spark, data_dir, new_work_dir(spark, "blocklist-remove"), apply=True)["report"]
 
 
+def blocklist_add_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an addition at one site would do: its report file read back, with the manifest's tally of each outcome."""
+    out = new_work_dir(spark, "blocklist-add")
+    run_blocklist_add(spark, data_dir, out, target=("site", TARGET_SITE))
+    manifest = read_manifest(spark, f"{out}/manifest.json").first()
+    totals = F.create_map(*[F.lit(x) for k, n in manifest["totals"].items() for x in (k, n)])
+    report = read_report(spark, f"{out}/add.csv", bl.ADD_HEADER, bl.ADD_COLUMNS)
+    return report.select("*", F.lit(manifest["dry_run"]).alias("dry_run"),
+                         F.try_element_at(totals, F.concat(F.lit("outcome."), "outcome")).alias("outcome_total"))
+
+
+def blocklist_remove_subtree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applied bulk removal at an account and a site of another one, everything below them included."""
+    return run_blocklist_remove(spark, data_dir, new_work_dir(spark, "blocklist-remove"), apply=True,
+                                target=[TARGET_ACCOUNT, ("site", TARGET_SITE)], include_children=True)["report"]
+
+
+def effective_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint group: each hash blocked there for an OS, and the nearest scope that blocks it."""
+    blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
+    return bl.effective_blocklist(blocklist, scopes, scope_closure(scopes))
+
+
 def redundant_blocklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries shadowed by an entry for the same hash and OS at an ancestor scope."""
     blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
@@ -235,8 +258,7 @@ def redundant_blocklist_entries(spark: SparkSession, data_dir: str) -> DataFrame
 def visible_entries_per_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scope: own entries, entries visible including inherited ones, distinct visible hashes."""
     blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
-    small_tree = scopes.count() <= DEFAULT_BROADCAST_ROWS
-    return bl.visible_entries_per_scope(blocklist, scopes, scope_closure(scopes), small_tree=small_tree)
+    return bl.visible_entries_per_scope(blocklist, scopes, scope_closure(scopes))
 
 
 def feed_blocklist_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,32 +270,46 @@ def feed_blocklist_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- jobs with reports, manifests and snapshots -------------------------------------
 
 def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = True,
-              reputation: bool = True, selector: str | None = None,
+              reputation: bool = True, selector: Selector | list[Selector] | None = None,
               include_parents: bool = True, include_children: bool = False,
-              values: DataFrame | None = None) -> dict:
+              values: DataFrame | None = None, feed_dir: str | None = None) -> dict:
     """Check every submitted hash and write the report CSV, rejects CSV and manifest.
 
-    ``selector`` names the scope, or the scopes of that name at any level; a name
-    that no scope has is an error. Entries are visible from it, its parents (by default) and its children (on request). IOCs
+    ``selector`` is a scope id, a name at any level, a (level, name) pair, or a
+    list of these; one that matches no scope is an error. Entries are visible from it, its parents (by default) and its children (on request). IOCs
     attach to tenant, account and site scopes only, so a selector that is a
     group skips the feed layer. Without a selector everything is visible.
+
+    ``feed_dir`` holds the feed's table when it isn't stored with the others. A
+    feed that can't be read is reported as ``error`` and the other layers decide.
     """
-    blocklist, iocs, rep, scopes = _tables(spark, data_dir, "blocklist", "iocs", "reputation", "scopes")
-    hashes, small = sized_hashes(spark, data_dir, values=values)
+    blocklist, rep, scopes = _tables(spark, data_dir, "blocklist", "reputation", "scopes")
+    hashes = _require_hashes(submitted_hashes(spark, data_dir, values))
+    feed_scopes = None
     feed_state = ind.LAYER_ON if feeds else ind.LAYER_SKIPPED
     if selector is not None:
-        selected = scopes.where(F.col("scope_name") == F.lit(selector)).select("scope_id", "scope_type")
-        require_scopes(selected, selector)
+        selected = select_scopes(scopes, *(selector if isinstance(selector, list) else [selector]))
         closure = scope_closure(scopes)
         visible = visible_scopes(closure, selected, include_parents, include_children)
         blocklist = blocklist.join(visible, "scope_id", "left_semi")
         if selected.where(F.col("scope_type") != F.lit("group")).isEmpty():
             feed_state = ind.LAYER_SKIPPED
         else:
-            iocs = iocs.join(visible_scopes(closure, selected, True, True), "scope_id", "left_semi")
+            feed_scopes = visible_scopes(closure, selected, True, True)
+    iocs = None
+    if feed_state == ind.LAYER_ON:
+        try:
+            iocs = read_table(spark, feed_dir or data_dir, "iocs")
+            if feed_scopes is not None:
+                iocs = iocs.join(feed_scopes, "scope_id", "left_semi")
+            # Read here and now, so that a feed that fails half-way fails alone.
+            iocs = materialize(ind.normalized_iocs(iocs).join(hashes.select("hash"), "hash", "left_semi"), "feed")
+        except PySparkException as error:
+            print(f"warning: threat-intel feed not checked: {str(error).splitlines()[0]}", file=sys.stderr)
+            iocs, feed_state = None, ind.LAYER_ERROR
     layers = ind.check_layers(hashes, ind.index_entries(blocklist),
-                              iocs if feed_state == ind.LAYER_ON else None,
-                              rep if reputation else None, small_hash_list=small)
+                              iocs,
+                              rep if reputation else None)
     report = ind.check_report(layers, feed_state=feed_state,
                               reputation_state=ind.LAYER_ON if reputation else ind.LAYER_SKIPPED)
     report = materialize(report)
@@ -281,7 +317,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
-        spark, "check", scope=selector,
+        spark, "check", scope=None if selector is None else str(selector),
         totals={"hashes": report.count(), "rejected": rejected.count(),
                 **{f"coverage.{k}": v for k, v in tally_map(report, "coverage").items()}},
         parameters={"feeds": feed_state, "reputation": reputation,
@@ -291,12 +327,12 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
 
 
 def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: bool = False,
-                      dry_run: bool | None = None, target: str = TARGET_ACCOUNT,
+                      dry_run: bool | None = None, target: Selector = TARGET_ACCOUNT,
                       os_types: tuple[str, ...] = ("all",), description: str | None = None,
                       source: str = bl.BULK_ADD_SOURCE, created_at: datetime | None = None,
                       user_name: str | None = None, table_root: str | None = None,
                       values: DataFrame | None = None) -> dict:
-    """Plan (and with ``apply``) add the submitted hashes at ``target``.
+    """Plan (and with ``apply``) add the submitted hashes at ``target``: an account name, scope id or (level, name).
 
     A dry run is the default and an explicit ``dry_run`` wins over ``apply``.
     An applied run publishes a new blocklist snapshot under ``table_root``
@@ -311,8 +347,9 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     result = {"plan": plan, "table_root": table_root}
     report = plan
     if applying:
-        target_row = scopes.where((F.col("scope_name") == F.lit(target))
-                                  & (F.col("scope_type") == F.lit("account")))
+        target_row = scopes.join(chosen_scopes(scopes, target).select("scope_id"), "scope_id", "left_semi")
+        if len(target_row.limit(2).collect()) > 1:
+            raise ValueError(f"{target!r} matches several scopes; name the target by its id")
         added = materialize(bl.new_entries(plan, target_row, created_at or datetime.now(timezone.utc),
                                            user_name, description, source))
         clash = added.join(blocklist.select("id"), "id", "left_semi").limit(1).count()
@@ -329,7 +366,7 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
-        spark, "add", scope=target, dry_run=not applying,
+        spark, "add", scope=str(target), dry_run=not applying,
         totals={"hashes": plan.select("hash").distinct().count(), "rejected": rejected.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}},
         parameters={"os_types": bl.expand_os_types(list(os_types)), "source": source})
@@ -339,18 +376,25 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
 
 
 def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply: bool = False,
-                         dry_run: bool | None = None, target: str = TARGET_ACCOUNT,
+                         dry_run: bool | None = None,
+                         target: Selector | list[Selector] = TARGET_ACCOUNT, include_children: bool = False,
                          table_root: str | None = None, values: DataFrame | None = None) -> dict:
     """Plan (and with ``apply``) remove entries owned by ``target`` for the submitted hashes.
 
+    ``target`` is an account name, scope id, (level, name) pair or a list of
+    these; ``include_children`` takes in every scope below them.
+
     Each planned id is deleted once even when two submitted hashes match it.
     """
     applying = apply and not dry_run
     scopes = read_table(spark, data_dir, "scopes")
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
-    plan = materialize(bl.plan_removals(submitted_hashes(spark, data_dir, values=values), blocklist,
-                                        require_scopes(target_scope(scopes, target), target)))
+    owners = chosen_scopes(scopes, target).select("scope_id")
+    if include_children:
+        owners = visible_scopes(scope_closure(scopes), owners, parents=False, children=True)
+    hashes = _require_hashes(submitted_hashes(spark, data_dir, values))
+    plan = materialize(bl.plan_removals(hashes, blocklist, owners))
     report = plan
     if applying:
         try:
@@ -364,7 +408,7 @@ def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
-        spark, "remove", scope=target, dry_run=not applying,
+        spark, "remove", scope=str(target), dry_run=not applying,
         totals={"hashes": plan.select("hash").distinct().count(),
                 "entries_matched": bl.planned_removal_ids(plan).count(), "rejected": rejected.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}})

@@ -18,29 +18,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_LOG = "_versions"
+LOG_SCHEMA = "version string, path string, cause string"
 
 
-def publish_snapshot(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new snapshot under ``table_root`` and make it current."""
+def publish_snapshot(df: DataFrame, table_root: str, cause: str | None = None) -> str:
+    """Write ``df`` as a new snapshot under ``table_root`` and make it current.
+
+    ``cause`` names the update in the same log row that publishes it, so a
+    restarted job can tell whether its update is in (``snapshot_caused_by``).
+    """
     spark = df.sparkSession
     root = table_root.rstrip("/")
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/snapshot-{version}"
     df.write.mode("errorifexists").parquet(path)
-    (spark.createDataFrame([(version, path)], "version string, path string")
+    (spark.createDataFrame([(version, path, cause)], LOG_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}"))
     return path
 
 
-def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
-    root = table_root.rstrip("/")
+def _versions(spark: SparkSession, table_root: str) -> DataFrame:
     try:
-        log = spark.read.schema("version string, path string").parquet(f"{root}/{VERSION_LOG}")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_root.rstrip('/')}/{VERSION_LOG}")
     except Exception as exc:  # the log does not exist before the first publish
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return spark.createDataFrame([], LOG_SCHEMA)
         raise
-    row = log.orderBy(F.col("version").desc()).select("path").first()
+
+
+def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
+    row = _versions(spark, table_root).orderBy(F.col("version").desc()).select("path").first()
+    return row[0] if row else None
+
+
+def snapshot_caused_by(spark: SparkSession, table_root: str, cause: str) -> str | None:
+    """The snapshot that the update named ``cause`` published, if it did."""
+    row = _versions(spark, table_root).where(F.col("cause") == F.lit(cause)).select("path").first()
     return row[0] if row else None
 
 

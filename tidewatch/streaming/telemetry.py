@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tidewatch.functions.columns import blank_key, present
 from tidewatch.functions.time import TimeWindow
 from tidewatch.operators import indicators as ind
-from tidewatch.operators.joins import DEFAULT_BROADCAST_ROWS, materialize, sized_broadcast
+from tidewatch.operators.joins import materialize
 from tidewatch.operators.telemetry import is_node_process
 from tidewatch.sources.indicators import clean_lines
 
@@ -90,9 +90,9 @@ def indicator_check_query(lines: DataFrame, blocklist: DataFrame, iocs: DataFram
     rejects are written, its hashes that no earlier batch reported (an
     anti-join against the report written so far) are checked against the
     static tables, and the rows are committed once per batch id
-    (``commit_batch``). The batch's hashes are counted and broadcast, so the
-    blocklist and feeds are probed rather than re-aggregated whole for every
-    batch. A batch replayed after a restart finds itself already committed, so
+    (``commit_batch``). The batch's hashes are stored first: being small, they are
+    broadcast, so the blocklist and feeds are probed rather than re-aggregated
+    whole for every batch. A batch replayed after a restart finds itself already committed, so
     no hash is reported twice.
     """
     classified = ind.classify_indicators(clean_lines(lines))
@@ -105,9 +105,7 @@ def indicator_check_query(lines: DataFrame, blocklist: DataFrame, iocs: DataFram
         if earlier:
             hashes = hashes.join(spark.read.parquet(*earlier).select("hash").distinct(), "hash", "left_anti")
         hashes = materialize(hashes, "stream-hashes")
-        marked, n = sized_broadcast(hashes)
-        small = n <= DEFAULT_BROADCAST_ROWS
-        layers = ind.check_layers(marked, ind.index_entries(blocklist), iocs, reputation, small_hash_list=small)
+        layers = ind.check_layers(hashes, ind.index_entries(blocklist), iocs, reputation)
         commit_batch(ind.check_report(layers).select(*ind.CHECK_COLUMNS), out_dir, batch_id)
 
     writer = (classified.writeStream.foreachBatch(check_batch)
