@@ -9,6 +9,7 @@ folder, so a lost executor never costs more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.llm import packing, quality_model, quality_rules, simhash
 from tidewatch.llm.queries import tokenizer_file
@@ -18,11 +19,13 @@ from tidewatch.sources.tables import read_table
 
 def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs certified on all labelled documents."""
-    counts = quality_rules.text_counts()
-    known = read_table(spark, data_dir, "labels")
-    counted = materialize(docs.select("doc_id", "lang", counts.alias("counts")), "counts")
-    cutoffs = quality_rules.fit_cutoffs(counted, known)
-    return docs.where(quality_rules.passes(counts, quality_rules.cutoff_of("lang", cutoffs)))
+    row = F.struct(*docs.columns).alias("row")
+    # Counting is the costly part: done once, and stored beside the rows so that no join brings them together.
+    counted = materialize(docs.select(row, quality_rules.text_counts().alias("counts")), "counts")
+    cutoffs = quality_rules.fit_cutoffs(counted.select("row.doc_id", "row.lang", "counts"),
+                                        read_table(spark, data_dir, "labels"))
+    kept = quality_rules.passes(F.col("counts"), quality_rules.cutoff_of("row.lang", cutoffs))
+    return counted.where(kept).select("row.*")
 
 
 def classify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
