@@ -45,6 +45,7 @@ MAX_DISTANCE = 3
 SEGMENTS = ((42, 22), (21, 21), (0, 21))  # shift and width of each segment
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 SHINGLES_AT_ONCE = 100_000
+KEYS_AT_ONCE = 100_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -164,7 +165,7 @@ def spanning_links(prints: np.ndarray, max_distance: int = MAX_DISTANCE) -> list
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links within each run of equal keys; the last run of a batch waits for the next batch."""
+    """Links within each run of equal keys; the last run of a portion waits for the next one."""
 
     def links(key: np.ndarray, prints: np.ndarray) -> pd.DataFrame:
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -178,22 +179,20 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.unique(np.concatenate(found), axis=0).astype(np.uint64).view(np.int64)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    rows, enough = 0, KEYS_AT_ONCE
     for batch in batches:
-        if not len(batch):
-            continue
-        key, prints = batch["key"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-        last = np.searchsorted(key, key[-1])
-        if waiting and (last or waiting[0][0][0] != key[0]):
-            cut = last if last else 0
-            whole = [*waiting, (key[:cut], prints[:cut])]
-            waiting = []
-            yield links(*(np.concatenate(x) for x in zip(*whole)))
-        elif last:
-            yield links(key[:last], prints[:last])
-        waiting.append((key[last:], prints[last:]))
-    if waiting:
-        yield links(*(np.concatenate(x) for x in zip(*waiting)))
+        held.append((batch["key"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)))
+        rows += len(batch)
+        if rows >= enough:
+            key, prints = (np.concatenate(x) for x in zip(*held))
+            last = np.searchsorted(key, key[-1])
+            if last:
+                yield links(key[:last], prints[:last])
+            held, rows = [(key[last:], prints[last:])], len(key) - last
+            enough = max(KEYS_AT_ONCE, 2 * rows)  # a long run is put together a few times only
+    if rows:
+        yield links(*(np.concatenate(x) for x in zip(*held)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
