@@ -29,8 +29,12 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def classify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier scores 0.5 or more."""
-    weights = quality_model.train(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the quality classifier scores 0.5 or more.
+
+    It learns from the whole documents table: hardly any bad example is left
+    among the documents that passed the rules.
+    """
+    weights = quality_model.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return docs.where(quality_model.score(docs, weights) >= 0.5)
 
 
