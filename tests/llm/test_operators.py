@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewatch.llm import (embedding_dedup, html_text, packing, quality_model, quality_rules, sentencepieces, sharding,
                            simhash, suffix_tree_lm, url_templates)
 from tidewatch.llm.components import connected_components
@@ -181,6 +182,21 @@ def test_classifier_on_held_out_rows(spark, odd_docs):
     assert odd_docs.select(quality_model.score(odd_docs, weights).alias("s")).where("s between 0 and 1").count() == 10
 
 
+def test_pipeline_classifier_learns_from_documents_that_are_gone(spark, tmp_path):
+    words = "river stone letter garden window paper summer bridge music kitchen".split()
+    pick = random.Random(3)
+    # Made-up texts: even ids hold mixed words, odd ids the same word over and over.
+    texts = [" ".join(pick.choices(words, k=30)) if i % 2 == 0 else " ".join([pick.choice(words) + "x"] * 30)
+             for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(
+        f"{tmp_path}/labels.parquet")
+    left = docs.where("doc_id % 2 = 0 or doc_id = 7")
+    kept = corpus_pipeline.classify(spark, left, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 200, 2))
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs):
     rng = random.Random(6)
     base = [rng.getrandbits(64) for _ in range(200)]
