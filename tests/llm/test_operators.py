@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -162,12 +163,34 @@ def test_tree_distributions_sum_to_one(spark):
     rng = random.Random(4)
     docs = spark.createDataFrame([(" ".join(rng.choice(["a b", "c d", "a c"]) for _ in range(50)),) for _ in range(60)],
                                  "text string")
-    tree = suffix_tree_lm.train(docs, suffix_tree_lm.count_words(docs))
-    symbols = np.arange(len(tree.root))
-    assert len(tree.levels[0].contexts)
-    for history in ((1, 2), (2, 1), (3, 3)):
-        keys = history[0] << 2 * suffix_tree_lm.BITS | history[1] << suffix_tree_lm.BITS | symbols
-        assert (10 ** tree.score(keys)).sum() == pytest.approx(1, abs=1e-6)
+    table, totals = suffix_tree_lm.train(docs, suffix_tree_lm.count_words(docs))
+    tree = {r["key"]: r for r in table.collect()}
+
+    def key(run):
+        if len(run) == 1:
+            return int(np.uint64(xxhash.xxh64_intdigest(run[0])).astype(np.int64))
+        return int(suffix_tree_lm.run_keys(np.array([key(run[:-1])]), np.array([key(run[1:])]))[0])
+
+    def adds(run, what):
+        return tree[key(run)][what] if key(run) in tree else 0.0
+
+    assert adds([b"a"], "after") and sum(r["word"] for r in tree.values()) == 5
+    for history in ([b"a", b"b"], [b"b", b"a"], [b"c", b"c"], [b" "], [b"d", b"a", b"c", b"d"]):
+        ends = [history[i:] for i in range(len(history))]
+        after = sum(adds(e, "after") for e in ends)
+        known = [after + adds([w], "own") + sum(adds([*e, w], "own") for e in ends) for w in (b"a", b"b", b"c", b"d", b"")]
+        assert sum(10 ** x for x in known) + 10 ** after * totals.unseen == pytest.approx(1, abs=1e-6)
+
+
+def test_rare_words_have_contexts_of_their_own(spark):
+    rng = random.Random(8)
+    # Made-up texts: one phrase of rare words, ten times among 100,000 other tokens.
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(1000)) for _ in range(100)]
+    texts = [t + " amber birch cedar dune elm" * (i % 10 == 0) for i, t in enumerate(texts)]
+    texts += ["amber birch cedar dune elm", "elm dune cedar birch amber"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r["id"]: r["score"] for r in suffix_tree_lm.score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 10
 
 
 def test_classifier_on_held_out_rows(spark, odd_docs):

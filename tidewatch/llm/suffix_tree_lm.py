@@ -1,20 +1,23 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-Symbols are the frequent words, the end of a text, and one class for all other
-words. The tree holds contexts of one and two symbols. A context is retained
-when its next-symbol distribution diverges from that of its suffix by more than
-its extra parameters cost (half the logarithm of its count for each). Each
-distribution is smoothed with its suffix's (Witten-Bell): symbols too rare after
-a context keep the suffix's proportions within the mass left over, so every
-distribution sums to one. A symbol is scored in its longest retained context.
-
-A word of the rest class takes its share of the class's training count; unseen
-words are one outcome, with the Good-Turing mass of words seen once.
-
-Every frequency limit is a share of all training tokens. So the symbols, and the
-contexts and entries of the tree, have a fixed maximum number and can be
-broadcast, while the counts of all words, which grow with the corpus, stay a
-distributed table: words below ``LISTED`` are looked up there by a join.
+The tree's contexts are runs of one to ``LONGEST`` words; a mark before each text
+is the first word of its contexts, and the end of a text is predicted like a word.
+A next word belongs to a context if it follows it ``MIN_COUNT`` times or more. A
+context is retained when its next words are distributed so differently than after
+its suffix (the context without its first word) that the gain in log likelihood
+exceeds the cost of its parameters, half the logarithm of its count for each.
+Distributions are smoothed with the suffix's (Witten-Bell), and next words that
+don't belong to a context keep the suffix's proportions within the mass left over,
+so every distribution sums to one. Without context, a word has its share of the
+training tokens; unseen words are one outcome, with the Good-Turing mass of words
+seen once.
+
+The log probability of a word is a sum with one term for each run of words that
+ends at it or just before it. So the model is one distributed table of runs and
+what each adds to a text, and scoring is a join. It grows with the corpus: no limit
+is a share of the input. Only to save work, runs that make up at least one in
+``LISTED`` of all tokens are broadcast, and a bit map of fixed size keeps most runs
+that aren't in the table out of the joins.
 """
 
 from __future__ import annotations
@@ -33,13 +36,15 @@ from pyspark.sql import functions as F
 from tidewatch.llm.words import Memo, lower_words, portions, short_batches, utf8
 from tidewatch.operators.joins import materialize
 
-BITS = 12
-SYMBOLS = 2 ** BITS - 1  # a symbol has at least this part of all tokens, so there are no more
-CONTEXTS = 2 ** 16  # the same for contexts of the tree,
-ENTRIES = 2 ** 20  # for their next symbols,
-LISTED = 2 ** 20  # and for words whose counts are broadcast
+LONGEST = 4  # words of a context
+MIN_COUNT = 4  # occurrences from which a run of words can be part of the tree
+LISTED = 2 ** 19
+MAP_BITS = 21  # the bit map has 2 ** MAP_BITS numbers of 64 bits
 END = b""  # no word is empty
-REST = 0
+END_KEY = np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64)
+START_KEY = np.uint64(xxhash.xxh64_intdigest(b" ")).astype(np.int64)  # nor has one a space
+PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
+                                 0x27D4EB2F165667C5)]
 
 
 def number_words(texts: pd.Series) -> tuple[list[np.ndarray], np.ndarray]:
@@ -61,148 +66,170 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Words:
-    """Broadcast part of the vocabulary: keys in order, their counts, and their symbols (0: rest class)."""
+def run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of runs, from those of the run without its last and without its first word: Spark's ``xxhash64`` of both."""
+    p1, p2, p3, p4, p5 = PRIMES
 
-    keys: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    tokens: int  # all training tokens
-    distinct: int  # all distinct training tokens
-    once: int  # of these, seen once
+    def turn(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions in ``keys``; -1 for words that aren't listed."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+    key = np.full(len(context), 42, np.uint64)
+    for part in (context, suffix):
+        key = turn(key + p5 + np.uint64(8) ^ turn(part.view(np.uint64) * p2, 31) * p1, 27) * p1 + p4
+        key = (key ^ key >> np.uint64(33)) * p2
+        key = (key ^ key >> np.uint64(29)) * p3
+        key = key ^ key >> np.uint64(32)
+    return key.view(np.int64)
 
-    def symbols_of(self, at: np.ndarray) -> np.ndarray:
-        return np.where(at >= 0, self.symbols[at], REST) if len(self.symbols) else np.full(len(at), REST)
 
+def _line_up(found: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' word numbers in one row, each text after the number ``start``, and the text of each."""
+    first = np.array([start], np.int32)
+    return np.concatenate([x for f in found for x in (first, f)]), np.repeat(
+        np.arange(len(found)), [len(f) + 1 for f in found])
 
-def list_words(vocabulary: DataFrame) -> Words:
-    """The words whose share of all tokens is at least one in ``LISTED``."""
-    total = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    tokens = total[0] or 0
-    listed = vocabulary.where(F.col("n") * LISTED >= tokens).toPandas().sort_values("word")
-    counts = listed["n"].to_numpy(np.int64)
-    frequent = counts * SYMBOLS >= tokens
-    symbols = np.where(frequent, np.cumsum(frequent), REST)
-    return Words(listed["word"].to_numpy(np.int64), counts, symbols, tokens, total[1], total[2])
 
+@dataclass
+class BitMap:
+    """Says of every key of a table, and of few others, that the table has it."""
 
-def _history(found: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
-    """Keys (two symbols before, symbol) of all tokens of some texts, given the symbol of each number.
+    bits: np.ndarray
 
-    A text begins as if after two ends; its own last token is an end.
-    """
-    padded = np.concatenate([np.r_[f[-1], f[-1], f] for f in found])
-    symbol = symbols[padded].astype(np.int64)
-    starts = np.cumsum([len(f) + 2 for f in found]) - [len(f) + 2 for f in found]
-    scored = np.ones(len(padded), bool)
-    scored[starts] = scored[starts + 1] = False
-    return (symbol[:-2] << 2 * BITS | symbol[1:-1] << BITS | symbol[2:])[scored[2:]]
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        at = keys.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+        return (self.bits[at.view(np.int64)] >> (keys & 63) & 1).astype(bool)
+
+
+def bit_map(table: DataFrame) -> BitMap:
+    """The bit map of the column ``key``."""
+    rows = table.groupBy(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << MAP_BITS, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return BitMap(bits)
 
 
-def count_histories(docs: DataFrame, words: Words, text_col: str = "text") -> DataFrame:
-    """(key, n): occurrences of each symbol after each pair of symbols."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int, text_col: str = "text") -> DataFrame:
+    """(length, context, suffix, n) of the runs that occur ``MIN_COUNT`` times or more.
+
+    ``shorter`` has the keys of all such runs with one word less than
+    ``shortest``: a run can't occur more often than its parts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bit_map(shorter))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches, max_bytes=16 << 20):
-            found, keys = number_words(batch["text"])
-            symbols = shared.value.symbols_of(shared.value.find(keys))
-            keys, n = np.unique(_history(found, symbols), return_counts=True)
-            yield pd.DataFrame({"key": keys, "n": n})
+            found, words = number_words(batch["text"])
+            each, text = _line_up(found, len(words))
+            keys = np.append(words, START_KEY)[each]
+            for length in range(2, longest + 1):
+                if length == shortest:
+                    frequent = shared.value.has(keys)
+                context, suffix = keys[:-1], keys[1:]
+                keys = run_keys(context, suffix)
+                if length < shortest:
+                    continue
+                frequent = frequent[:-1] & frequent[1:]
+                at = np.flatnonzero(frequent & (text[:len(keys)] == text[length - 1:]))
+                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                yield pd.DataFrame({"length": np.int32(length), "context": context[at[first]],
+                                    "suffix": suffix[at[first]], "n": n})
+
+    return short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
+        count, "length int, context long, suffix long, n long").groupBy("length", "context", "suffix").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
-    return docs.select(utf8(text_col).alias("text")).mapInPandas(count, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n"))
 
+def _grow(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs (key, n, p, own) of one length and the retained contexts (context, size, kinds, after) before their last words.
 
-@dataclass
-class Level:
-    """Retained contexts of one length with their leftover factors, and their entries; all as log10."""
+    ``p`` is the probability of the last word after the others, ``own`` and
+    ``after`` are what run and context add to log10 probabilities. ``shorter`` has
+    the runs with one word less.
+    """
+    runs = materialize(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("suffix_p")), "suffix"),
+                       "runs")
+    n, size, kinds, suffix_p = (F.col(c) for c in ("n", "size", "kinds", "suffix_p"))
+    others, left = size - F.col("seen"), F.greatest(1 - F.col("covered"), F.lit(1e-12))
+    gain = F.col("gain") - F.col("seen") * F.log(size) + F.when(
+        others > 0, others * F.log(others / (size * left))).otherwise(0.0)
+    contexts = runs.groupBy("context").agg(
+        F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum("suffix_p").alias("covered"),
+        F.sum(n * F.log(n / suffix_p)).alias("gain")).join(
+        shorter.select(F.col("key").alias("context"), F.col("n").alias("size")), "context").where(
+        gain > kinds * F.log(size) / 2)
+    contexts = materialize(contexts.select("context", "size", "kinds", F.log10(
+        (others + kinds * left) / ((size + kinds) * left)).alias("after")), "contexts")
+    p = (n + kinds * suffix_p) / (size + kinds)
+    return materialize(runs.join(contexts, "context", "left").select(
+        F.xxhash64("context", "suffix").alias("key"), "n", F.coalesce(p, suffix_p).alias("p"),
+        (F.log10(p / suffix_p) - F.col("after")).alias("own")), "level"), contexts
 
-    contexts: np.ndarray
-    leftover: np.ndarray
-    entries: np.ndarray
-    scores: np.ndarray
 
+@dataclass
+class Totals:
+    tokens: int  # all training tokens
+    distinct: int  # all distinct training tokens
+    once: int  # of these, seen once
+
+    @property
+    def unseen(self) -> float:
+        """Probability of an unseen word without context."""
+        return (self.once + 1) / (self.tokens + 2)
 
-def _grow(counts: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
-    """Contexts (context, leftover) and entries (context, symbol, p) from (context, symbol, n, suffix_p)."""
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("suffix_p")))
-    size = F.sum("n")
-    contexts = counts.groupBy("context").agg(
-        size.alias("size"), F.count("*").alias("kinds"), (gain - size * F.log(size)).alias("gain")).where(
-        (F.col("size") * CONTEXTS >= tokens) & (F.col("gain") > F.col("kinds") * F.log("size") / 2))
-    p = (F.col("n") + F.col("kinds") * F.col("suffix_p")) / (F.col("size") + F.col("kinds"))
-    entries = materialize(counts.where(F.col("n") * ENTRIES >= tokens).join(contexts, "context").select(
-        "context", "symbol", p.alias("p"), "suffix_p"), "entries")
-    kept = entries.groupBy("context").agg(F.sum("p").alias("p"), F.sum("suffix_p").alias("suffix_p"))
-    leftover = F.greatest(1 - F.col("p"), F.lit(1e-9)) / F.greatest(1 - F.col("suffix_p"), F.lit(1e-9))
-    return kept.select("context", leftover.alias("leftover")), entries.select("context", "symbol", "p")
 
+def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> tuple[DataFrame, Totals]:
+    """The tree of all rows of ``docs``, whose word counts are ``vocabulary``, as a table (key, n, word, own, after).
 
-def _level(contexts: DataFrame, entries: DataFrame) -> Level:
-    c = contexts.toPandas().sort_values("context")
-    e = entries.select((F.shiftleft("context", BITS) + F.col("symbol")).alias("key"), "p").toPandas().sort_values("key")
-    return Level(c["context"].to_numpy(np.int64), np.log10(c["leftover"].to_numpy(float)),
-                 e["key"].to_numpy(np.int64), np.log10(e["p"].to_numpy(float)))
+    Each run of words adds ``own`` to the log10 probability of its last word and
+    ``after`` to that of the word that follows it. ``word`` is true for single words.
+    """
+    row = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    totals = Totals(row[0] or 0, row[1], row[2])
+    p = F.col("n") * ((1 - totals.unseen) / max(totals.tokens, 1))
+    words = vocabulary.select(F.col("word").alias("key"), "n", p.alias("p"))
+    # Every text has one start and one end.
+    starts = words.where(F.col("key") == int(END_KEY)).withColumn("key", F.lit(int(START_KEY)))
+    shorter = words.unionByName(starts).where(F.col("n") >= MIN_COUNT)
+    zero = F.lit(0.0)
+    parts = [words.select("key", "n", F.lit(True).alias("word"), F.log10("p").alias("own"), zero.alias("after"))]
+
+    def add(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+        level, contexts = _grow(runs, shorter)
+        parts.append(level.where("own is not null").select(
+            "key", "n", F.lit(False).alias("word"), "own", zero.alias("after")))
+        parts.append(contexts.select(
+            F.col("context").alias("key"), F.col("size").alias("n"), F.lit(False).alias("word"), zero.alias("own"),
+            "after"))
+        return level
+
+    shorter = add(count_runs(docs, shorter, 2, 2, text_col), shorter)
+    longer = materialize(count_runs(docs, shorter, 3, LONGEST + 1, text_col), "longer-runs")
+    for length in range(3, LONGEST + 2):
+        shorter = add(longer.where(F.col("length") == length), shorter)
+    tree = parts[0]
+    for part in parts[1:]:
+        tree = tree.unionByName(part)
+    return materialize(tree.groupBy("key").agg(
+        F.max("n").alias("n"), F.max("word").alias("word"), F.sum("own").alias("own"), F.sum("after").alias("after")),
+        "tree"), totals
 
 
 @dataclass
-class SuffixTree:
-    words: Words
-    root: np.ndarray  # log10 probability of each symbol without context
-    levels: list[Level]
-
-    def score(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of the last symbol of each key in its longest retained context."""
-        score = self.root[keys & (1 << BITS) - 1]
-        for length, level in enumerate(self.levels, 1):
-            own = keys & (1 << BITS * (length + 1)) - 1
-            for names, values, wanted, adds in ((level.contexts, level.leftover, own >> BITS, True),
-                                                (level.entries, level.scores, own, False)):
-                if len(names):
-                    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-                    score = np.where(names[at] == wanted, values[at] + (score if adds else 0), score)
-        return score
-
-    def rest_class(self) -> tuple[float, float]:
-        """Training tokens of the rest class, and the part of its mass that unseen words get."""
-        rest = self.words.tokens - int(self.words.counts[self.words.symbols > 0].sum())
-        return max(rest, 1), (self.words.once + 1) / (rest + 2)
-
-
-def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> SuffixTree:
-    """The tree of all rows of ``docs``, whose word counts are ``vocabulary``."""
-    words = list_words(vocabulary)
-    histories = materialize(count_histories(docs, words, text_col), "histories")
-    mask = (1 << BITS) - 1
-    symbol = F.col("key").bitwiseAND(F.lit(mask))
-    number = int(words.symbols.max(initial=0)) + 1
-    seen = np.full(number, 0.5)
-    for row in histories.groupBy(symbol.alias("symbol")).agg(F.sum("n").alias("n")).collect():
-        seen[row["symbol"]] += row["n"]
-    root = seen / seen.sum()
-    spark = docs.sparkSession
-    roots = F.broadcast(spark.createDataFrame([(i, float(p)) for i, p in enumerate(root)], "symbol long, root double"))
-
-    pairs = histories.groupBy(F.shiftright("key", BITS).bitwiseAND(F.lit(mask)).alias("context"),
-                              symbol.alias("symbol")).agg(F.sum("n").alias("n"))
-    one = _grow(pairs.join(roots, "symbol").withColumnRenamed("root", "suffix_p"), words.tokens)
-    # What the one-symbol context gives each symbol: its entry, else its leftover share, else the root's.
-    last = F.shiftright("key", BITS).bitwiseAND(F.lit(mask))
-    longer = histories.select(F.shiftright("key", BITS).alias("pair"), last.alias("context"), symbol.alias("symbol"), "n")
-    longer = longer.join(roots, "symbol").join(one[0], "context", "left").join(
-        one[1], ["context", "symbol"], "left").select(
-        F.col("pair").alias("context"), "symbol", "n",
-        F.coalesce("p", F.col("root") * F.coalesce("leftover", F.lit(1.0))).alias("suffix_p"))
-    return SuffixTree(words, np.log10(root), [_level(*one), _level(*_grow(longer, words.tokens))])
+class Listed:
+    """The runs that are broadcast: keys in order, what each adds to a text, and the counts of single words (others: 0)."""
+
+    keys: np.ndarray
+    adds: np.ndarray
+    counts: np.ndarray
+    all: BitMap  # of the whole tree
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Positions in ``keys``; -1 for runs that aren't listed."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,29 +242,47 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     unseen.
     """
     learned = docs.where(training)
-    vocabulary = materialize(count_words(learned, text_col), "vocabulary")
-    tree = train(learned, vocabulary, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    rest, unseen = tree.rest_class()
-    words = tree.words
+    tree, totals = train(learned, materialize(count_words(learned, text_col), "vocabulary"), text_col)
+    tree = tree.select("key", "n", (F.col("own") + F.col("after")).alias("adds"),
+                       F.when(F.col("word"), F.col("n")).alias("count"))
+    top = tree.where(F.col("n") * LISTED >= totals.tokens).toArrow().to_pandas().sort_values("key")
+    shared = docs.sparkSession.sparkContext.broadcast(Listed(
+        top["key"].to_numpy(np.int64), top["adds"].to_numpy(float), top["count"].fillna(0).to_numpy(np.int64),
+        bit_map(tree)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = shared.value
+        listed = shared.value
         row = TaskContext.get().partitionId() << 32
         for batch in portions(batches, max_bytes=4 << 20):
-            found, keys = number_words(batch["text"])
-            at = tree.words.find(keys)
-            listed, symbols = at >= 0, tree.words.symbols_of(at)
-            n = np.where(listed, tree.words.counts[at] if len(tree.words.counts) else 0, 0)
-            within = np.where(listed & (symbols == REST), np.log10(np.maximum(n, 1) / rest * (1 - unseen)), 0)
-            lengths = np.array([len(f) for f in found])
-            starts, each = np.cumsum(lengths) - lengths, np.concatenate(found)
+            found, words = number_words(batch["text"])
+            each, text = _line_up(found, len(words))
+            words = np.append(words, START_KEY)
+            known, base, total = (np.zeros(len(batch)) for _ in range(3))
+            others = []
+            keys = words[each]
+            for length in range(1, LONGEST + 2):
+                if length == 1:  # looked up once for each distinct word
+                    at, possible = listed.find(words)[each], listed.all.has(words)[each]
+                    in_text = np.flatnonzero(possible)
+                    at = at[in_text]
+                else:
+                    keys = run_keys(keys[:-1], keys[1:])
+                    in_text = np.flatnonzero(listed.all.has(keys) & (text[:len(keys)] == text[length - 1:]))
+                    at = listed.find(keys[in_text])
+                here, there = at >= 0, in_text[at < 0]
+                of, at = text[in_text[here]], at[here]
+                if len(at):
+                    total += np.bincount(of, listed.adds[at], len(batch))
+                    if length == 1:
+                        known += np.bincount(of, listed.counts[at] > 0, len(batch))
+                        base += np.bincount(of, np.log10(listed.counts[at] + 1.0), len(batch))
+                others.append((text[there], keys[there]))
+            of, keys = (np.concatenate(x) for x in zip(*others))
+            order = np.argsort(of, kind="stable")
             yield pd.DataFrame({
                 "row": np.arange(row, row + len(batch)), "id": batch["id"], "training": batch["training"],
-                "n_tokens": lengths, "n_listed": np.add.reduceat(listed[each].astype(np.int64), starts),
-                "base": np.add.reduceat(np.log10(n + 1.0)[each], starts),
-                "score": np.add.reduceat(tree.score(_history(found, symbols)) + within[each], starts),
-                "others": [keys[f[~listed[f]]] for f in found]})
+                "n_tokens": [len(f) for f in found], "n_listed": known.astype(np.int64), "base": base, "score": total,
+                "others": np.split(keys[order], np.cumsum(np.bincount(of, minlength=len(batch)))[:-1])})
             row += len(batch)
 
     scored = materialize(docs.select(
@@ -246,14 +291,13 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         score, "row long, id long, training boolean, n_tokens long, n_listed long, base double, score double, "
                "others array<long>"), "scored")
 
-    known = F.col("n").isNotNull()
-    within = F.when(known, F.log10(F.col("n") * ((1 - unseen) / rest))).otherwise(math.log10(unseen))
-    others = scored.select("row", F.explode("others").alias("word")).join(vocabulary, "word", "left").groupBy(
-        "row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-                   F.sum(within).alias("more_score"))
-    total = math.log10(words.tokens + words.distinct + 1)
+    others = scored.select("row", F.explode("others").alias("key")).join(tree, "key").groupBy("row").agg(
+        F.count("count").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_base"),
+        F.sum("adds").alias("more_score"))
+    every = math.log10(totals.tokens + totals.distinct + 1)
+    n_known = F.col("n_listed") + F.coalesce("more_known", F.lit(0))
     return scored.drop("others").join(others, "row", "left").select(
-        "id", "training", "n_tokens", (F.col("n_listed") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(words.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+        "id", "training", "n_tokens", n_known.alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * every).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) + (F.col("n_tokens") - n_known) * math.log10(
+            totals.unseen)).alias("score"))
