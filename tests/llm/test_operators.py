@@ -148,6 +148,21 @@ def test_page_text_keeps_layout_and_drops_hidden_parts():
     assert html_text.render("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_page_text_hides_by_attributes_and_shows_drawings_and_formulas():
+    shown = ("<p title='A hidden gem'>a</p>", '<p aria-label="Show hidden items">a</p>', "<p data-x='style=display:none'>a",
+             "<p style='backface-visibility:hidden'>a", "<p class=hidden>a", "<p style='display:none;display:block'>a")
+    assert [html_text.render(p) for p in shown] == ["a"] * len(shown)
+    hidden = ("<p hidden>a</p>", "<p id=x HIDDEN=''>a", "<p style=display:none>a", '<p style="color:red; Visibility : hidden">a',
+              "<p style='display:none!important;display:block'>a")
+    assert [html_text.render(p) for p in hidden] == [""] * len(hidden)
+    assert html_text.render("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>") == (
+        "so x=2 holds")
+    chart = ("<p>Sales<svg><title>T</title><desc/><defs><text>no</text></defs><path d='M0 0'/><g><text>May</text>"
+             "<text>June <tspan>2</tspan></text></g></svg><p>end")
+    assert html_text.render(chart) == "Sales\nMay\nJune 2\n\nend"
+    assert html_text.render("<svg><defs/><g><p>text after an unclosed drawing") == "text after an unclosed drawing"
+
+
 def test_language_scores(spark, odd_docs):
     got = suffix_tree_lm.score_documents(odd_docs, F.col("doc_id") % 2 == 0).toPandas()
     rows = [(r["doc_id"], (r["text"] or "").encode().lower().split() + [b""]) for r in odd_docs.collect()]

@@ -3,7 +3,8 @@
 Markup is read into open and close events of a tree, with the end tags that HTML
 lets authors leave out supplied (``<li>`` ends the item before it, a block ends
 an open paragraph, a row ends its cells, content ends the head). A renderer
-follows the events: hidden elements give nothing, inline white space collapses,
+follows the events: hidden elements give nothing, labels of drawings and
+formulas are text like any other, inline white space collapses,
 blocks start new lines, paragraphs, headings, lists and tables stand apart, list
 items get bullets or numbers and are indented by depth, preformatted text stays
 as it is, and the cells of a table are aligned in columns.
@@ -25,14 +26,14 @@ from pyspark.sql.functions import pandas_udf
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
-HIDING = re.compile(
-    r"(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.I)
-START = re.compile(r"\sstart\s*=\s*[\"']?(\d{1,9})", re.I)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
+MAY_HIDE = re.compile(r"hidden|style", re.I)  # only such tags are worth a closer look
+START = re.compile(r"\s*(\d{1,9})")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
 RAW = frozenset("script style template noscript iframe textarea title".split())
 IN_HEAD = frozenset("base link meta script style template title noscript".split())
 # Blocks that stand apart from their surroundings by an empty line, and blocks that only start a new line.
@@ -49,9 +50,39 @@ ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
 }
+# In drawings and formulas, elements that are not drawn where they stand, and elements that hold HTML again.
+UNDRAWN = frozenset(
+    "title desc defs metadata symbol clippath mask marker pattern annotation annotation-xml".split())
+HOLDS_HTML = ("foreignobject", "mi", "mo", "mn", "ms", "mtext")
+# HTML elements that end an unclosed drawing or formula.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 PADDED_WIDTH = 60  # wider columns are not padded
 
 
+def attributes_of(text: str) -> dict[str, str]:
+    """Names, in lower case, and values of a tag's attributes; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hides_content(attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden by its ``hidden`` attribute or by its style."""
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for part in COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
+        name, _, value = part.partition(":")
+        value, important, _ = value.partition("!")
+        if important or not style.get(name.strip(), (False,))[0]:
+            style[name.strip()] = bool(important), value.strip()
+    return (style.get("display", (0, ""))[1] == "none" or style.get("content-visibility", (0, ""))[1] == "hidden"
+            or style.get("visibility", (0, ""))[1] in ("hidden", "collapse"))
+
+
 class _Flow:
     """Text of one block container: the page or a table cell."""
 
@@ -114,7 +145,34 @@ class _Page:
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []  # next number, None for bullets
 
+    def drawing(self) -> bool:
+        """Whether the innermost open content is that of a drawing (svg) or formula (math), not HTML."""
+        count = self.counts.get
+        inside = count("svg", 0) + count("math", 0)
+        return inside > 0 and inside > sum(count(t, 0) for t in HOLDS_HTML)
+
+    def _start_drawn(self, tag: str, attributes: str) -> None:
+        hides = tag in UNDRAWN or tag in UNSEEN or bool(
+            MAY_HIDE.search(attributes) and hides_content(attributes_of(attributes)))
+        self.open.append((tag, hides))
+        self.counts[tag] = self.counts.get(tag, 0) + 1
+        self.hidden += hides
+        if not self.hidden:
+            self._part(tag)
+
+    def _part(self, tag: str) -> None:
+        """Labels of drawings and rows of formulas have lines of their own; cells of formulas stand apart."""
+        if tag in ("text", "mtr"):
+            self.flows[-1].block(1)
+        elif tag == "mtd":
+            self.flows[-1].space = True
+
     def start(self, tag: str, attributes: str) -> None:
+        while tag in ENDS_DRAWING and self.drawing():
+            self._close()
+        if self.drawing():
+            self._start_drawn(tag, attributes)
+            return
         if self.counts.get("head") and tag not in IN_HEAD and tag != "head":
             self.end("head")
         if tag in BLOCKS and self.counts.get("p"):
@@ -126,7 +184,8 @@ class _Page:
                 flow = self.flows[-1]
                 flow.breaks, flow.space = (flow.breaks + 1, False) if tag == "br" else (max(flow.breaks, 2), False)
             return
-        hides = tag in UNSEEN or bool(attributes and HIDING.search(attributes))
+        hides = tag in UNSEEN or bool(
+            attributes and MAY_HIDE.search(attributes) and hides_content(attributes_of(attributes)))
         self.open.append((tag, hides))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         self.hidden += hides
@@ -136,7 +195,7 @@ class _Page:
         if tag in BLOCKS:
             flow.block(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
         if tag in ("ul", "ol"):
-            first = START.search(attributes)
+            first = START.match(attributes_of(attributes).get("start", ""))
             self.lists.append(None if tag == "ul" else int(first[1]) if first else 1)
             flow.indent += "   " if tag == "ol" else "  "
         elif tag == "li" and self.lists:
@@ -175,6 +234,9 @@ class _Page:
         self.hidden -= hides
         if not shown:
             return tag
+        if self.drawing():
+            self._part(tag)
+            return tag
         flow = self.flows[-1]
         if tag in ("td", "th") and self.tables and len(self.flows) > 1:
             self.flows.pop()
@@ -213,6 +275,9 @@ def render(html: str) -> str:
             page.end(tag)
             continue
         page.start(tag, found[2])
+        if found[2].endswith("/") and (tag in ("svg", "math") or page.drawing() or tag in HOLDS_HTML):
+            page.end(tag)
+            continue
         if tag in RAW and page.open and page.open[-1][0] == tag:
             folded = html.lower() if folded is None and len(html.lower()) == len(html) else folded or html
             stop = folded.find("</" + tag, at)
