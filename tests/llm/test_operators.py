@@ -71,6 +71,18 @@ def test_url_parts_rules_and_learned_templates(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_templates_tell_deep_branches_apart(spark):
+    rules = [("block", "site.net/a/b/c/d/spam/x"), ("allow", "site.net/a/b/c/d/news/")]
+    rows = [(i, f"http://site.net/a/b/c/d/spam/{'xy'[i >= 30]}/{i}") for i in range(40)]
+    rows += [(100 + i, f"http://site.net/a/b/c/d/news/{i}") for i in range(40)]
+    rows += [(200, "http://long.net" + "/a" * 500)]
+    got = {r["id"]: r for r in url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert len(got) == len(rows) and got[35]["rule"] is None
+    assert got[35]["template"].startswith("/*/*/*/*/spam/") and got[135]["template"] == "/*/*/*/*/news/*"
+    assert got[5]["purity"] > 0.8 > 0.2 > got[135]["purity"]
+    assert got[200]["template"] == "/*" * 500
+
+
 def test_pieces_round_trip_and_match_the_library_as_a_unigram_model(spark, tokenizers, odd_docs):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     for chunk in (1 << 15, 64):

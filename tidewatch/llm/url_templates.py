@@ -16,6 +16,7 @@ written to the shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,10 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def segments(path: Column, depth: int) -> Column:
-    """The path's first ``depth`` segments, identifiers (anything with a digit) as ``*``; ``**`` stands for the rest."""
+def segments(path: Column) -> Column:
+    """The path's segments, identifiers (anything with a digit) as ``*``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    named = F.transform(F.slice(parts, 1, depth), lambda s: F.when(s.rlike(r"[0-9]"), "*").otherwise(s))
-    return F.when(F.size(parts) > depth, F.array_append(named, F.lit("**"))).otherwise(named)
+    return F.transform(parts, lambda s: F.when(s.rlike(r"[0-9]"), "*").otherwise(s))
 
 
 def _different(blocked: Column, n: Column, other_blocked: Column, other_n: Column) -> Column:
@@ -68,29 +68,43 @@ def _different(blocked: Column, n: Column, other_blocked: Column, other_n: Colum
                   F.abs(blocked / n - other_blocked / other_n) > DIFFERENT * error).otherwise(False)
 
 
-def path_templates(paths: DataFrame, depth: int) -> DataFrame:
-    """(host, segments, template, labelled, blocked) from rows (host, segments, pages, labelled, blocked)."""
+def path_templates(paths: DataFrame) -> DataFrame:
+    """(host, segments, labelled, blocked, template) from stored rows (host, segments, pages, labelled, blocked).
+
+    Each level handles the paths that have a further segment. A path that is
+    alone in its node has no siblings further down, so the rest of it is
+    wildcards: one very long path does not cost a level for each segment.
+    """
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
-    rows = paths.withColumn("template", F.lit(""))
-    for level in range(depth + 1):
-        here = rows.withColumn("child", F.get("segments", F.lit(level)))
-        branches = here.where("child is not null").groupBy("host", "template", "child").agg(*sums)
+    rows, level, done = paths.withColumn("template", F.lit("")), 0, F.size("segments") == 0
+    finished = []
+    while True:
+        finished.append(rows.where(done).select("host", "segments", "labelled", "blocked", "template"))
+        here = rows.where(~done).select("host", "segments", "pages", "labelled", "blocked", "template",
+                                        F.get("segments", F.lit(level)).alias("child"))
+        if here.isEmpty():
+            break
+        branches = here.groupBy("host", "template", "child").agg(*sums, F.count("*").alias("paths"))
         nodes = branches.groupBy("host", "template").agg(
-            F.count("*").alias("children"), F.sum("pages").alias("all_pages"),
+            F.count("*").alias("children"), F.sum("pages").alias("all_pages"), F.sum("paths").alias("all_paths"),
             F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
         variable = (F.col("children") >= MANY_CHILDREN) & (F.col("all_pages") < RARE_PAGES * F.col("children"))
         apart = _different(F.col("blocked"), F.col("labelled"), F.col("all_blocked") - F.col("blocked"),
                            F.col("all_labelled") - F.col("labelled"))
-        part = F.when(F.col("child").isin("*", "**") | (~variable & apart), F.col("child")).otherwise("*")
-        named = branches.join(nodes, ["host", "template"]).select("host", "template", "child", part.alias("part"))
-        rows = materialize(here.join(named, ["host", "template", "child"], "left").select(
-            "host", "segments", "pages", "labelled", "blocked",
-            F.concat("template", F.coalesce(F.concat(F.lit("/"), "part"), F.lit(""))).alias("template")), "templates")
-    return rows
+        part = F.when(~variable & apart, F.col("child")).otherwise("*")
+        named = branches.join(nodes, ["host", "template"]).select(
+            "host", "template", "child", part.alias("part"), (F.col("all_paths") == 1).alias("alone"))
+        level += 1
+        rest = F.when(F.col("alone"), F.repeat(F.lit("/*"), F.size("segments") - level)).otherwise("")
+        rows = materialize(here.join(named, ["host", "template", "child"]).select(
+            "host", "segments", "pages", "labelled", "blocked", "alone",
+            F.concat("template", F.lit("/"), "part", rest).alias("template")), "templates")
+        done = F.col("alone") | (F.size("segments") == level)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
-               depth: int = 4, min_purity: float = 0.8) -> DataFrame:
+               min_purity: float = 0.8) -> DataFrame:
     """(id, host, path, rule, verdict, template, purity) for every row of ``pages``.
 
     ``rule`` is null where no fixed rule fits; the template's verdict holds there.
@@ -100,11 +114,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     host, path = split_url(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     urls = materialize(urls.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("fixed"),
-                                   segments(F.col("path"), depth).alias("segments")), "urls")
-    paths = urls.groupBy("host", "segments").agg(
+                                   segments(F.col("path")).alias("segments")), "urls")
+    paths = materialize(urls.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("fixed").alias("labelled"),
-        F.count_if(F.col("fixed.verdict") == "block").alias("blocked"))
-    rows = path_templates(paths, depth)
+        F.count_if(F.col("fixed.verdict") == "block").alias("blocked")), "paths")
+    rows = path_templates(paths)
     overall = rows.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("share")).first()["share"]
     purity = (F.sum("blocked") + PRIOR_PAGES * (overall or 0.0)) / (F.sum("labelled") + PRIOR_PAGES)
     judged = rows.groupBy("host", "template").agg(purity.alias("purity"))
