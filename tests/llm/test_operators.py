@@ -264,6 +264,13 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert sorted(i for i in kept if i) == [1, 3, 6, 7, 8]
 
 
+def test_rows_that_share_an_id_are_judged_each_by_itself(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (None, d), (None, "x y z"), (None, "x y z")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, d), (None, "x y z")])
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 90), (90, 95), (7, 7), (200, 200)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long"))

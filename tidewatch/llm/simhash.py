@@ -227,14 +227,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat the kept id, any one stays. Rows without an id stay all:
-    nothing tells which of them to keep.
+    Rows are told apart by a number of their own, so different texts that share
+    an id are judged each by itself. Of rows that repeat the smallest id, one
+    stays; rows without an id come last.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words).where("id is not null")
-    rows = found.groupBy("id").agg(F.count("*").alias("_rows"), F.max(F.col("id") != F.col("component_id")).alias(
-        "_copy")).where("_copy or _rows > 1").select(F.col("id").alias("_id"), "_copy")
-    rows = materialize(rows, "copies")
-    same = F.col(id_col).cast("long") == F.col("_id")
-    single = docs.join(rows, same, "left_anti")
-    repeated = docs.join(rows.where("not _copy"), same, "left_semi").dropDuplicates([id_col])
-    return single.unionByName(repeated)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, "_row", text_col, shingle_words).select(F.col("id").alias("_row"), "component_id")
+    ids = numbered.select("_row", F.col(id_col).cast("long").alias("_id"))
+    order = F.struct(F.col("_id").isNull(), F.col("_id"), F.col("_row"))
+    groups = materialize(groups.join(ids, "_row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    copies = materialize(groups.select("_row").join(first.select("_row"), "_row", "left_anti"), "copies")
+    return numbered.join(copies, "_row", "left_anti").drop("_row")
