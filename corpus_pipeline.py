@@ -24,8 +24,8 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     counted = materialize(docs.select(row, quality_rules.text_counts().alias("counts")), "counts")
     cutoffs = quality_rules.fit_cutoffs(counted.select("row.doc_id", "row.lang", "counts"),
                                         read_table(spark, data_dir, "labels"))
-    kept = quality_rules.passes(F.col("counts"), quality_rules.cutoff_of("row.lang", cutoffs))
-    return counted.where(kept).select("row.*")
+    judged = quality_rules.add_cutoff(counted, cutoffs, "row.lang")
+    return judged.where(quality_rules.passes(F.col("counts"), F.col("cutoff"))).select("row.*")
 
 
 def classify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -290,6 +290,19 @@ def test_rule_counts_and_certified_cutoffs(spark, odd_docs):
     assert tail == pytest.approx(sum(math.comb(40, i) * 0.1 ** i * 0.9 ** (40 - i) for i in range(4)))
 
 
+def test_cutoffs_of_many_strata(spark):
+    counts = """named_struct('n_words', 100L, 'word_chars', 500L, 'n_symbols', if(id % 20 = 0, 100L, 0L), 'n_capitals', 0L,
+                'n_dup_lines', 0L, 'n_lines', 1L, 'n_repeat_words', 0L) as counts"""
+    counted = spark.range(1200 * 20).selectExpr("id as doc_id", "cast(id div 20 as string) as lang", counts)
+    labels = spark.range(1200 * 20).selectExpr("id as doc_id", "if(id % 20 = 0, 0, 1) as quality")
+    cutoffs = quality_rules.fit_cutoffs(counted, labels, max_false_rejection=0.5)
+    assert cutoffs.count() == 1200
+    more = counted.unionByName(counted.limit(1).withColumn("lang", F.lit(None).cast("string")))
+    judged = quality_rules.add_cutoff(more, cutoffs)
+    kept = judged.where(quality_rules.passes(F.col("counts"), F.col("cutoff")))
+    assert judged.count() == 24_001 and kept.count() == 1200 * 19 + 1
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(20, 16))

@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidewatch.operators.joins import materialize
+
 WHITE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 # Candidate cutoffs of the severity, lenient to strict.
 CUTOFFS = (8.0, 4.0, 2.0, 1.0, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12)
-MAX_STRATA = 1000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -134,32 +135,26 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, er
 
 
 def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
-                label_col: str = "quality", **limits: float) -> dict[str, float]:
-    """Cutoff of each stratum that has one, from stored counts (id, stratum, counts) and ``labels`` (id, 1 for good texts, 0 for bad ones).
+                label_col: str = "quality", **limits: float) -> DataFrame:
+    """(stratum, cutoff) of each stratum that has one, stored, from stored counts (id, stratum, counts) and ``labels`` (id, 1 for good texts, 0 for bad ones).
 
     Null ids and labels are left out, repeated label rows count once, and texts
-    that fail the base rule are not the cutoff's to judge. More than
-    ``MAX_STRATA`` certified strata are an error: a stratum is a broad class.
+    that fail the base rule are not the cutoff's to judge.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("good")).distinct()
     narrow = counted.where(~base_failed(F.col("counts"))).select(
         F.col(id_col).alias("_id"), F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"),
         severity(F.col("counts")).alias("severity"))
-    found = certified_cutoffs(narrow.join(known, "_id").select("stratum", "severity", "good"), **limits)
-    rows = found.limit(MAX_STRATA + 1).collect()
-    if len(rows) > MAX_STRATA:
-        raise ValueError(f"{stratum_col} has more than {MAX_STRATA} strata with a cutoff")
-    return {r["stratum"]: r["cutoff"] for r in rows}
-
-
-def cutoff_of(stratum_col: str, cutoffs: dict[str, float]) -> Column:
-    """The cutoff of each row's stratum, infinite where it has none."""
-    none = F.lit(float("inf"))
-    if not cutoffs:
-        return none
-    known = F.create_map(*[F.lit(x) for item in sorted(cutoffs.items()) for x in item])
-    return F.coalesce(F.try_element_at(known, F.coalesce(F.col(stratum_col), F.lit(""))), none)
+    return materialize(certified_cutoffs(narrow.join(known, "_id").select("stratum", "severity", "good"), **limits),
+                       "cutoffs")
+
+
+def add_cutoff(counted: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") -> DataFrame:
+    """``counted`` with the ``cutoff`` of each row's stratum, infinite where it has none."""
+    known = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
+    return counted.join(known, F.coalesce(F.col(stratum_col), F.lit("")) == F.col("_stratum"), "left").withColumn(
+        "cutoff", F.coalesce("_cutoff", F.lit(float("inf")))).drop("_stratum", "_cutoff")
 
 
 def passes(counts: Column, cutoff: Column) -> Column:

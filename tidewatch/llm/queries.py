@@ -90,12 +90,11 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counted = materialize(docs.select("doc_id", "lang", quality_rules.text_counts().alias("counts")), "counts")
     cutoffs = quality_rules.fit_cutoffs(counted, read_table(spark, data_dir, "labels"))
-    cutoff = quality_rules.cutoff_of("lang", cutoffs)
-    return counted.select(
+    return quality_rules.add_cutoff(counted, cutoffs).select(
         "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",
         "counts.n_repeat_words", quality_rules.base_failed(F.col("counts")).alias("base_failed"),
-        quality_rules.passes(F.col("counts"), cutoff).alias("kept"),
-        quality_rules.severity(F.col("counts")).alias("severity"), cutoff.alias("cutoff"))
+        quality_rules.passes(F.col("counts"), F.col("cutoff")).alias("kept"),
+        quality_rules.severity(F.col("counts")).alias("severity"), "cutoff")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
