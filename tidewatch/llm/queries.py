@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import (embedding_dedup, html_text, packing, quality_model, quality_rules, sentencepieces, sharding,
-                           simhash, suffix_tree_lm, url_templates)
+from tidewatch.llm import (divergence, embedding_dedup, filter_audit, html_text, packing, quality_model, quality_rules,
+                           run_index, sentencepieces, sharding, simhash, suffix_tree_lm, url_templates)
 from tidewatch.llm.words import short_batches
 from tidewatch.operators.joins import materialize
 from tidewatch.sources.tables import read_table
@@ -102,3 +102,20 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    kept = run_index.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in word use, and the words that set each one apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes, by language, at every step of every order."""
+    return filter_audit.audit_orders(filter_audit.count_failures(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
