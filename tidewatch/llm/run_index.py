@@ -197,9 +197,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     key = ["anchor", "content"]
     every = materialize(texts.mapInPandas(
         segments, "row long, start long, length int, anchor long, content long"), "segments")
-    shared = every.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
-    every = materialize(every.join(shared.drop("n"), "anchor"), "shared-segments")
+    # Stored before the join, so that the join alone reads the segments of a frequent anchor and Spark can split them.
+    shared = materialize(every.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"),
+        "shared-anchors")
+    every = materialize(every.join(shared, "anchor"), "shared-segments")
 
     # One row for each different segment, with the place of one of its copies.
     distinct = materialize(every.groupBy(*key, "differ").agg(
