@@ -78,17 +78,45 @@ def test_streaming_check_reports_each_hash_once(spark, tmp_path):
         "scope_id long, scope_path string, scope_name string, source string")
     iocs = spark.createDataFrame([], "ioc_id string, value string, type string, source string, name string")
     reputation = spark.createDataFrame([], "sha1 string, verdict string")
-    landing, out, rej, ckpt = (str(tmp_path / n) for n in ("in", "out", "rej", "ckpt"))
+    landing, out, rej = (str(tmp_path / n) for n in ("in", "out", "rej"))
+
+    def check():
+        arriving = st.read_landing(spark, landing, lines.schema)
+        query = st.indicator_check_query(arriving, blocklist, iocs, reputation, out, str(tmp_path / "check"))
+        run([query, st.rejected_lines_query(arriving, rej, str(tmp_path / "reject"))])
+        return query
+
     lines.write.parquet(landing + "/arrival=1")
-    run(st.indicator_check_query(st.read_landing(spark, landing, lines.schema), blocklist, iocs, reputation,
-                                 out, rej, ckpt))
+    check()
     later.write.parquet(landing + "/arrival=2")
-    run(st.indicator_check_query(st.read_landing(spark, landing, lines.schema), blocklist, iocs, reputation,
-                                 out, rej, ckpt))
+    progress = check().lastProgress
     report = {r["hash"]: r["coverage"] for r in st.read_batches(spark, out).collect()}
     assert report == {a: "blocked", b: "not-blocked"}
     assert st.read_batches(spark, out).count() == 2
-    assert [r["value"] for r in st.read_batches(spark, rej).collect()] == ["junk"]
+    assert [r["value"] for r in spark.read.parquet(rej).collect()] == ["junk"]
+    # The second run knows the first one's hash from its state.
+    assert [op["numRowsTotal"] for op in progress["stateOperators"]] == [2]
+
+
+def test_hours_close_by_the_arrival_of_each_row(spark, tmp_path):
+    def at(minutes):
+        return T0 + timedelta(minutes=minutes)
+
+    # Made-up (event minutes, arrival minutes, cluster): the hour from 10:00 closes at 13:00.
+    rows = [(0, 1, "a"), (59, 179, "a"), (59, 180, "a"), (-1, 119, "a"), (-1, 120, "a"), (500, 3, "a"), (5, 6, ""), (5, 6, None),
+            (5, 6, "A"), (0, 1, "a"), (60, 400, "b")]
+    arrivals = spark.createDataFrame([(at(e), at(i), c) for e, i, c in rows],
+                                     "ts timestamp, ingested_at timestamp, cluster_name string")
+    want = {(at(0), "a", 3), (at(0), "A", 1), (at(-60), "a", 1), (at(480), "a", 1)}
+    results = []
+    for cuts in ([], [2, 5, 9]):
+        landing, out, ckpt = (str(tmp_path / f"{n}{len(cuts)}") for n in ("in", "out", "ckpt"))
+        for i, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+            spark.createDataFrame(arrivals.collect()[start:end], arrivals.schema).write.parquet(f"{landing}/arrival={i}")
+            run(st.arrival_counts_query(st.read_landing(spark, landing, arrivals.schema), out, ckpt))
+        results.append({(r["us"], r["cluster_name"], r["events"]) for r in st.arrival_counts(spark, out).withColumn(
+            "us", F.unix_micros("hour_start")).collect()})
+    assert results[0] == results[1] == {(int(t.timestamp()) * 1_000_000, c, n) for t, c, n in want}
 
 
 def test_replayed_batch_is_committed_once(spark, tmp_path):
@@ -98,4 +126,6 @@ def test_replayed_batch_is_committed_once(spark, tmp_path):
     st.commit_batch(spark.createDataFrame([(2,)], "x int"), root, 0)  # a replay of batch 0
     st.commit_batch(spark.createDataFrame([(3,)], "x int"), root, 1)
     assert sorted(r["x"] for r in st.read_batches(spark, root).collect()) == [1, 3]
-    assert [b for b, _ in st.committed_paths(spark, root, below=1)] == [0]
+    assert [r["x"] for r in st.read_batches(spark, root, 0).collect()] == [1]
+    first.withColumn("_attempt", F.lit("2-dead")).write.mode("append").parquet(root + "/rows")  # died before logging
+    assert st.read_batches(spark, root).count() == 2

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as al
+from tidewatch.operators import alert_context
 from tidewatch.operators.joins import materialize
 from tidewatch.operators.scopes import require_scopes, resolve_scopes, select_scopes
 from tidewatch.plans.defaults import (
@@ -52,6 +53,13 @@ def match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched(spark, data_dir)
 
 
+def alert_container_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alert, the containers that ran on its host in the 24 hours before detection."""
+    pin_utc(spark)
+    return alert_context.alert_container_context(read_table(spark, data_dir, "alerts"),
+                                                 read_table(spark, data_dir, "telemetry"))
+
+
 def project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts projected to name, status, asset, notes and a field the table lacks."""
     pin_utc(spark)
@@ -135,7 +143,7 @@ def alert_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "alert-report")
     write_report(report, f"{out}/report.csv", report.columns)
     manifest = manifest_frame(
-        spark, "alert_report", scope=f"{TARGET_ACCOUNT}, {SECOND_ACCOUNT}", dry_run=False,
+        spark, "alert_report", scope=f"{TARGET_ACCOUNT}, {SECOND_ACCOUNT}", scope_ids=chosen, dry_run=False,
         totals={f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()},
         parameters={"filters": flt.describe(), "fields": report.columns})
     write_manifest(manifest, f"{out}/manifest.json")
@@ -203,7 +211,7 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         # Every match is collected (materialised) before anything else happens.
         matches = materialize(al.match_alerts(current, flt, scope_ids))
         report = _with_fields(matches, fields).select(*fields).withColumn("outcome", F.lit(actions.dry_run_outcome()))
-        _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=True)
+        _write_outputs(spark, out_dir, report, fields, flt, actions, target, scope_ids, dry_run=True)
         return {"matched": matches, "table_root": table_root, "report": report, "done": True}
 
     run_id = run_id or f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
@@ -246,7 +254,7 @@ def run_bulk_resolve(spark: SparkSession, data_dir: str, out_dir: str, actions:
         al.apply_alert_actions(current, results, actions), table_root, cause=ledger_root)
     report = al.alert_outcome_report(_with_fields(matches, fields), outcomes, fields)
     if _read_ledger(spark, f"{ledger_root}/_reported", "run_id string") is None:
-        _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run=False)
+        _write_outputs(spark, out_dir, report, fields, flt, actions, target, scope_ids, dry_run=False)
         (spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
          .write.mode("append").parquet(f"{ledger_root}/_reported"))
     result["report"] = report
@@ -283,7 +291,7 @@ def _saved_once(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run):
+def _write_outputs(spark, out_dir, report, fields, flt, actions, target, scope_ids, dry_run):
     json_fields = [f for f in fields if report.schema[f].dataType.typeName() in ("array", "struct", "map")]
     csv_df = report
     for f in json_fields:
@@ -291,7 +299,7 @@ def _write_outputs(spark, out_dir, report, fields, flt, actions, target, dry_run
     name = f"report-{uuid.uuid4().hex[:8]}"
     write_report(csv_df, f"{out_dir}/{name}.csv", fields + ["outcome"])
     manifest = manifest_frame(
-        spark, "bulk_resolve", scope=target, dry_run=dry_run,
+        spark, "bulk_resolve", scope=target, scope_ids=scope_ids, dry_run=dry_run,
         totals={f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()},
         parameters={"filters": flt.describe(), "actions": actions.describe()})
     write_manifest(manifest, f"{out_dir}/{name}-manifest.json")

@@ -7,7 +7,7 @@ folder; these are the parameters they run with. Call the operators or the
 
 from __future__ import annotations
 
-from tidewatch.functions.time import TimeWindow
+from tidewatch.functions.time import TimeWindow, parse_instant
 
 # The standard audit window: [2026-03-02 00:17:00, 2026-03-28 00:00:00) UTC. It starts
 # off the hour on purpose, so window-anchored buckets differ from epoch-anchored ones.
@@ -27,3 +27,6 @@ ALERT_STATUS = "NEW"
 ALERT_RUN_ID = "bulk-0001"
 ALERT_NOTE = "closed in bulk"
 ALERT_BATCH_SIZE = 250
+
+# The times as of which the standard runs bring the blocklist in step with the feeds.
+SYNC_TIMES = (parse_instant("2026-02-01"), parse_instant("2026-03-01"))

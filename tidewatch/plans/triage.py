@@ -187,11 +187,10 @@ def check_indicators_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run plan: every SHA1/SHA256 hash x OS marked already-blocked or would-add."""
     blocklist, scopes = _tables(spark, data_dir, "blocklist", "scopes")
-    return _plan_additions(spark, data_dir, blocklist, scopes)
+    return _plan_additions(submitted_hashes(spark, data_dir), blocklist, scopes)
 
 
-def _plan_additions(spark, data_dir, blocklist, scopes, os_types=("all",), values=None, target=TARGET_ACCOUNT):
-    hashes = submitted_hashes(spark, data_dir, values=values)
+def _plan_additions(hashes, blocklist, scopes, os_types=("all",), target=TARGET_ACCOUNT):
     if hashes.where(F.col("hash_type").isin("sha1", "sha256")).isEmpty():
         raise NothingToDo("no SHA1 or SHA256 hashes to add")
     existing = visible_scopes(scope_closure(scopes), chosen_scopes(scopes, target), parents=True, children=False)
@@ -285,7 +284,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     """
     blocklist, rep, scopes = _tables(spark, data_dir, "blocklist", "reputation", "scopes")
     hashes = _require_hashes(submitted_hashes(spark, data_dir, values))
-    feed_scopes = None
+    feed_scopes = selected = None
     feed_state = ind.LAYER_ON if feeds else ind.LAYER_SKIPPED
     if selector is not None:
         selected = select_scopes(scopes, *(selector if isinstance(selector, list) else [selector]))
@@ -317,7 +316,7 @@ def run_check(spark: SparkSession, data_dir: str, out_dir: str, feeds: bool = Tr
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
-        spark, "check", scope=None if selector is None else str(selector),
+        spark, "check", scope=None if selector is None else str(selector), scope_ids=selected,
         totals={"hashes": report.count(), "rejected": rejected.count(),
                 **{f"coverage.{k}": v for k, v in tally_map(report, "coverage").items()}},
         parameters={"feeds": feed_state, "reputation": reputation,
@@ -337,13 +336,15 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     A dry run is the default and an explicit ``dry_run`` wins over ``apply``.
     An applied run publishes a new blocklist snapshot under ``table_root``
     (default ``out_dir/blocklist``), reading the current snapshot there when
-    one exists, so a re-run adds nothing.
+    one exists, so a re-run adds nothing. MD5 hashes can't be blocked; they are listed
+    in ``skipped.csv``.
     """
     applying = apply and not dry_run
     scopes = read_table(spark, data_dir, "scopes")
     table_root = table_root or f"{out_dir}/blocklist"
     blocklist = _current_blocklist(spark, data_dir, table_root)
-    plan = materialize(_plan_additions(spark, data_dir, blocklist, scopes, os_types, values, target))
+    hashes = submitted_hashes(spark, data_dir, values)
+    plan = materialize(_plan_additions(hashes, blocklist, scopes, os_types, target))
     result = {"plan": plan, "table_root": table_root}
     report = plan
     if applying:
@@ -365,9 +366,12 @@ def run_blocklist_add(spark: SparkSession, data_dir: str, out_dir: str, apply: b
     write_report(report, f"{out_dir}/add.csv", bl.ADD_COLUMNS, bl.ADD_HEADER)
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
+    skipped = hashes.where(F.col("hash_type") == F.lit("md5")).select("hash", "hash_type")
+    write_report(skipped, f"{out_dir}/skipped.csv", ["hash", "hash_type"], ["hash", "hashType"])
     manifest = manifest_frame(
-        spark, "add", scope=str(target), dry_run=not applying,
+        spark, "add", scope=str(target), scope_ids=chosen_scopes(scopes, target), dry_run=not applying,
         totals={"hashes": plan.select("hash").distinct().count(), "rejected": rejected.count(),
+                "skipped_md5": skipped.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}},
         parameters={"os_types": bl.expand_os_types(list(os_types)), "source": source})
     write_manifest(manifest, f"{out_dir}/manifest.json")
@@ -408,7 +412,7 @@ def run_blocklist_remove(spark: SparkSession, data_dir: str, out_dir: str, apply
     rejected = ind.rejects(classified_lines(spark, data_dir, values))
     write_report(rejected, f"{out_dir}/rejected.csv", ["line_id", "value", "reason"])
     manifest = manifest_frame(
-        spark, "remove", scope=str(target), dry_run=not applying,
+        spark, "remove", scope=str(target), scope_ids=chosen_scopes(scopes, target), dry_run=not applying,
         totals={"hashes": plan.select("hash").distinct().count(),
                 "entries_matched": bl.planned_removal_ids(plan).count(), "rejected": rejected.count(),
                 **{f"outcome.{k}": v for k, v in tally_map(report, "outcome").items()}})

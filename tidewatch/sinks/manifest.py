@@ -11,15 +11,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    BooleanType, LongType, MapType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
 
 
 def manifest_frame(spark: SparkSession, command: str, *, window_start: datetime | None = None,
                    window_end: datetime | None = None, scope: str | None = None,
                    totals: dict[str, int] | None = None, outputs: dict[str, int] | None = None,
-                   parameters: dict | None = None, dry_run: bool | None = None) -> DataFrame:
-    """A one-row manifest DataFrame."""
+                   parameters: dict | None = None, dry_run: bool | None = None,
+                   scope_ids: DataFrame | None = None) -> DataFrame:
+    """A one-row manifest DataFrame.
+
+    ``scope`` is the scope as it was asked for; ``scope_ids`` holds the scopes that it
+    stood for, whose ids are recorded: names repeat in the tree and can change.
+    """
     schema = StructType([
         StructField("command", StringType(), False),
         StructField("window_start", TimestampType(), True),
@@ -29,11 +34,13 @@ def manifest_frame(spark: SparkSession, command: str, *, window_start: datetime
         StructField("outputs", MapType(StringType(), LongType()), True),
         StructField("parameters", StringType(), True),
         StructField("dry_run", BooleanType(), True),
+        StructField("scope_ids", ArrayType(LongType()), True),
     ])
+    ids = None if scope_ids is None else sorted({r[0] for r in scope_ids.select("scope_id").collect()})
     row = (command, window_start, window_end, scope,
            {k: int(v) for k, v in (totals or {}).items()},
            {k: int(v) for k, v in (outputs or {}).items()},
-           json.dumps(parameters or {}, sort_keys=True, default=str), dry_run)
+           json.dumps(parameters or {}, sort_keys=True, default=str), dry_run, ids)
     return spark.createDataFrame([row], schema)
 
 
