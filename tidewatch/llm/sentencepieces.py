@@ -8,8 +8,9 @@ matrices with (max, +) is associative; a scan over the matrices of a document,
 a few kilobytes each, fixes the state at every chunk boundary, and each chunk
 then finds its own pieces between its two states.
 
-Scores are whole millionths, so that sums are exact and any order of combination
-gives the same optimum. Vocabularies trained with merges carry merge ranks
+Scores are whole multiples of 1/4096, so that sums are exact, also in the 32-bit
+numbers of the SentencePiece library, and any order of combination gives the same
+optimum. Between two states the library itself searches the best pieces. Vocabularies trained with merges carry merge ranks
 instead of log probabilities; ``rank_scores`` turns a rank r into the log
 probability -log(r + 2) that Zipf's law gives it, up to a constant.
 
@@ -33,6 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from sentencepiece import sentencepiece_model_pb2
 
 from tidewatch.llm.words import Memo, short_batches
 from tidewatch.operators.joins import materialize
@@ -41,18 +43,24 @@ MARK = "▁"
 SWAP = str.maketrans({" ": MARK, MARK: " "})
 UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")  # no piece has a mark after another character
 UNREACHED = -(1 << 60)
+SCORE_UNIT = 4096
+EXACT = 1 << 24  # 32-bit numbers are exact up to here
+STRETCHES = re.compile(f".{{600}}{MARK}*[^{MARK}]*|.+", re.S)  # whole units, so each is searched by itself
 
 
 class Vocabulary:
     """Pieces with whole-number scores, and the bytes that each id stands for."""
 
-    def __init__(self, pieces: list[tuple[str, int, int]], byte_ids: list[int], id_bytes: list[bytes]):
+    def __init__(self, pieces: list[tuple[str, int, int]], byte_ids: list[int], id_bytes: list[bytes],
+                 library: sentencepiece.SentencePieceProcessor):
         self.pieces = {p: (score, i) for p, score, i in pieces}
         # Every beginning of a piece, with the piece's score where it is one itself: a search stops at the first miss.
         self.prefixes = {p[:n]: None for p in self.pieces for n in range(1, len(p))}
         self.prefixes |= {p: score for p, (score, _) in self.pieces.items()}
-        self.byte_ids, self.id_bytes = byte_ids, id_bytes
-        self.fallback = min(score for _, score, _ in pieces) - 10_000_000
+        self.byte_ids, self.id_bytes, self.library = byte_ids, id_bytes, library
+        self.fallback = min(score for _, score, _ in pieces) - 10 * SCORE_UNIT
+        self.id_scores = np.full(len(id_bytes), self.fallback)
+        self.id_scores[[i for _, _, i in pieces]] = [score for _, score, _ in pieces]
         self.reach = max(map(len, self.pieces))
         self.unit = Memo(self.solve)
 
@@ -88,8 +96,15 @@ class Vocabulary:
         return array("i", [i for ids in reversed(out) for i in ids]).tobytes(), found[-1][0]
 
     def encode(self, swapped: str) -> bytes:
-        """Best ids of a text of any length, unit by unit."""
-        return b"".join([ids for ids, _ in map(self.unit.__getitem__, UNITS.findall(swapped))])
+        """Best ids of a text of any length."""
+        stretches, out = STRETCHES.findall(swapped), []
+        for text, ids in zip(stretches, self.library.encode(stretches, num_threads=1)):
+            ids = np.array(ids, "<i4")
+            if " " in text or self.id_scores[ids].sum() <= -EXACT:  # the library takes spaces for marks
+                out += [ids for ids, _ in map(self.unit.__getitem__, UNITS.findall(text))]
+            else:
+                out.append(ids.tobytes())
+        return b"".join(out)
 
     def transfer(self, text: str, length: int) -> np.ndarray:
         """Best score from each of the first ``reach`` positions to each one from ``length`` on.
@@ -131,20 +146,30 @@ class Vocabulary:
 @lru_cache(maxsize=2)
 def load_vocabulary(model_file: str, rank_scores: bool) -> Vocabulary:
     """Vocabulary of a SentencePiece model file with byte pieces."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    with open(model_file, "rb") as file:
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
     pieces, byte_ids, id_bytes = [], [0] * 256, []
-    for i in range(model.get_piece_size()):
-        piece = model.id_to_piece(i)
-        if model.is_byte(i):
+    for i, entry in enumerate(model.pieces):
+        piece = entry.piece
+        if entry.type == kinds.BYTE:
             byte_ids[int(piece[3:5], 16)] = i
             id_bytes.append(bytes([int(piece[3:5], 16)]))
-        elif model.is_control(i) or model.is_unknown(i) or MARK in piece.lstrip(MARK):
+        elif entry.type in (kinds.CONTROL, kinds.UNKNOWN) or MARK in piece.lstrip(MARK):
             id_bytes.append(b"")
+            if entry.type == kinds.NORMAL:
+                entry.type = kinds.UNUSED
         else:
-            score = -math.log(2 - model.get_score(i)) if rank_scores else model.get_score(i)
-            pieces.append((piece, round(score * 1e6), i))
+            score = round(SCORE_UNIT * (-math.log(2 - entry.score) if rank_scores else entry.score))
+            entry.score = score / SCORE_UNIT
+            pieces.append((piece, score, i))
             id_bytes.append(piece.replace(MARK, " ").encode())
-    return Vocabulary(pieces, byte_ids, id_bytes)
+    # The library searches by score if the model says so, and changes no character of its input.
+    model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    model.normalizer_spec.Clear()
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    return Vocabulary(pieces, byte_ids, id_bytes, library)
 
 
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
