@@ -17,6 +17,7 @@ for want of text.
 from __future__ import annotations
 
 import base64
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,10 @@ from tidewatch.llm.words import short_batches
 # How byte-level BPE of this vocabulary family splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SENTENCE_ENDS = (b".", b"!", b"?", "。".encode(), "！".encode(), "？".encode())
+# Runs of white space (Unicode's, as the pattern above has it) that are too long for the pattern's search.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+# The vocabulary's one token that its rank file doesn't list.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 STRETCH = 32  # tokens between two allowed cuts, at most
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -50,6 +55,26 @@ def load_encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ends
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text of any length, the end-of-text token included.
+
+    The last character of a run of white space belongs to the word after it; the
+    rest of the run is one piece, so a long run is merged by itself.
+    """
+    parts = []
+    for i, section in enumerate(text.split(END_OF_TEXT)):  # the added token divides the text before anything else
+        if i:
+            parts.append(np.array([END_OF_TEXT_ID], np.uint32))
+        at = 0
+        for run in LONG_SPACE.finditer(section):
+            end = run.end() - (run.end() < len(section))
+            parts.append(encoding.encode_to_numpy(section[at:run.start()], disallowed_special=()))
+            parts.append(np.array(encoding._encode_single_piece(section[run.start():end]), np.uint32))
+            at = end
+        parts.append(encoding.encode_to_numpy(section[at:], disallowed_special=()))
+    return np.concatenate(parts)
+
+
 def choose_cuts(positions: list[int], penalties: list[float], capacity: int) -> tuple[list[float], list[int]]:
     """Cheapest cost of ending a sequence at each boundary, and the boundary where that sequence begins.
 
@@ -170,7 +195,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
         packer = _Packer(capacity, cut_penalty, table, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch["id"].array, batch["text"]):
-                ids = encoding.encode_to_numpy(text, disallowed_special=())
+                ids = encode_text(encoding, text)
                 packer.add(doc_id, np.append(ids, np.uint32(end_id)))
                 if packer.waiting >= block_tokens:
                     yield packer.pack(last=False)
