@@ -98,8 +98,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("_id")).agg(
         F.min(label_col).cast("int").alias("_label"))
     sample = known.where("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    rows = short_batches(docs).join(F.broadcast(sample), docs[id_col] == F.col("_id")).groupBy("_id").agg(
-        F.min(utf8(text_col)).alias("_text"), F.first("_label").alias("_label"))
+    texts = short_batches(docs).select(F.col(id_col).cast("long").alias("_id"), utf8(text_col).alias("_text"))
+    rows = texts.join(F.broadcast(sample), "_id").groupBy("_id").agg(
+        F.min("_text").alias("_text"), F.first("_label").alias("_label"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _run_hashes()
@@ -110,7 +111,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                                 "x": [x.astype("<f4").tobytes() for _, x in found]})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if not parts:
+            return
+        seen = pd.concat(parts, ignore_index=True)
         order = seen.assign(key=[xxhash.xxh64_intdigest(str(i)) for i in seen["id"]]).sort_values(["key", "id"])
         examples = [(np.frombuffer(a, "<i4"), np.frombuffer(x, "<f4").astype(float), y)
                     for a, x, y in zip(order["at"], order["x"], order["label"])]

@@ -231,11 +231,14 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     an id are judged each by itself. Of rows that repeat the smallest id, one
     stays; rows without an id come last.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered, "_row", text_col, shingle_words).select(F.col("id").alias("_row"), "component_id")
-    ids = numbered.select("_row", F.col(id_col).cast("long").alias("_id"))
+    number = "_row"
+    while number.lower() in map(str.lower, docs.columns):
+        number += "_"
+    numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, number, text_col, shingle_words).select(F.col("id").alias("_row"), "component_id")
+    ids = numbered.select(F.col(number).alias("_row"), F.col(id_col).cast("long").alias("_id"))
     order = F.struct(F.col("_id").isNull(), F.col("_id"), F.col("_row"))
     groups = materialize(groups.join(ids, "_row"), "groups")
     first = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
     copies = materialize(groups.select("_row").join(first.select("_row"), "_row", "left_anti"), "copies")
-    return numbered.join(copies, "_row", "left_anti").drop("_row")
+    return numbered.join(copies.withColumnRenamed("_row", number), number, "left_anti").drop(number)
