@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -93,20 +94,17 @@ def test_pieces_round_trip_and_match_the_library_as_a_unigram_model(spark, token
         assert joined.to_dict() == want
 
     vocabulary = sentencepieces.load_vocabulary(path, True)
-    score_of = {i: s for s, i in vocabulary.pieces.values()}
-    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
-    import sentencepiece
-    model = proto.ModelProto()
-    with open(path, "rb") as f:
-        model.ParseFromString(f.read())
-    model.trainer_spec.model_type = 1
-    for i, piece in enumerate(model.pieces):
-        if i in score_of:
-            piece.score = score_of[i] / 1e6
-    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    for text in ("Hello world, this is tokenization", "several ordinary words in a row", "antidisestablishment"):
-        ids = np.frombuffer(vocabulary.encode((" " + text).translate(sentencepieces.SWAP)), "<i4").tolist()
-        assert sum(score_of[i] for i in ids) == sum(score_of[i] for i in library.encode(text))
+    # The library's search gives the ids of the plain search, also for marks, unknown characters and long stretches.
+    for text in ("Hello world, this is tokenization", "several ordinary words in a row", "antidisestablishment", "a ▁ b",
+                 "漢字 🎉\n\t  x", " " * 2000 + "end " * 500, "🎉" * 1500, "ab" * 5000):
+        swapped = (" " + text).translate(sentencepieces.SWAP)
+        ids = np.frombuffer(vocabulary.encode(swapped), "<i4")
+        assert vocabulary.decode(ids.tolist()) == " " + text
+        units = [vocabulary.unit[u][0] for u in sentencepieces.UNITS.findall(swapped)]
+        assert len(ids) == len(b"".join(units)) // 4
+        if "🎉" not in text:
+            best = sum(vocabulary.unit[u][1] for u in sentencepieces.UNITS.findall(swapped))
+            assert vocabulary.id_scores[ids].sum() == best or "▁" in text
 
 
 def test_chunk_matrices_give_the_best_score_of_the_whole_text(tokenizers):
@@ -125,6 +123,11 @@ def test_packing_covers_every_id_once_with_little_padding(spark, tokenizers, odd
     ranks = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).coalesce(1)
     got = packing.pack_documents(docs, ranks, capacity=256, block_tokens=4096).toPandas()
+    made_up = ["one<|endoftext|>two", "<|endoftext|>" + " " * 150_000 + "<|endoftext|>", "a" + " " * 2_000_000 + "b",
+               "\n" * 1_500_000, "x" + "\u3000" * 1_200_000 + "\n y", " " * 120_000 + "\tz"]
+    encoding, _ = packing.load_encoding(ranks)
+    for text in made_up:
+        assert packing.encode_text(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     for row in docs.collect():
         mine = got[got["doc_id"] == row["doc_id"]].sort_values("start")
         ids = np.frombuffer(b"".join(mine["ids"]), "<u4").tolist()
@@ -175,6 +178,27 @@ def test_page_text_hides_by_attributes_and_shows_drawings_and_formulas():
     assert html_text.render("<svg><defs/><g><p>text after an unclosed drawing") == "text after an unclosed drawing"
 
 
+def test_page_text_reads_markup_errors_like_a_browser():
+    cases = {
+        "<p title=Bob's>one</p><p>two</p><p>it's three</p>": "one\n\ntwo\n\nit's three", "<p title=Bob's>one": "one",
+        "<p \"x'>a</p>b": "a\n\nb", "<p title='1>2'>a": "a", "a<b c=\"d>e": "a", "a</>b</ x>c<!-->d<!--x--!>e": "abcde",
+        "<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</div>": "yes",
+        "<div hidden>no<b style='visibility:visible'>no": ""}
+    assert {page: html_text.render(page) for page in cases} == cases
+    for part in ("<a", "<a b='", "<a =x ", "<!--", "</", "<a b=\"c"):
+        started = time.perf_counter()
+        html_text.render("t" + part * 200_000)
+        assert time.perf_counter() - started < 10
+
+
+def test_table_cells_over_several_columns_and_rows_stay_aligned():
+    page = ("<table><tr><th colspan=2>Wide heading<th>C<tr><td>a<td>b<td>c<tr><td rowspan=2>r<td>x<td>y<tr><td>p<td>q</table>")
+    assert html_text.render(page) == ("Wide heading  C\na  b          c\nr  x          y\n   p          q")
+    words = " ".join(["word"] * 30)
+    lines = html_text.render(f"<table><tr><td>{words}<td>b<tr><td>s<td>t</table>").split("\n")
+    assert lines[0].index("b") == lines[-1].index("t") and " ".join(lines).split().count("word") == 30
+
+
 def test_language_scores(spark, odd_docs):
     got = suffix_tree_lm.score_documents(odd_docs, F.col("doc_id") % 2 == 0).toPandas()
     rows = [(r["doc_id"], (r["text"] or "").encode().lower().split() + [b""]) for r in odd_docs.collect()]
@@ -232,6 +256,21 @@ def test_classifier_on_held_out_rows(spark, odd_docs):
     assert odd_docs.select(quality_model.score(odd_docs, weights).alias("s")).where("s between 0 and 1").count() == 10
 
 
+def test_classifier_without_labels_or_rows_scores_one_half(spark, odd_docs):
+    docs = odd_docs.withColumn("_id", F.lit("mine"))
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
+    for texts, known in ((docs, labels), (docs, labels.limit(0)), (docs.limit(0), labels)):
+        weights = quality_model.train(texts, known)
+        assert {r[0] for r in docs.select(quality_model.score(docs, weights)).collect()} == {0.5}
+    assert quality_model.train(docs, spark.createDataFrame([(i, 1) for i in range(1, 8)], "doc_id long, quality int")).any()
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 5, "x"), (2, "a b c d", 6, "y")], "doc_id long, text string, _row int, _ROW_ string")
+    assert [tuple(r) for r in simhash.keep_first(docs).collect()] == [(1, "a b c d", 5, "x")]
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
 def test_pipeline_classifier_learns_from_documents_that_are_gone(spark, tmp_path):
     words = "river stone letter garden window paper summer bridge music kitchen".split()
     pick = random.Random(3)

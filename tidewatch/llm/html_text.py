@@ -17,15 +17,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# A quote opens a value only right after "=". A tag that the page's end cuts off takes the rest of the page with it.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|</(?:>|[^a-zA-Z>][^>]*>?)"
+    r"|</?([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+)?)*+)(>|\Z)"
+    r"|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 MAY_HIDE = re.compile(r"hidden|style", re.I)  # only such tags are worth a closer look
 START = re.compile(r"\s*(\d{1,9})")
@@ -58,7 +63,8 @@ HOLDS_HTML = ("foreignobject", "mi", "mo", "mn", "ms", "mtext")
 ENDS_DRAWING = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
     "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
-PADDED_WIDTH = 60  # wider columns are not padded
+COLUMN_WIDTH = 60  # characters after which the text of a table cell goes on in a new line
+SPAN = re.compile(r"\s*0*([1-9]\d{0,2})")
 
 
 def attributes_of(text: str) -> dict[str, str]:
@@ -69,18 +75,17 @@ def attributes_of(text: str) -> dict[str, str]:
     return found
 
 
-def hides_content(attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden by its ``hidden`` attribute or by its style."""
-    if "hidden" in attributes:
-        return True
+def visibility_of(attributes: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element is taken out of the page with all it holds, and whether its text is visible (None: as around it)."""
     style: dict[str, tuple[bool, str]] = {}
     for part in COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
         name, _, value = part.partition(":")
         value, important, _ = value.partition("!")
         if important or not style.get(name.strip(), (False,))[0]:
             style[name.strip()] = bool(important), value.strip()
-    return (style.get("display", (0, ""))[1] == "none" or style.get("content-visibility", (0, ""))[1] == "hidden"
-            or style.get("visibility", (0, ""))[1] in ("hidden", "collapse"))
+    gone = ("hidden" in attributes or style.get("display", (0, ""))[1] == "none"
+            or style.get("content-visibility", (0, ""))[1] == "hidden")
+    return gone, {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", (0, ""))[1])
 
 
 class _Flow:
@@ -117,20 +122,60 @@ class _Flow:
         return "".join(self.out).rstrip()
 
 
-def table_text(rows: list[list[str]]) -> str:
-    """Rows of cells, aligned in columns two spaces apart; cells of several lines stay within their column."""
+@dataclass
+class _Cell:
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
+def wrap(line: str) -> list[str]:
+    """A line cut between words so that parts fit the column width; longer words stay whole."""
+    out = []
+    while len(line) > COLUMN_WIDTH:
+        cut = line.rfind(" ", 1, COLUMN_WIDTH + 1)
+        cut = cut if cut > 0 else line.find(" ", COLUMN_WIDTH)
+        if cut < 0 or not line[:cut].strip():
+            break
+        out.append(line[:cut])
+        line = line[cut + 1:]
+    return [*out, line]
+
+
+def table_text(rows: list[list[_Cell]]) -> str:
+    """Rows of cells, aligned in columns two spaces apart; cells of several lines stay within their columns."""
     widths: list[int] = []
-    cells = [[c.split("\n") for c in row] for row in rows]
-    for row in cells:
-        for i, lines in enumerate(row):
-            if i == len(widths):
-                widths.append(0)
-            widths[i] = max(widths[i], *map(len, lines))
+    below: dict[int, int] = {}  # columns that cells of earlier rows still take up, and for how many rows
+    placed, wide = [], []
+    for row in rows:
+        cells, at = [], 0
+        taken, below = below, {c: n - 1 for c, n in below.items() if n > 1}
+        for cell in row:
+            while at in taken:
+                at += 1
+            lines = [part for line in cell.text.split("\n") for part in wrap(line)]
+            width = min(COLUMN_WIDTH, max(map(len, lines)))
+            cells.append((at, lines))
+            widths += [0] * (at + cell.columns - len(widths))
+            if cell.columns == 1:
+                widths[at] = max(widths[at], width)
+            else:
+                wide.append((at, at + cell.columns, width))
+            if cell.rows > 1:
+                below |= dict.fromkeys(range(at, at + cell.columns), cell.rows - 1)
+            at += cell.columns
+        placed.append(cells)
+    for first, end, width in wide:  # what a cell over several columns lacks goes to the last of them
+        widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
+    starts = [0, *accumulate(w + 2 for w in widths)]
     out = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            parts = [(c[k] if k < len(c) else "").ljust(w if w <= PADDED_WIDTH else 0) for c, w in zip(row, widths)]
-            out.append("  ".join(parts).rstrip())
+    for cells in placed:
+        for k in range(max((len(lines) for _, lines in cells), default=0)):
+            line = ""
+            for at, lines in cells:
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " * bool(line)).ljust(starts[at]) + lines[k]
+            out.append(line.rstrip())
     return "\n".join(line for line in out if line)
 
 
@@ -138,11 +183,13 @@ class _Page:
     """Open elements and what they have rendered so far."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it hides its content
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it hides its content, whether text around it is visible
+        self.visible = True
         self.counts: dict[str, int] = {}
         self.hidden = 0
         self.flows = [_Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[_Cell]]] = []
+        self.cells: list[_Cell] = []  # open ones
         self.lists: list[int | None] = []  # next number, None for bullets
 
     def drawing(self) -> bool:
@@ -152,14 +199,20 @@ class _Page:
         return inside > 0 and inside > sum(count(t, 0) for t in HOLDS_HTML)
 
     def _start_drawn(self, tag: str, attributes: str) -> None:
-        hides = tag in UNDRAWN or tag in UNSEEN or bool(
-            MAY_HIDE.search(attributes) and hides_content(attributes_of(attributes)))
-        self.open.append((tag, hides))
-        self.counts[tag] = self.counts.get(tag, 0) + 1
-        self.hidden += hides
+        self._open(tag, attributes, tag in UNDRAWN or tag in UNSEEN)
         if not self.hidden:
             self._part(tag)
 
+    def _open(self, tag: str, attributes: str, hides: bool) -> None:
+        visible = None
+        if MAY_HIDE.search(attributes):
+            gone, visible = visibility_of(attributes_of(attributes))
+            hides = hides or gone
+        self.open.append((tag, hides, self.visible))
+        self.counts[tag] = self.counts.get(tag, 0) + 1
+        self.hidden += hides
+        self.visible = self.visible if visible is None else visible
+
     def _part(self, tag: str) -> None:
         """Labels of drawings and rows of formulas have lines of their own; cells of formulas stand apart."""
         if tag in ("text", "mtr"):
@@ -184,11 +237,7 @@ class _Page:
                 flow = self.flows[-1]
                 flow.breaks, flow.space = (flow.breaks + 1, False) if tag == "br" else (max(flow.breaks, 2), False)
             return
-        hides = tag in UNSEEN or bool(
-            attributes and MAY_HIDE.search(attributes) and hides_content(attributes_of(attributes)))
-        self.open.append((tag, hides))
-        self.counts[tag] = self.counts.get(tag, 0) + 1
-        self.hidden += hides
+        self._open(tag, attributes, tag in UNSEEN)
         if self.hidden:
             return
         flow = self.flows[-1]
@@ -210,6 +259,9 @@ class _Page:
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(_Flow())
+            named = attributes_of(attributes) if "span" in attributes.lower() else {}
+            spans = [SPAN.match(named.get(name, "")) for name in ("colspan", "rowspan")]
+            self.cells.append(_Cell("", *[int(m[1]) if m else 1 for m in spans]))
 
     def end(self, tag: str) -> None:
         if tag == "p" and not self.counts.get("p"):
@@ -220,7 +272,7 @@ class _Page:
 
     def _end_nearest(self, tags: set[str], limits: set[str]) -> None:
         if any(self.counts.get(t) for t in tags):
-            for tag, _ in reversed(self.open):
+            for tag, *_ in reversed(self.open):
                 if tag in tags:
                     self.end(tag)
                     return
@@ -228,7 +280,7 @@ class _Page:
                     return
 
     def _close(self) -> str:
-        tag, hides = self.open.pop()
+        tag, hides, self.visible = self.open.pop()
         self.counts[tag] -= 1
         shown = not self.hidden
         self.hidden -= hides
@@ -240,7 +292,9 @@ class _Page:
         flow = self.flows[-1]
         if tag in ("td", "th") and self.tables and len(self.flows) > 1:
             self.flows.pop()
-            self.tables[-1][-1].append(flow.result())
+            cell = self.cells.pop()
+            cell.text = flow.result()
+            self.tables[-1][-1].append(cell)
         elif tag == "table" and self.tables:
             text = table_text(self.tables.pop())
             if text:
@@ -255,7 +309,7 @@ class _Page:
         return tag
 
     def text(self, text: str) -> None:
-        if not self.hidden and text:
+        if not self.hidden and self.visible and text:
             self.flows[-1].text(unescape(text), bool(self.counts.get("pre") or self.counts.get("textarea")))
 
 
@@ -270,6 +324,8 @@ def render(html: str) -> str:
             if text[0] != "<" or text == "<":
                 page.text(text)
             continue
+        if not found[3]:
+            break
         tag = name.lower()
         if html[found.start() + 1] == "/":
             page.end(tag)
