@@ -164,30 +164,56 @@ def target_alerts(alerts: DataFrame, ids: DataFrame, scope_type: str, scope_ids:
             .select("id"))
 
 
-def assign_batches(ids: DataFrame, batch_size: int = 250, partitions: int | None = None) -> DataFrame:
-    """(id, pos, batch_no): ids in code-point order numbered 1.. and cut into batches.
+def number_rows(rows: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """The distinct ``keys`` of ``rows`` with ``pos``: their position from 1 on, in ascending order.
 
-    No task sees every id: ids are range-partitioned, each range counts its
-    ids, running offsets over the (few) range counts give each range its first
-    position, and ids are ranked within their range.
+    No task sees every row: rows are range-partitioned, each range counts its
+    rows, running offsets over the (few) range counts give each range its first
+    position, and rows are ranked within their range.
     """
-    if batch_size < 1:
-        raise ValueError("batch size must be positive")
-    spark = ids.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Stored once, so the range counts and the ranks within ranges read the same assignment.
-    ranged = materialize(ids.select("id").distinct().repartitionByRange(n, "id")
+    ranged = materialize(rows.select(*keys).distinct().repartitionByRange(n, *keys)
                          .withColumn("_range", F.spark_partition_id()), "id-ranges")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
         (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy("id")))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*keys)))
     pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")
-    return (local.join(F.broadcast(offsets), "_range")
-            .select("id", pos.alias("pos"))
-            .withColumn("batch_no", (F.floor((F.col("pos") - 1) / F.lit(batch_size)) + 1).cast("int")))
+    return local.join(F.broadcast(offsets), "_range").select(*keys, pos.alias("pos"))
+
+
+def assign_batches(ids: DataFrame, batch_size: int = 250, partitions: int | None = None) -> DataFrame:
+    """(id, pos, batch_no): ids in code-point order numbered 1.. and cut into batches."""
+    if batch_size < 1:
+        raise ValueError("batch size must be positive")
+    return number_rows(ids, ["id"], partitions).withColumn(
+        "batch_no", (F.floor((F.col("pos") - 1) / F.lit(batch_size)) + 1).cast("int"))
+
+
+def bulk_retry_plan(results: DataFrame, alerts: DataFrame, batch_size: int = 250) -> DataFrame:
+    """(run_id, alert_id, action_id, reason, batch_no): what bulk runs still owe the alerts that they touched.
+
+    Every alert of a run should have a result for every action of the run. An action
+    with any failure is due as ``failed``, one without a result as ``missing``.
+    Alerts that no longer exist can't be retried. Per run, the alerts with something
+    due are cut into batches in order of their ids.
+    """
+    failed = F.max(F.when(F.col("result") == F.lit("failure"), 1).otherwise(0))
+    known = materialize(results.groupBy("run_id", "alert_id", "action_id").agg(failed.alias("failed")).join(
+        alerts.select(F.col("id").alias("alert_id")), "alert_id", "left_semi"), "known-results")
+    actions = results.select("run_id", "action_id").distinct()
+    wanted = known.select("run_id", "alert_id").distinct().join(actions, "run_id")
+    reason = F.when(F.col("failed").isNull(), F.lit("missing")).when(F.col("failed") == 1, F.lit("failed"))
+    due = materialize(wanted.join(known, ["run_id", "alert_id", "action_id"], "left").withColumn("reason", reason)
+                      .where(F.col("reason").isNotNull()).drop("failed"), "due-actions")
+    numbered = number_rows(due, ["run_id", "alert_id"])
+    first = numbered.groupBy("run_id").agg(F.min("pos").alias("first"))
+    batches = numbered.join(first, "run_id").select(
+        "run_id", "alert_id", (F.floor((F.col("pos") - F.col("first")) / F.lit(batch_size)) + 1).cast("long").alias("batch_no"))
+    return due.join(batches, ["run_id", "alert_id"]).select("run_id", "alert_id", "action_id", "reason", "batch_no")
 
 
 @dataclass

@@ -106,6 +106,29 @@ def container_detail(events: DataFrame, scope: str = "k8s", extra: list[str] | N
     return events.where(scope_condition(scope)).select(*DETAIL_COLUMNS, *(extra or []))
 
 
+def runtime_activity(events: DataFrame) -> DataFrame:
+    """Container activity by runtime, cluster, workload, agent and image: events, process creations, first and last time.
+
+    An event belongs to Kubernetes if it names a cluster or, without an ECS task, comes from
+    a Kubernetes node; to ECS if it names a task; and else to a standalone container. Nulls are blank.
+    """
+    task = present("task_cluster") | present("task_arn") | present("task_service_name")
+    runtime = (F.when(present("cluster_name"), F.lit("kubernetes")).when(task, F.lit("ecs"))
+               .when(F.col("endpoint_type") == F.lit(KUBERNETES_NODE), F.lit("kubernetes")).otherwise(F.lit("standalone")))
+
+    def by_runtime(kubernetes: Column, ecs: Column, standalone: Column) -> Column:
+        return F.when(F.col("runtime") == F.lit("kubernetes"), kubernetes).when(F.col("runtime") == F.lit("ecs"), ecs).otherwise(
+            standalone)
+
+    return (events.where(present("cluster_name") | present("container_image") | task).withColumn("runtime", runtime)
+            .groupBy("runtime", by_runtime(blank_key("cluster_name"), blank_key("task_cluster"), F.lit("")).alias("cluster"),
+                     by_runtime(blank_key("pod_name"), blank_key("task_arn"), blank_key("container_name")).alias("workload"),
+                     blank_key("agent_uuid").alias("agent_uuid"), blank_key("container_image").alias("container_image"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("event_type") == F.lit(PROCESS_CREATION)).alias("process_events"),
+                 F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+
+
 def lookup_join(report: DataFrame, counts: DataFrame, key: str = "agent_uuid",
                 count_col: str = "event_count") -> DataFrame:
     """Left-join per-key counts onto report rows and put the count first.

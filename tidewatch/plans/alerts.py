@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import alerts as al
-from tidewatch.operators import alert_context
+from tidewatch.operators import alert_context, incidents, landed
 from tidewatch.operators.joins import materialize
 from tidewatch.operators.scopes import require_scopes, resolve_scopes, select_scopes
 from tidewatch.plans.defaults import (
@@ -32,6 +32,7 @@ from tidewatch.session import new_work_dir, pin_utc
 from tidewatch.sinks.csv_report import read_report, write_report
 from tidewatch.sinks.manifest import manifest_frame, tally_map, write_manifest
 from tidewatch.sinks.snapshot import publish_snapshot, read_current, snapshot_caused_by
+from tidewatch.sources.pages import page_errors
 from tidewatch.sources.tables import read_table
 
 
@@ -60,6 +61,30 @@ def alert_container_context(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  read_table(spark, data_dir, "telemetry"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with the incident that it belongs to, by shared host or by the same detection in one group."""
+    pin_utc(spark)
+    return incidents.alert_incidents(read_table(spark, data_dir, "alerts"))
+
+
+def alert_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New alerts per account, product and name, with their busiest 24 hours: candidates for a bulk resolve."""
+    pin_utc(spark)
+    return incidents.alert_floods(read_table(spark, data_dir, "alerts"))
+
+
+def bulk_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action of a bulk run that failed or was never confirmed for an alert, in new batches per run."""
+    return al.bulk_retry_plan(read_table(spark, data_dir, "action_results"), read_table(spark, data_dir, "alerts"))
+
+
+def refresh_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts table brought up to date from landed alert pages, and what changed."""
+    work = new_work_dir(spark, "refresh-alerts")
+    merged = run_refresh_alerts(spark, data_dir, f"{work}/alerts", f"{work}/out")
+    return merged.select("id", *landed.LANDED_FIELDS, "change")
+
+
 def project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts projected to name, status, asset, notes and a field the table lacks."""
     pin_utc(spark)
@@ -266,6 +291,23 @@ def _with_fields(alerts: DataFrame, fields: list[str]) -> DataFrame:
     return alerts.withColumns({f: F.lit("") for f in fields if f not in alerts.columns})
 
 
+def run_refresh_alerts(spark: SparkSession, data_dir: str, table_root: str, out_dir: str) -> DataFrame:
+    """Merge the landed alert pages into the current alerts and publish the result as a new snapshot.
+
+    Pages with an error are listed in ``out_dir/set_aside.csv`` and don't stop the run.
+    Returns the new state with ``change``: added, updated or unchanged. A second run
+    with the same pages changes nothing.
+    """
+    pin_utc(spark)
+    pages = read_table(spark, data_dir, "api_pages")
+    set_aside = page_errors(pages.where(F.col("kind") == F.lit("alerts")))
+    write_report(set_aside, f"{out_dir}/set_aside.csv", ["page_id", "error"], ["pageId", "reason"])
+    merged = materialize(landed.merge_alerts(_current_alerts(spark, data_dir, table_root), landed.last_landed_alerts(pages)),
+                         "merged-alerts")
+    publish_snapshot(merged.drop("change"), table_root, cause="refresh from landed pages")
+    return merged
+
+
 def _current_alerts(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
     try:
         return read_current(spark, table_root)

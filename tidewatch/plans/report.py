@@ -122,6 +122,13 @@ def container_report_all_containers(spark: SparkSession, data_dir: str) -> DataF
     return result["rows"].select(*tm.REPORT_COLUMNS)
 
 
+def runtime_container_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All container activity whatever its runtime, written as CSV; returns the report rows."""
+    report = materialize(tm.runtime_activity(telemetry_in_window(spark, data_dir)), "runtime-report")
+    write_report(report, f"{new_work_dir(spark, 'runtime-report')}/{REPORT_FILE.format(scope='runtime')}", report.columns)
+    return report
+
+
 def lookup_join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows, rows without a count, and rows matched through the blank key."""
     return tm.join_match_stats(container_report_rows(spark, data_dir))
