@@ -36,7 +36,7 @@ from tidewatch.operators.joins import materialize
 WINDOW = 200
 ANCHOR = 32
 CROWDED = 1000
-INDEXED = 4000  # segments of an index, on average
+INDEXED = 2500  # segments of an index, on average
 CHUNK = 4 << 20  # bytes handled at once
 PLACE = np.uint64((1 << 24) - 1)  # bits for a place in a chunk
 BASE = 0x9E3779B185EBCA87
@@ -108,26 +108,34 @@ def find_segments(texts: pd.Series) -> Iterator[pd.DataFrame]:
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """Suffixes in order of their first ``depth`` symbols or more, and their ranks by the first 7, 14, 28... symbols.
+    """Suffixes in order of their first ``depth`` symbols or more, and their ranks by the first 4, 8, 16... symbols.
 
-    Symbols have nine bits, so seven fit in a number.
+    Symbols have nine bits. Where key and position fit in one number, plain numbers
+    are sorted, which is several times faster than sorting positions by key.
     """
-    padded = np.concatenate([data, np.zeros(7, data.dtype)]).astype(np.int64)
-    key = np.zeros(len(data), np.int64)
-    for i in range(7):
+    bits, place = len(data).bit_length(), np.arange(len(data))
+
+    def ordered(key: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        if key_bits + bits < 64:
+            both = np.sort(key << bits | place)
+            return both & (1 << bits) - 1, both >> bits
+        order = np.argsort(key)
+        return order, key[order]
+
+    padded = np.concatenate([data, np.zeros(4, data.dtype)]).astype(np.int64)
+    key, key_bits, size, levels = np.zeros(len(data), np.int64), 36, 4, []
+    for i in range(size):
         key = key << 9 | padded[i:i + len(data)]
-    size, levels = 7, []
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        order, keys = ordered(key, key_bits)
         rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.append(1, ordered[1:] != ordered[:-1]))
+        rank[order] = np.cumsum(np.append(1, keys[1:] != keys[:-1]))
         levels.append((size, rank.astype(np.int32)))
-        if size >= depth:
+        if size >= depth or rank[order[-1]] == len(data):
             return order, levels
-        beyond = np.zeros(len(data), np.int64)
-        beyond[:-size] = rank[size:]
-        key, size = rank * (len(data) + 1) + beyond, size * 2
+        key = rank << bits
+        key[:-size] |= rank[size:]
+        key_bits, size = 2 * bits, size * 2
 
 
 def long_matches(segments: list[bytes]) -> list[list[tuple[int, int]]]:
@@ -143,7 +151,7 @@ def long_matches(segments: list[bytes]) -> list[list[tuple[int, int]]]:
     one, other = order[ends], order[ends + 1]
     left = np.repeat(first + length, length + 1) - np.arange(len(data))  # bytes up to the end of the segment
     match = np.zeros(len(ends), np.int64)
-    for size, rank in [*reversed(levels), *[(1, data)] * 6]:
+    for size, rank in [*reversed(levels), *[(1, data)] * 3]:
         a, b = one + match, other + match
         same = (a < len(data)) & (b < len(data))
         same[same] = rank[a[same]] == rank[b[same]]
