@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tidewatch.llm import queries
+from tidewatch.llm import quality_rules, queries
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -125,6 +125,32 @@ def test_rule_counts_of_whole_texts(spark, odd, documents):
         assert not (failed and r["kept"])
 
 
+def test_cutoff_report_counts_what_the_rules_reject(spark, sf01):
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
+    langs = {r["doc_id"]: r["lang"] or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").select(
+        "doc_id", "lang").collect()}
+    expected = {lang: Counter() for lang in langs.values()}
+    for r in queries.apply_quality_rules(spark, sf01).where("not base_failed").collect():
+        kind = {1: "good", 0: "bad"}.get(labels.get(r["doc_id"]))
+        for name, rejected in (("texts", "rejected"), (kind, f"{kind}_rejected")):
+            expected[langs[r["doc_id"]]].update({name: 1, rejected: int(not r["kept"])})
+    rows = queries.report_rule_cutoffs(spark, sf01).collect()
+    assert {r["lang"] for r in rows} == set(expected) and len(rows) == len(expected)
+    assert any(r["cutoff"] for r in rows)
+    for r in rows:
+        counts = expected[r["lang"]]
+        assert all(r[c] == counts[c] for c in ("texts", "rejected", "good", "good_rejected", "bad", "bad_rejected"))
+        assert r["false_rejection_rate"] == (counts["good_rejected"] / counts["good"] if counts["good"] else None)
+        assert r["cutoff"] is not None or r["rejected"] == 0
+
+
+def test_cutoff_report_of_an_empty_table(spark, odd):
+    nothing = queries.count_texts(spark, odd).limit(0)
+    labels = spark.read.parquet(f"{odd}/labels.parquet")
+    cutoffs = quality_rules.fit_cutoffs(nothing, labels)
+    assert quality_rules.cutoff_report(nothing, labels, cutoffs).count() == 0
+
+
 def test_language_scores_leave_one_fold_out(spark, odd, documents):
     rows = typed(queries.score_language(spark, odd), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                                      "train_tokens bigint, base_score double, score double")

@@ -134,20 +134,51 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, er
     return kept.groupBy("stratum").agg(F.max_by("cutoff", F.struct("bad", "cutoff")).alias("cutoff"))
 
 
-def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
-                label_col: str = "quality", **limits: float) -> DataFrame:
-    """(stratum, cutoff) of each stratum that has one, stored, from stored counts (id, stratum, counts) and ``labels`` (id, 1 for good texts, 0 for bad ones).
+def labelled_severities(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
+                        label_col: str = "quality") -> DataFrame:
+    """(stratum, severity, good) of the labelled texts that pass the base rule; those that fail it are not a cutoff's to judge.
 
-    Null ids and labels are left out, repeated label rows count once, and texts
-    that fail the base rule are not the cutoff's to judge.
+    ``counted`` has (id, stratum, counts), ``labels`` the id and 1 for good texts, 0
+    for bad ones. Null ids and labels are left out, repeated label rows count
+    once, and a null stratum is an empty one.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("good")).distinct()
     narrow = counted.where(~base_failed(F.col("counts"))).select(
         F.col(id_col).alias("_id"), F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"),
         severity(F.col("counts")).alias("severity"))
-    return materialize(certified_cutoffs(narrow.join(known, "_id").select("stratum", "severity", "good"), **limits),
-                       "cutoffs")
+    return narrow.join(known, "_id").select("stratum", "severity", "good")
+
+
+def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
+                label_col: str = "quality", **limits: float) -> DataFrame:
+    """(stratum, cutoff) of each stratum that has one, stored; see ``labelled_severities`` for the arguments."""
+    return materialize(certified_cutoffs(
+        labelled_severities(counted, labels, id_col, stratum_col, label_col), **limits), "cutoffs")
+
+
+def cutoff_report(counted: DataFrame, labels: DataFrame, cutoffs: DataFrame, id_col: str = "doc_id",
+                  stratum_col: str = "lang", label_col: str = "quality") -> DataFrame:
+    """What each stratum's cutoff does: one row for every stratum of ``counted``.
+
+    ``texts`` and ``rejected`` cover all texts that pass the base rule;
+    ``good``, ``good_rejected``, ``bad`` and ``bad_rejected`` the labelled ones
+    among them. ``false_rejection_rate`` is null without good texts, ``cutoff``
+    where none was certified and the stratum rejects nothing.
+    """
+    judged = counted.select(F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"), base_failed(
+        F.col("counts")).alias("failed"), severity(F.col("counts")).alias("severity"))
+    over = F.coalesce(F.col("severity") > F.col("cutoff"), F.lit(False))
+    every = judged.join(cutoffs, "stratum", "left").groupBy("stratum").agg(
+        F.any_value("cutoff").alias("cutoff"), F.count_if(~F.col("failed")).alias("texts"),
+        F.count_if(~F.col("failed") & over).alias("rejected"))
+    good = F.col("good")
+    known = labelled_severities(counted, labels, id_col, stratum_col, label_col).join(
+        cutoffs, "stratum", "left").groupBy("stratum").agg(
+        F.count_if(good).alias("good"), F.count_if(good & over).alias("good_rejected"),
+        F.count_if(~good).alias("bad"), F.count_if(~good & over).alias("bad_rejected"))
+    return every.join(known, "stratum", "left").na.fill(0, ["good", "good_rejected", "bad", "bad_rejected"]).withColumn(
+        "false_rejection_rate", F.try_divide("good_rejected", "good"))
 
 
 def add_cutoff(counted: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") -> DataFrame:

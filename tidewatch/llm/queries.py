@@ -85,10 +85,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         "component_id")
 
 
+def count_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality rules' counts of every document, stored."""
+    docs = read_table(spark, data_dir, "documents")
+    return materialize(docs.select("doc_id", "lang", quality_rules.text_counts().alias("counts")), "counts")
+
+
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents")
-    counted = materialize(docs.select("doc_id", "lang", quality_rules.text_counts().alias("counts")), "counts")
+    counted = count_texts(spark, data_dir)
     cutoffs = quality_rules.fit_cutoffs(counted, read_table(spark, data_dir, "labels"))
     return quality_rules.add_cutoff(counted, cutoffs).select(
         "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",
@@ -97,6 +102,13 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_rules.severity(F.col("counts")).alias("severity"), "cutoff")
 
 
+def report_rule_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's cutoff of the quality rules, with the labelled good texts that it rejects."""
+    counted, labels = count_texts(spark, data_dir), read_table(spark, data_dir, "labels")
+    return quality_rules.cutoff_report(counted, labels, quality_rules.fit_cutoffs(counted, labels)).withColumnRenamed(
+        "stratum", "lang")
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of near-duplicates and group of every embedding."""
     found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
