@@ -28,12 +28,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import Memo, lower_words, portions, short_batches, utf8
+from tidewatch.llm.words import portions, short_batches, utf8
 from tidewatch.operators.joins import materialize
 
 LONGEST = 4  # words of a context
@@ -47,11 +49,21 @@ PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x16566
                                  0x27D4EB2F165667C5)]
 
 
-def number_words(texts: pd.Series) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each text's words and its end as numbers, and the signed 64-bit hash that stands for each number."""
-    number = Memo(lambda word: len(number), limit=1 << 62)
-    found = [np.fromiter(map(number.__getitem__, [*lower_words(t), END]), np.int32) for t in texts]
-    return found, np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
+def number_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' words in one row, each text between a start and an end, as numbers; the text of each; and what each number stands for, a signed 64-bit hash."""
+    lower = pc.ascii_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    split = pc.ascii_split_whitespace(lower)
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    number, text = coded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
+    found = keys[number] != END_KEY  # white space at a text's border leaves an empty string
+    length = np.bincount(text[found], minlength=len(texts)) + 2
+    after = np.cumsum(length)
+    row = np.full(length.sum(), -1, np.int32)
+    row[after - length], row[after - 1] = len(words), len(words) + 1
+    row[row < 0] = number[found]
+    return row, np.repeat(np.arange(len(texts)), length), np.append(keys, [START_KEY, END_KEY])
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -59,8 +71,10 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches, max_bytes=16 << 20):
-            found, keys = number_words(batch["text"])
-            yield pd.DataFrame({"word": keys, "n": np.bincount(np.concatenate(found))})
+            row, _, keys = number_words(batch["text"])
+            n = np.bincount(row, minlength=len(keys))
+            counted = (n > 0) & (keys != START_KEY)
+            yield pd.DataFrame({"word": keys[counted], "n": n[counted]})
 
     return short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
         count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -82,11 +96,12 @@ def run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _line_up(found: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' word numbers in one row, each text after the number ``start``, and the text of each."""
-    first = np.array([start], np.int32)
-    return np.concatenate([x for f in found for x in (first, f)]), np.repeat(
-        np.arange(len(found)), [len(f) + 1 for f in found])
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, and how often it occurs."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
 
 
 @dataclass
@@ -119,9 +134,8 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches, max_bytes=16 << 20):
-            found, words = number_words(batch["text"])
-            each, text = _line_up(found, len(words))
-            keys = np.append(words, START_KEY)[each]
+            row, text, words = number_words(batch["text"])
+            keys = words[row]
             for length in range(2, longest + 1):
                 if length == shortest:
                     frequent = shared.value.has(keys)
@@ -131,7 +145,7 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
                     continue
                 frequent = frequent[:-1] & frequent[1:]
                 at = np.flatnonzero(frequent & (text[:len(keys)] == text[length - 1:]))
-                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                first, n = tally(keys[at])
                 yield pd.DataFrame({"length": np.int32(length), "context": context[at[first]],
                                     "suffix": suffix[at[first]], "n": n})
 
@@ -254,9 +268,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         listed = shared.value
         row = TaskContext.get().partitionId() << 32
         for batch in portions(batches, max_bytes=4 << 20):
-            found, words = number_words(batch["text"])
-            each, text = _line_up(found, len(words))
-            words = np.append(words, START_KEY)
+            each, text, words = number_words(batch["text"])
             known, base, total = (np.zeros(len(batch)) for _ in range(3))
             others = []
             keys = words[each]
@@ -281,7 +293,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
             order = np.argsort(of, kind="stable")
             yield pd.DataFrame({
                 "row": np.arange(row, row + len(batch)), "id": batch["id"], "training": batch["training"],
-                "n_tokens": [len(f) for f in found], "n_listed": known.astype(np.int64), "base": base, "score": total,
+                "n_tokens": np.bincount(text, minlength=len(batch)) - 1, "n_listed": known.astype(np.int64), "base": base, "score": total,
                 "others": np.split(keys[order], np.cumsum(np.bincount(of, minlength=len(batch)))[:-1])})
             row += len(batch)
 
