@@ -41,6 +41,7 @@ from tidewatch.operators.joins import materialize
 LONGEST = 4  # words of a context
 MIN_COUNT = 4  # occurrences from which a run of words can be part of the tree
 LISTED = 2 ** 19
+RANGE_TOKENS = 2 ** 21
 MAP_BITS = 21  # the bit map has 2 ** MAP_BITS numbers of 64 bits
 END = b""  # no word is empty
 END_KEY = np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64)
@@ -96,12 +97,12 @@ def run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, and how often it occurs."""
+def tally(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in the order of the keys, and the sum of its ``n``."""
     order = np.argsort(keys)
     ordered = keys[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
-    return order[first], np.diff(np.append(first, len(keys)))
+    return order[first], np.add.reduceat(n[order], first) if len(keys) else n
 
 
 @dataclass
@@ -124,16 +125,21 @@ def bit_map(table: DataFrame) -> BitMap:
     return BitMap(bits)
 
 
-def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int, text_col: str = "text") -> DataFrame:
+def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int, tokens: int,
+               text_col: str = "text") -> DataFrame:
     """(length, context, suffix, n) of the runs that occur ``MIN_COUNT`` times or more.
 
     ``shorter`` has the keys of all such runs with one word less than
-    ``shortest``: a run can't occur more often than its parts.
+    ``shortest``: a run can't occur more often than its parts. Most runs are rare,
+    so they don't travel as rows: each task packs its counts into one array for each
+    range of keys, and a range has about ``RANGE_TOKENS`` of the ``tokens`` in
+    ``docs`` at any size of the corpus.
     """
+    bits = max(1, math.ceil(math.log2(max(tokens, 1) / RANGE_TOKENS)))
     shared = docs.sparkSession.sparkContext.broadcast(bit_map(shorter))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches, max_bytes=16 << 20):
+        for batch in portions(batches):
             row, text, words = number_words(batch["text"])
             keys = words[row]
             for length in range(2, longest + 1):
@@ -145,13 +151,24 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
                     continue
                 frequent = frequent[:-1] & frequent[1:]
                 at = np.flatnonzero(frequent & (text[:len(keys)] == text[length - 1:]))
-                first, n = tally(keys[at])
-                yield pd.DataFrame({"length": np.int32(length), "context": context[at[first]],
-                                    "suffix": suffix[at[first]], "n": n})
+                first, n = tally(keys[at], np.ones(len(at), np.int32))
+                at = at[first]
+                part = keys[at] >> (64 - bits)
+                cuts = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
+                yield pd.DataFrame({"length": np.int32(length), "part": part[cuts]} | {
+                    name: [x.tobytes() for x in np.split(values, cuts[1:])]
+                    for name, values in (("context", context[at]), ("suffix", suffix[at]), ("n", n.astype(np.int32)))})
+
+    def add(packed: pd.DataFrame) -> pd.DataFrame:
+        context, suffix, n = (np.frombuffer(b"".join(packed[name]), kind) for name, kind in (
+            ("context", np.int64), ("suffix", np.int64), ("n", np.int32)))
+        first, n = tally(run_keys(context, suffix), n.astype(np.int64))
+        first, n = first[n >= MIN_COUNT], n[n >= MIN_COUNT]
+        return pd.DataFrame({"length": packed["length"].iloc[0], "context": context[first], "suffix": suffix[first], "n": n})
 
     return short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
-        count, "length int, context long, suffix long, n long").groupBy("length", "context", "suffix").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+        count, "length int, part long, context binary, suffix binary, n binary").groupBy("length", "part").applyInPandas(
+        add, "length int, context long, suffix long, n long")
 
 
 def _grow(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -217,8 +234,8 @@ def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> tup
             "after"))
         return level
 
-    shorter = add(count_runs(docs, shorter, 2, 2, text_col), shorter)
-    longer = materialize(count_runs(docs, shorter, 3, LONGEST + 1, text_col), "longer-runs")
+    shorter = add(count_runs(docs, shorter, 2, 2, totals.tokens, text_col), shorter)
+    longer = materialize(count_runs(docs, shorter, 3, LONGEST + 1, totals.tokens, text_col), "longer-runs")
     for length in range(3, LONGEST + 2):
         shorter = add(longer.where(F.col("length") == length), shorter)
     tree = parts[0]
