@@ -41,7 +41,10 @@ from tidewatch.operators.joins import materialize
 LONGEST = 4  # words of a context
 MIN_COUNT = 4  # occurrences from which a run of words can be part of the tree
 LISTED = 2 ** 19
-RANGE_TOKENS = 2 ** 21
+RANGE_TOKENS = 2 ** 19
+PORTION = 4 << 20  # bytes of text that a task handles at a time
+# Lengths of the runs counted in each pass over the texts. Short runs have a pass each, as their counts rule out most longer ones.
+PASSES = ((2, 2), (3, 3), (4, LONGEST + 1))
 MAP_BITS = 21  # the bit map has 2 ** MAP_BITS numbers of 64 bits
 END = b""  # no word is empty
 END_KEY = np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64)
@@ -71,7 +74,7 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n): occurrences of each word hash, with one end for every row."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches, max_bytes=16 << 20):
+        for batch in portions(batches, max_bytes=PORTION):
             row, _, keys = number_words(batch["text"])
             n = np.bincount(row, minlength=len(keys))
             counted = (n > 0) & (keys != START_KEY)
@@ -139,7 +142,7 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
     shared = docs.sparkSession.sparkContext.broadcast(bit_map(shorter))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches):
+        for batch in portions(batches, max_bytes=PORTION):
             row, text, words = number_words(batch["text"])
             keys = words[row]
             for length in range(2, longest + 1):
@@ -234,10 +237,10 @@ def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> tup
             "after"))
         return level
 
-    shorter = add(count_runs(docs, shorter, 2, 2, totals.tokens, text_col), shorter)
-    longer = materialize(count_runs(docs, shorter, 3, LONGEST + 1, totals.tokens, text_col), "longer-runs")
-    for length in range(3, LONGEST + 2):
-        shorter = add(longer.where(F.col("length") == length), shorter)
+    for shortest, longest in PASSES:
+        runs = materialize(count_runs(docs, shorter, shortest, longest, totals.tokens, text_col), "counted-runs")
+        for length in range(shortest, longest + 1):
+            shorter = add(runs.where(F.col("length") == length), shorter)
     tree = parts[0]
     for part in parts[1:]:
         tree = tree.unionByName(part)
@@ -284,7 +287,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         listed = shared.value
         row = TaskContext.get().partitionId() << 32
-        for batch in portions(batches, max_bytes=4 << 20):
+        for batch in portions(batches, max_bytes=PORTION):
             each, text, words = number_words(batch["text"])
             known, base, total = (np.zeros(len(batch)) for _ in range(3))
             others = []
