@@ -101,11 +101,11 @@ def run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
 
 
 def tally(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, in the order of the keys, and the sum of its ``n``."""
+    """A position of each distinct key, in the order of the keys, and the sum of its ``n``; there is at least one key."""
     order = np.argsort(keys)
     ordered = keys[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
-    return order[first], np.add.reduceat(n[order], first) if len(keys) else n
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order[first], np.add.reduceat(n[order], first)
 
 
 @dataclass
@@ -154,6 +154,8 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
                     continue
                 frequent = frequent[:-1] & frequent[1:]
                 at = np.flatnonzero(frequent & (text[:len(keys)] == text[length - 1:]))
+                if not len(at):
+                    continue
                 first, n = tally(keys[at], np.ones(len(at), np.int32))
                 at = at[first]
                 part = keys[at] >> (64 - bits)
