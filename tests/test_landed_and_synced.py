@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tidewatch.operators.alert_context import alert_container_context
+from tidewatch.operators.alert_context import _covered, alert_container_context
 from tidewatch.plans import triage
 from tidewatch.plans.alerts import alert_report_csv
 from tidewatch.plans.feed_sync import run_feed_sync
@@ -43,6 +43,26 @@ def test_alert_context_counts_each_event_once_within_the_span(spark):
         assert got[i][1:] == (agent, 0, [], [], None, None)
 
 
+def test_alert_spans_are_covered_once_by_few_blocks(spark):
+    spans = [(first, first + minutes) for first in (-70, 0, 5, 63, 1000) for minutes in (0, 1, 2, 7, 9, 64, 130, 1440)]
+    rows = _covered(spark.createDataFrame([("a", 1000 * i, *s) for i, s in enumerate(spans)],
+                                          "agent_uuid string, end long, first long, last long")).collect()
+    for i, (first, last) in enumerate(spans):
+        blocks = [r for r in rows if r["end"] == 1000 * i]
+        assert sorted(m for r in blocks for m in range(r["at"], r["at"] + r["width"])) == list(range(first + 1, last))
+        assert all(r["at"] % r["width"] == 0 for r in blocks) and len(blocks) <= 50
+
+
+def test_alert_context_does_not_broadcast_spans_or_events(spark, capsys):
+    alerts = spark.createDataFrame([("x", ("h", "a"), DETECTED)],
+                                   "id string, asset struct<name string, agent_uuid string>, detected_at timestamp")
+    telemetry = spark.createDataFrame([(1, DETECTED, "a", "i", "c")],
+                                      "event_id long, ts timestamp, agent_uuid string, container_image string, cluster_name string")
+    alert_container_context(alerts, telemetry).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "Inner" in line]
+    assert len(joins) >= 3 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_feed_sync_touches_only_its_own_entries(spark, tmp_path):
     def day(d):
         return datetime(2026, 1, d, tzinfo=timezone.utc)

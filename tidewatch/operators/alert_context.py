@@ -2,10 +2,14 @@
 
 A busy host can have many alerts whose 24-hour spans overlap, so joining alerts to
 events would read its events once for each of them. Events are therefore
-summarised first, per agent and minute and per agent and hour. The span of an alert
-is covered by whole hours, the whole minutes left over at both ends, and the events
-of the two minutes that it cuts; each part is an equi-join with one row per agent
-and time, and only the last one looks at single events.
+summarised first, per agent and block of ``BLOCKS`` minutes. The span of an alert
+is covered by the largest blocks that fit, smaller ones towards both ends, and the
+events of the two minutes that it cuts; each part is an equi-join with one row per
+agent and time, and only the last one looks at single events.
+
+A span has dozens of blocks, and stored events take many times their file's size in
+memory. Spark's size estimates see neither, so these joins are told to shuffle
+both sides: otherwise it would collect one of them on the driver to broadcast it.
 
 Events delivered repeatedly count once. Nearly all deliveries of an event have the
 same time, so the event is counted in that minute. Events whose deliveries differ in
@@ -25,6 +29,7 @@ from tidewatch.operators.joins import materialize
 
 CONTEXT_SPAN = timedelta(hours=24)
 MINUTE = 60_000_000
+BLOCKS = (1, 8, 64)  # minutes; each divides the next
 
 
 def _bucket(of: str, width: int) -> Column:
@@ -32,6 +37,26 @@ def _bucket(of: str, width: int) -> Column:
     return F.expr(f"({of} - pmod({of}, {width})) div {width}")
 
 
+def _starts(first: Column, end: Column, width: int) -> Column:
+    """The blocks of ``width`` minutes from ``first`` up to ``end``, both borders of such blocks."""
+    starts = F.when(end > first, F.sequence(first, end - width, F.lit(width).cast("long"))).otherwise(
+        F.array().cast("array<long>"))
+    return F.transform(starts, lambda at: F.struct(F.lit(width).alias("width"), at.alias("at")))
+
+
+def _covered(spans: DataFrame) -> DataFrame:
+    """``spans`` with one row for each block (width, at) of the whole minutes between ``first`` and ``last``."""
+    parts, low, high = [], F.col("first") + 1, F.greatest(F.col("last"), F.col("first") + 1)
+    for width, larger in zip(BLOCKS, BLOCKS[1:]):
+        up, down = f"up_{larger}", f"down_{larger}"
+        spans = spans.withColumn(up, F.least(low + F.pmod(-low, F.lit(larger)), high))
+        spans = spans.withColumn(down, F.greatest(high - F.pmod(high, F.lit(larger)), up))
+        parts += [_starts(low, F.col(up), width), _starts(F.col(down), high, width)]
+        low, high = F.col(up), F.col(down)
+    parts.append(_starts(low, high, BLOCKS[-1]))
+    return spans.select("agent_uuid", "end", F.inline(F.concat(*parts)))
+
+
 def _merged(sets: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(sets)))
 
@@ -66,34 +91,29 @@ def alert_container_context(alerts: DataFrame, telemetry: DataFrame, span: timed
     minutes = materialize(deliveries.groupBy("agent_uuid", "minute").agg(
         *summary, F.collect_set("container_image").alias("images"), F.collect_set("cluster").alias("clusters")),
         "alert-minutes")
-    hours = minutes.groupBy("agent_uuid", _bucket("minute", 60).alias("bucket")).agg(
-        *summary, _merged("images").alias("images"), _merged("clusters").alias("clusters"))
-    summaries = hours.withColumn("width", F.lit("hour")).unionByName(
-        minutes.withColumnRenamed("minute", "bucket").withColumn("width", F.lit("minute")))
+    summaries = minutes.select("agent_uuid", F.lit(1).alias("width"), F.col("minute").alias("at"), "n", "us", "images", "clusters")
+    for width in BLOCKS[1:]:
+        summaries = summaries.unionByName(minutes.groupBy(
+            "agent_uuid", (F.col("minute") - F.pmod("minute", F.lit(width))).alias("at")).agg(
+            *summary, _merged("images").alias("images"), _merged("clusters").alias("clusters")).withColumn("width", F.lit(width)))
 
-    # Minutes cut by the span's ends, whole minutes between them, and whole hours within those.
+    # Minutes cut by the span's ends, and blocks of whole minutes between them.
     cut = spans.withColumn("first", _bucket("start", MINUTE)).withColumn("last", _bucket("end", MINUTE))
-    cut = cut.withColumn("first_hour", _bucket("first", 60) + 1).withColumn(
-        "end_hour", F.greatest(_bucket("last", 60), "first_hour"))
-    whole = cut.select("agent_uuid", "start", "end", F.explode(F.expr("""concat(
-        transform(if(end_hour > first_hour, sequence(first_hour, end_hour - 1), array()), h -> struct('hour' as width, h as bucket)),
-        transform(if(last - first > 1, filter(sequence(first + 1, last - 1), m -> m < 60 * first_hour or m >= 60 * end_hour),
-                     array()), m -> struct('minute' as width, m as bucket)))""")).alias("part")).select(
-        "agent_uuid", "start", "end", "part.*")
-    found = whole.join(summaries, ["agent_uuid", "width", "bucket"]).select(
+    found = _covered(cut).hint("merge").join(summaries, ["agent_uuid", "width", "at"]).select(
         "agent_uuid", "end", "n", "us", "images", "clusters")
 
     within = (F.col("us") > F.col("start")) & (F.col("us") <= F.col("end"))
     edges = cut.select("agent_uuid", "start", "end", F.explode(F.array_distinct(F.array("first", "last"))).alias("minute"))
-    single = edges.join(deliveries, ["agent_uuid", "minute"]).where(within).groupBy("agent_uuid", "end").agg(
+    single = edges.hint("merge").join(deliveries, ["agent_uuid", "minute"]).where(within).groupBy("agent_uuid", "end").agg(
         *summary, F.collect_set("container_image").alias("images"), F.collect_set("cluster").alias("clusters"))
 
     # Each delivery of a moved event counts where no earlier one lies in the span.
-    hour = _bucket("minute", 60).alias("hour")
-    moved = deliveries.where("moved").select("agent_uuid", "event_id", "us", hour)
-    hourly = cut.select("agent_uuid", "start", "end", F.explode(F.sequence(
-        _bucket("first", 60), _bucket("last", 60))).alias("hour"))
-    moved = hourly.join(moved, ["agent_uuid", "hour"]).where(within).groupBy("agent_uuid", "end").agg(
+    # Periods as long as the span: it reaches into two of them at most.
+    period = width_micros(span)
+    moved = deliveries.where("moved").select("agent_uuid", "event_id", "us", _bucket("us", period).alias("period"))
+    periods = cut.select("agent_uuid", "start", "end", F.explode(F.array_distinct(F.array(
+        _bucket("start", period), _bucket("end", period)))).alias("period"))
+    moved = periods.hint("merge").join(moved, ["agent_uuid", "period"]).where(within).groupBy("agent_uuid", "end").agg(
         F.count_distinct("event_id").alias("moved"))
 
     context = found.unionByName(single).groupBy("agent_uuid", "end").agg(
