@@ -74,6 +74,14 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     assert got == {i: (v if v is not None else "") for i, v in enumerate(values)}
 
 
+def test_a_task_writes_many_rows_to_several_csv_files(spark, tmp_path):
+    path = str(tmp_path / "many.csv")
+    write_report(spark.range(0, 150_000, 1, 1).select(F.concat(F.lit("line\n"), "id").alias("cell")), path, ["cell"])
+    assert len(glob.glob(f"{path}/part-*")) == 2
+    back = read_report(spark, path, ["cell"])
+    assert (back.count(), back.distinct().count()) == (150_000, 150_000)
+
+
 def test_lookup_reader_validates(spark, tmp_path):
     good = spark.createDataFrame([("", 3), ("a", 2)], "agent_uuid string, event_count long")
     path = str(tmp_path / "counts.csv")

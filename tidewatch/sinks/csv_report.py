@@ -7,7 +7,8 @@ and lines end with CRLF.
 
 Output is a folder of part files, each with the header, written by the
 executors in parallel; Spark commits the folder atomically, so a failed job
-leaves no partial report behind.
+leaves no partial report behind. Quoted cells may hold line breaks, so a part file
+can't be split when it is read back; its rows are therefore limited.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_FILE = 100_000
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "lineSep": "\r\n",
@@ -51,7 +54,7 @@ def write_report(df: DataFrame, path: str, columns: list[str], header: list[str]
         raise ValueError("columns and header differ in length")
     cells = [F.col(c).cast("string").alias(h) for c, h in zip(columns, header)]
     writer_df = df.select(*cells, *[F.col(p) for p in (partition_by or [])])
-    writer = writer_df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    writer = writer_df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
