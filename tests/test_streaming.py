@@ -129,3 +129,13 @@ def test_replayed_batch_is_committed_once(spark, tmp_path):
     assert [r["x"] for r in st.read_batches(spark, root, 0).collect()] == [1]
     first.withColumn("_attempt", F.lit("2-dead")).write.mode("append").parquet(root + "/rows")  # died before logging
     assert st.read_batches(spark, root).count() == 2
+
+
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(6).repartition(6).write.parquet(landing)
+    arriving = st.read_landing(spark, landing, spark.range(1).schema, max_bytes_per_trigger=1 << 20)
+    run(arriving.writeStream.foreachBatch(lambda batch, batch_id: st.commit_batch(batch, out, batch_id)).option(
+        "checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    assert spark.read.parquet(f"{out}/_log").count() == 1
+    assert st.read_batches(spark, out).count() == 6

@@ -37,11 +37,13 @@ from tidewatch.sources.indicators import clean_lines
 
 
 def read_landing(spark: SparkSession, path: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+                 max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Rows of the files that land under ``path``.
+
+    A micro-batch takes waiting files up to ``max_bytes_per_trigger``. Each one
+    reads state and fixed tables anew, so their number must not follow that of the files.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
 
 
 def node_counts_query(events: DataFrame, window: TimeWindow, out_dir: str, checkpoint: str,
