@@ -355,3 +355,18 @@ def test_vector_links_match_all_pairs(spark):
     links = unit @ unit.T >= 0.95
     assert got.loc[range(300), "n_links"].tolist() == (links.sum(axis=1) - 1).tolist()
     assert (got.loc[900:, "n_links"] == 0).all() and got.loc[900:, "component_id"].tolist() == [900, 901, 902, 903, 904]
+
+
+def test_vector_tiles_in_pieces_and_rounds_find_every_link(spark, monkeypatch):
+    for name, value in (("PIECE", 16), ("LEAST_BYTES", 1), ("COPIES", 2)):
+        monkeypatch.setattr(embedding_dedup, name, value)
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.normal(size=(60, 12)), 4, axis=0) + rng.normal(scale=0.15, size=(240, 12))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    rounds = []
+    monkeypatch.setattr(embedding_dedup, "materialize", lambda df, name, store=embedding_dedup.materialize: (
+        rounds.append(name), store(df, name))[1])
+    got = embedding_dedup.near_duplicates(vectors, block_rows=40).toPandas().set_index("id").sort_index()
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    assert got["n_links"].tolist() == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert rounds.count("links") > 1

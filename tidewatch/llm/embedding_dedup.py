@@ -4,8 +4,11 @@ Equal vectors form one class, compared once whatever its size. The classes' unit
 vectors are rotated to their principal axes, computed from the second moments
 of all of them. Vectors with cosine t lie within r = sqrt(2 - 2 t) of each other, so a
 grid of width r over the two leading coordinates leaves only neighbouring cells
-to compare. Cells are dealt into blocks of bounded size, and every pair of
-neighbouring blocks is one tile.
+to compare. Cells are dealt into blocks, and every pair of neighbouring blocks is one
+tile. A vector travels once for each tile of its block, so blocks are as large as a
+task can hold, or a sixteenth of all vectors if that is less. The tiles are compared
+in several rounds: a round's copies take no more than ``COPIES`` times the vectors'
+own size, and they are deleted before the next one.
 
 Inside a tile the leading coordinates are multiplied first. What the others can
 still add is at most the product of the two suffix norms; rows and columns for
@@ -30,12 +33,16 @@ from pyspark.sql import functions as F
 from tidewatch.operators.components import connected_components
 from tidewatch.operators.joins import materialize
 
+BLOCK_BYTES = 16 << 20  # of a block's vectors in double precision
+PIECE = 2048  # rows and columns of a tile that are multiplied at once
+COPIES = 3
+LEAST_BYTES = 64 << 20  # copies of a round that are never too many
 STEPS = (8, 16, 32)  # leading coordinates after which hopeless rows and columns are dropped
 SLACK = 1e-9  # rounding allowance of the bounds; the final comparison has none
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    m = np.array(vectors.tolist(), dtype=np.float64)
+def _unit(vectors: list | np.ndarray) -> np.ndarray:
+    m = np.asarray(vectors, dtype=np.float64)
     return m / np.sqrt(np.einsum("ij,ij->i", m, m))[:, None]
 
 
@@ -46,7 +53,7 @@ def principal_axes(classes: DataFrame, dims: int) -> np.ndarray:
         total = np.zeros((dims, dims))
         for batch in batches:
             if len(batch):
-                u = _unit(batch["vector"])
+                u = _unit(batch["vector"].tolist())
                 total += u.T @ u
         yield pd.DataFrame({"m": [total.tobytes()]})
 
@@ -109,7 +116,7 @@ def _usable(vector: Column) -> Column:
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    threshold: float = 0.95, block_rows: int = 2048) -> DataFrame:
+                    threshold: float = 0.95, block_rows: int | None = None) -> DataFrame:
     """(id, n_links, component_id) for every row of ``vectors``.
 
     n_links counts the other rows with cosine >= ``threshold``; component_id is
@@ -120,6 +127,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     are not read.
     """
     vector = F.col(vector_col).cast("array<double>")
+    # Single precision is kept where the vectors have no more.
+    kind = np.dtype("f4" if dict(vectors.dtypes)[vector_col] == "array<float>" else "f8")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
     dims = rows.where(_usable(F.col("vector"))).agg(F.mode(F.size("vector"))).first()[0] or 1
     usable = _usable(F.col("vector")) & (F.size("vector") == dims) & F.col("id").isNotNull()
@@ -130,61 +139,76 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         F.min("id").alias("first_id"), F.count("*").alias("size"), F.any_value("vector").alias("vector")), "classes")
 
     axes = principal_axes(classes, dims)
+    n_classes = classes.count()
+    block_rows = block_rows or max(PIECE, min(n_classes // 16, BLOCK_BYTES // (8 * dims)))
     width = math.sqrt(2 - 2 * threshold) + SLACK
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                u = _unit(batch["vector"])
+                vectors = np.array(batch["vector"].tolist())
+                u = _unit(vectors)
                 cell = np.floor(u @ axes[:, :2] / width).astype(int)
                 yield pd.DataFrame({"first_id": batch["first_id"], "size": batch["size"], "x": cell[:, 0],
-                                    "y": cell[:, -1], "unit": [v.tobytes() for v in u]})
+                                    "y": cell[:, -1], "vector": [v.tobytes() for v in vectors.astype(kind)]})
 
     placed = materialize(classes.select("first_id", "size", "vector").mapInPandas(
-        place, "first_id long, size long, x int, y int, unit binary"), "cells")
+        place, "first_id long, size long, x int, y int, vector binary"), "cells")
     # Unit vectors fall into at most (2 / width + 2)^2 cells.
-    blocks_of = placed.groupBy("x", "y").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    dealt = placed.join(F.broadcast(blocks_of), ["x", "y"]).withColumn(
+    blocks_of = placed.groupBy("x", "y").agg(
+        F.ceil(F.count("*") / block_rows).alias("blocks"), F.count("*").alias("rows"))
+    dealt = placed.join(F.broadcast(blocks_of.drop("rows")), ["x", "y"]).withColumn(
         "block", F.struct("x", "y", F.pmod(F.xxhash64("first_id"), "blocks").alias("part")))
-    left = blocks_of.select("x", "y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"))
+    left = blocks_of.select("x", "y", (F.col("rows") / F.col("blocks")).alias("rows"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"))
     near = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                for dx, dy in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])).alias("d")
-    right = left.select(F.col("x").alias("bx"), F.col("y").alias("by"), F.col("part").alias("bpart"))
-    tiles = left.select("x", "y", "part", near).join(
+    right = left.select(F.col("x").alias("bx"), F.col("y").alias("by"), F.col("part").alias("bpart"),
+                        F.col("rows").alias("brows"))
+    tiles = left.select("x", "y", "part", "rows", near).join(
         right, (F.col("bx") == F.col("x") + F.col("d.dx")) & (F.col("by") == F.col("y") + F.col("d.dy"))).where(
         (F.col("x") != F.col("bx")) | (F.col("y") != F.col("by")) | (F.col("part") <= F.col("bpart")))
     tiles = materialize(tiles.select(F.struct("x", "y", "part").alias("a"),
                                      F.struct(F.col("bx").alias("x"), F.col("by").alias("y"),
-                                              F.col("bpart").alias("part")).alias("b")), "tiles")
+                                              F.col("bpart").alias("part")).alias("b"),
+                                     (F.col("rows") + F.col("brows")).alias("rows")), "tiles")
+    row_bytes = dims * kind.itemsize
+    copied = (tiles.agg(F.sum("rows")).first()[0] or 0) * row_bytes
+    rounds = max(1, math.ceil(copied / max(COPIES * n_classes * row_bytes, LEAST_BYTES)))
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        ids, sizes, units = [], [], []
-        for side in (a, b):
-            ids.append(side["first_id"].to_numpy())
-            sizes.append(side["size"].to_numpy())
-            units.append(np.frombuffer(b"".join(side["unit"]), np.float64).reshape(len(side), dims))
-        if not len(a) or not len(b):
-            return pd.DataFrame({"id": [], "other": [], "links": []})
-        links = linked_pairs(*units, axes, threshold)
-        same = bool((a["same"]).iloc[0])
-        if same:
-            order = np.argsort(ids[0]), np.argsort(ids[1])
-            links[order[0], order[1]] = False
-        counts = [(ids[0], links @ sizes[1])] + ([] if same else [(ids[1], sizes[0] @ links)])
-        forest = spanning_forest(links)
-        found = np.concatenate([n for _, n in counts])
+        same = len(a) > 0 and bool(a["same"].iloc[0])
+        sides = (a, a if same else b)
+        ids, sizes = ([side[name].to_numpy() for side in sides] for name in ("first_id", "size"))
+        units = [_unit(np.frombuffer(b"".join(side["vector"]), kind).reshape(len(side), dims)) for side in sides]
+        counts, forest = [np.zeros(len(side), np.int64) for side in sides], []
+        for i in range(0, len(ids[0]), PIECE):
+            for j in range(i if same else 0, len(ids[1]), PIECE):
+                rows, cols = slice(i, i + PIECE), slice(j, j + PIECE)
+                links = linked_pairs(units[0][rows], units[1][cols], axes, threshold)
+                if same and i == j:
+                    np.fill_diagonal(links, False)
+                else:
+                    counts[1][cols] += sizes[0][rows] @ links
+                counts[0][rows] += links @ sizes[1][cols]
+                forest += [(ids[0][i + row], ids[1][j + col]) for row, col in spanning_forest(links)]
+        total = np.concatenate(counts)
         return pd.concat([
-            pd.DataFrame({"id": np.concatenate([i for i, _ in counts])[found > 0], "links": found[found > 0]}),
-            pd.DataFrame({"id": [ids[0][i] for i, _ in forest], "other": [ids[1][j] for _, j in forest]}),
+            pd.DataFrame({"id": np.concatenate(ids)[total > 0], "links": total[total > 0]}),
+            pd.DataFrame(forest, columns=["id", "other"]),
         ]).astype({"id": "Int64", "links": "Int64", "other": "Int64"})[["id", "other", "links"]]
 
-    def side(name: str) -> DataFrame:
-        return dealt.select("block", "first_id", "size", "unit").join(
-            tiles.withColumn("same", F.col("a") == F.col("b")), F.col("block") == F.col(name)).select(
-            F.xxhash64("a", "b"), "first_id", "size", "unit", "same").toDF("tile", "first_id", "size", "unit", "same")
-
-    found = materialize(side("a").groupBy("tile").cogroup(side("b").groupBy("tile")).applyInPandas(
-        compare, "id long, other long, links long"), "links")
+    def side(name: str, tiles: DataFrame) -> DataFrame:
+        return dealt.select("block", "first_id", "size", "vector").join(
+            F.broadcast(tiles), F.col("block") == F.col(name)).select(
+            F.xxhash64("a", "b"), "first_id", "size", "vector", F.col("a") == F.col("b")).toDF(
+            "tile", "first_id", "size", "vector", "same")
+
+    found = None
+    for i in range(rounds):
+        now = tiles.where(F.pmod(F.xxhash64("a", "b"), F.lit(rounds)) == i)
+        part = materialize(side("a", now).groupBy("tile").cogroup(side("b", now.where("a <> b")).groupBy("tile")).applyInPandas(
+            compare, "id long, other long, links long"), "links")
+        found = part if found is None else found.unionByName(part)
 
     counts = found.where("links is not null").groupBy("id").agg(F.sum("links").alias("links"))
     member = connected_components(found.where("other is not null").select(
