@@ -244,6 +244,26 @@ def test_rare_words_have_contexts_of_their_own(spark):
     assert score[100] > score[101] + 10
 
 
+def test_language_scores_in_rounds(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(i % 50 or None, " ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(60))))
+            for i in range(200)]
+    docs = spark.createDataFrame([*rows, *rows[:9], (7, None)], "doc_id long, text string")
+    training = F.col("doc_id") % 3 > 0
+
+    def scores():
+        scored = suffix_tree_lm.score_documents(docs, training)
+        # Each round's shuffles are over and deleted.
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+        return sorted(([r["id"] or 0, *r[2:]] for r in scored.collect()))
+
+    at_once = scores()
+    monkeypatch.setattr(suffix_tree_lm, "LISTED", 1)  # no run is broadcast
+    in_rounds = scores()
+    assert len(in_rounds) == len(rows) + 10
+    assert np.array(in_rounds) == pytest.approx(np.array(at_once))
+
+
 def test_classifier_on_held_out_rows(spark, odd_docs):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))

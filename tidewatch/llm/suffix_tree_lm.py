@@ -17,7 +17,8 @@ ends at it or just before it. So the model is one distributed table of runs and
 what each adds to a text, and scoring is a join. It grows with the corpus: no limit
 is a share of the input. Only to save work, runs that make up at least one in
 ``LISTED`` of all tokens are broadcast, and a bit map of fixed size keeps most runs
-that aren't in the table out of the joins.
+that aren't in the table out of the joins. Texts are scored in rounds, so that the
+runs on their way to the table take a bounded share of the input's size on disk.
 """
 
 from __future__ import annotations
@@ -36,16 +37,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.words import portions, short_batches, utf8
-from tidewatch.operators.joins import materialize
+from tidewatch.operators.joins import materialize, shuffle_cleanup
 
 LONGEST = 4  # words of a context
 MIN_COUNT = 4  # occurrences from which a run of words can be part of the tree
 LISTED = 2 ** 19
 RANGE_TOKENS = 2 ** 19
+ROUND_RUNS = 0.25  # runs that a round of scoring looks up in the distributed table, for each training token
+RANGE_RUNS = 2 ** 21  # of these, in a range of keys
 PORTION = 4 << 20  # bytes of text that a task handles at a time
 # Lengths of the runs counted in each pass over the texts. Short runs have a pass each, as their counts rule out most longer ones.
 PASSES = ((2, 2), (3, 3), (4, LONGEST + 1))
 MAP_BITS = 21  # the bit map has 2 ** MAP_BITS numbers of 64 bits
+RUN_TYPES = {"key": np.int64, "adds": np.float64, "count": np.int64}
+SUMS = "row long, id long, has_id boolean, training boolean, n_tokens long, n_known long, base double, score double"
+SUM_COLUMNS = [column.split()[0] for column in SUMS.split(", ")]
 END = b""  # no word is empty
 END_KEY = np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64)
 START_KEY = np.uint64(xxhash.xxh64_intdigest(b" ")).astype(np.int64)  # nor has one a space
@@ -121,8 +127,9 @@ class BitMap:
 
 def bit_map(table: DataFrame) -> BitMap:
     """The bit map of the column ``key``."""
-    rows = table.groupBy(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    with shuffle_cleanup(table.sparkSession):
+        rows = table.groupBy(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("at")).agg(
+            F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(1 << MAP_BITS, np.int64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return BitMap(bits)
@@ -130,7 +137,7 @@ def bit_map(table: DataFrame) -> BitMap:
 
 def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int, tokens: int,
                text_col: str = "text") -> DataFrame:
-    """(length, context, suffix, n) of the runs that occur ``MIN_COUNT`` times or more.
+    """(length, context, suffix, n) of the runs that occur ``MIN_COUNT`` times or more, stored.
 
     ``shorter`` has the keys of all such runs with one word less than
     ``shortest``: a run can't occur more often than its parts. Most runs are rare,
@@ -171,9 +178,11 @@ def count_runs(docs: DataFrame, shorter: DataFrame, shortest: int, longest: int,
         first, n = first[n >= MIN_COUNT], n[n >= MIN_COUNT]
         return pd.DataFrame({"length": packed["length"].iloc[0], "context": context[first], "suffix": suffix[first], "n": n})
 
-    return short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
+    counted = materialize(short_batches(docs).select(utf8(text_col).alias("text")).mapInPandas(
         count, "length int, part long, context binary, suffix binary, n binary").groupBy("length", "part").applyInPandas(
-        add, "length int, context long, suffix long, n long")
+        add, "length int, context long, suffix long, n long"), "counted-runs")
+    shared.destroy()  # every executor has a copy on disk
+    return counted
 
 
 def _grow(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -240,7 +249,7 @@ def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> tup
         return level
 
     for shortest, longest in PASSES:
-        runs = materialize(count_runs(docs, shorter, shortest, longest, totals.tokens, text_col), "counted-runs")
+        runs = count_runs(docs, shorter, shortest, longest, totals.tokens, text_col)
         for length in range(shortest, longest + 1):
             shorter = add(runs.where(F.col("length") == length), shorter)
     tree = parts[0]
@@ -252,21 +261,49 @@ def train(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> tup
 
 
 @dataclass
-class Listed:
-    """The runs that are broadcast: keys in order, what each adds to a text, and the counts of single words (others: 0)."""
+class Runs:
+    """Runs of the tree: keys in order, what each adds to a text, and the counts of single words (others: 0)."""
 
     keys: np.ndarray
     adds: np.ndarray
     counts: np.ndarray
-    all: BitMap  # of the whole tree
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions in ``keys``; -1 for runs that aren't listed."""
+        """Positions in ``keys``; -1 for other runs."""
         if not len(self.keys):
             return np.full(len(keys), -1)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, -1)
 
+    def sums(self, at: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+        """For each text, over its runs at positions ``at``: single words, their base scores, and what all runs add."""
+        counts = self.counts[at]
+        return np.array([np.bincount(text, x, texts) for x in (counts > 0, np.log10(counts + 1.0), self.adds[at])])
+
+
+def _pack_runs(runs: pd.DataFrame) -> pd.DataFrame:
+    """The runs of one range of keys, in order, as one row."""
+    ordered = runs.sort_values("key")
+    return pd.DataFrame({"part": runs["part"].iloc[:1]} | {
+        name: [ordered[name].to_numpy(kind).tobytes()] for name, kind in RUN_TYPES.items()})
+
+
+def _look_up(texts: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+    """What the runs of one range of keys add to each text; rows about whole texts pass through."""
+    tree = Runs(*(np.frombuffer(b"".join(runs[name]), kind) for name, kind in RUN_TYPES.items()))
+    packed = texts["keys"].notna()
+    found = [texts.loc[~packed, SUM_COLUMNS]]
+    for row, keys, text in zip(*(texts.loc[packed, name] for name in ("row", "keys", "texts"))):
+        at, text = tree.find(np.frombuffer(keys, np.int64)), np.frombuffer(text, np.int32)
+        text, at = text[at >= 0], at[at >= 0]
+        if len(at):
+            known, base, score = tree.sums(at, text, text.max() + 1)
+            some = np.unique(text)
+            found.append(pd.DataFrame({"row": row + some.astype(np.int64), "id": 0, "has_id": False, "training": False,
+                                       "n_tokens": 0, "n_known": known[some].astype(np.int64), "base": base[some],
+                                       "score": score[some]}))
+    return pd.concat(found, ignore_index=True)
+
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, training, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
@@ -280,58 +317,73 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     learned = docs.where(training)
     tree, totals = train(learned, materialize(count_words(learned, text_col), "vocabulary"), text_col)
     tree = tree.select("key", "n", (F.col("own") + F.col("after")).alias("adds"),
-                       F.when(F.col("word"), F.col("n")).alias("count"))
-    top = tree.where(F.col("n") * LISTED >= totals.tokens).toArrow().to_pandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast(Listed(
-        top["key"].to_numpy(np.int64), top["adds"].to_numpy(float), top["count"].fillna(0).to_numpy(np.int64),
-        bit_map(tree)))
+                       F.when(F.col("word"), F.col("n")).otherwise(0).alias("count"))
+    is_listed = F.col("n") * LISTED >= totals.tokens
+    top = tree.where(is_listed).toArrow().to_pandas().sort_values("key")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (Runs(*(top[name].to_numpy(kind) for name, kind in RUN_TYPES.items())), bit_map(tree)))
+
+    # What the training texts look up in the distributed table; other texts have no more such runs for each token.
+    others = tree.where(~is_listed)
+    looked_up = others.agg(F.sum("n")).first()[0] or 0
+    rounds = max(1, math.ceil(looked_up / (ROUND_RUNS * max(totals.tokens, 1))))
+    bits = max(1, math.ceil(math.log2(max(looked_up, 1) / rounds / RANGE_RUNS)))
+    ranges = materialize(others.select(F.shiftright("key", 64 - bits).alias("part"), *RUN_TYPES).groupBy("part").applyInPandas(
+        _pack_runs, "part long, key binary, adds binary, count binary"), "ranges")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed = shared.value
+        listed, every = shared.value
         row = TaskContext.get().partitionId() << 32
         for batch in portions(batches, max_bytes=PORTION):
             each, text, words = number_words(batch["text"])
-            known, base, total = (np.zeros(len(batch)) for _ in range(3))
-            others = []
+            total = np.zeros((3, len(batch)))
+            rest = []
             keys = words[each]
             for length in range(1, LONGEST + 2):
                 if length == 1:  # looked up once for each distinct word
-                    at, possible = listed.find(words)[each], listed.all.has(words)[each]
+                    at, possible = listed.find(words)[each], every.has(words)[each]
                     in_text = np.flatnonzero(possible)
                     at = at[in_text]
                 else:
                     keys = run_keys(keys[:-1], keys[1:])
-                    in_text = np.flatnonzero(listed.all.has(keys) & (text[:len(keys)] == text[length - 1:]))
+                    in_text = np.flatnonzero(every.has(keys) & (text[:len(keys)] == text[length - 1:]))
                     at = listed.find(keys[in_text])
                 here, there = at >= 0, in_text[at < 0]
                 of, at = text[in_text[here]], at[here]
-                if len(at):
-                    total += np.bincount(of, listed.adds[at], len(batch))
-                    if length == 1:
-                        known += np.bincount(of, listed.counts[at] > 0, len(batch))
-                        base += np.bincount(of, np.log10(listed.counts[at] + 1.0), len(batch))
-                others.append((text[there], keys[there]))
-            of, keys = (np.concatenate(x) for x in zip(*others))
-            order = np.argsort(of, kind="stable")
+                if length == 1:
+                    total += listed.sums(at, of, len(batch))
+                else:
+                    total[2] += np.bincount(of, listed.adds[at], len(batch))
+                rest.append((text[there], keys[there]))
+            rows = np.arange(row, row + len(batch))
             yield pd.DataFrame({
-                "row": np.arange(row, row + len(batch)), "id": batch["id"], "training": batch["training"],
-                "n_tokens": np.bincount(text, minlength=len(batch)) - 1, "n_listed": known.astype(np.int64), "base": base, "score": total,
-                "others": np.split(keys[order], np.cumsum(np.bincount(of, minlength=len(batch)))[:-1])})
+                "part": (rows & (1 << bits) - 1) - (1 << bits - 1), "row": rows, "id": batch["id"], "has_id": batch["has_id"],
+                "training": batch["training"], "n_tokens": np.bincount(text, minlength=len(batch)) - 1,
+                "n_known": total[0].astype(np.int64), "base": total[1], "score": total[2], "keys": None, "texts": None})
+            of, keys = (np.concatenate(x) for x in zip(*rest))
+            if len(keys):
+                order = np.argsort(keys)
+                of, keys = of[order].astype(np.int32), keys[order]
+                part = keys >> (64 - bits)
+                cuts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
+                yield pd.DataFrame({
+                    "part": part[cuts], "row": row, "id": 0, "has_id": False, "training": False, "n_tokens": 0, "n_known": 0,
+                    "base": 0.0, "score": 0.0, "keys": [x.tobytes() for x in np.split(keys, cuts[1:])],
+                    "texts": [x.tobytes() for x in np.split(of, cuts[1:])]})
             row += len(batch)
 
-    scored = materialize(docs.select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
-        utf8(text_col).alias("text")).mapInPandas(
-        score, "row long, id long, training boolean, n_tokens long, n_listed long, base double, score double, "
-               "others array<long>"), "scored")
-
-    others = scored.select("row", F.explode("others").alias("key")).join(tree, "key").groupBy("row").agg(
-        F.count("count").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_base"),
-        F.sum("adds").alias("more_score"))
-    every = math.log10(totals.tokens + totals.distinct + 1)
-    n_known = F.col("n_listed") + F.coalesce("more_known", F.lit(0))
-    return scored.drop("others").join(others, "row", "left").select(
-        "id", "training", "n_tokens", n_known.alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * every).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) + (F.col("n_tokens") - n_known) * math.log10(
-            totals.unseen)).alias("score"))
+    number = F.col(id_col).cast("long")
+    unknown = F.sum("n_tokens") - F.sum("n_known")
+    scores = None
+    for i in range(rounds):
+        scored = docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(rounds)) == i).select(
+            F.coalesce(number, F.lit(0)).alias("id"), number.isNotNull().alias("has_id"),
+            F.coalesce(training, F.lit(False)).alias("training"), utf8(text_col).alias("text")).mapInPandas(score, f"part long, {SUMS}, keys binary, texts binary")
+        part = materialize(scored.groupBy("part").cogroup(ranges.groupBy("part")).applyInPandas(_look_up, SUMS).groupBy("row").agg(
+            F.when(F.bool_or("has_id"), F.sum("id")).alias("id"), F.bool_or("training").alias("training"),
+            F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
+            (F.sum("base") - F.sum("n_tokens") * math.log10(totals.tokens + totals.distinct + 1)).alias("base_score"),
+            (F.sum("score") + unknown * math.log10(totals.unseen)).alias("score")).drop("row"), "scores")
+        scores = part if scores is None else scores.unionByName(part)
+    shared.destroy()
+    return scores
