@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pandas as pd
 import pytest
 
 from tidewatch.llm import divergence, filter_audit, run_index
@@ -77,6 +78,25 @@ def test_index_finds_every_long_match_between_segments():
             assert bytes(left) == kept
 
 
+def test_strings_of_crowded_anchors_travel_packed_and_cover_one_span_of_each_segment():
+    rng = random.Random(6)
+    # Made-up segments around one anchor, with few different ends, so that some strings repeat.
+    segments = [bytes(rng.choices(b"ab", k=4)) + b"-" * 80 + bytes(range(100, 132)) + b"+" * 80 + bytes(rng.choices(b"ab", k=9))
+                for _ in range(60)] + [bytes(range(200))]
+    pieces = pd.DataFrame({"anchor": 7, "content": range(len(segments)), "bytes": segments})
+    packed = pd.concat(run_index._pack_windows(iter([pieces[:30], pieces[30:]]), 2))
+    assert len(packed) <= 4
+    found = pd.concat(run_index._repeated_windows(group) for _, group in packed.groupby("part"))
+    spans = found.groupby("content").agg({"from": "min", "to": "max"})
+    starts = Counter(s[i:i + 200] for s in segments for i in range(len(s) - 199))
+    want = {}
+    for content, s in enumerate(segments):
+        often = [i for i in range(len(s) - 199) if starts[s[i:i + 200]] > 1]
+        if often:
+            want[content] = (often[0], often[-1] + 200)
+    assert want and {c: (r["from"], r["to"]) for c, r in spans.iterrows()} == want
+
+
 def test_source_divergence_equals_sums_over_every_term(spark):
     rng = random.Random(3)
     vocabulary = ["the", "The", "naïve", "漢字", *[f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(150)]]

@@ -16,12 +16,15 @@ marked.
 
 An index covers a few thousand segments. Anchors with more different segments than
 ``CROWDED`` (at the edge of a passage that very many texts share) are split down to
-single strings, whose hashes Spark counts.
+the hashes of single strings, which travel packed in arrays, one for each range of
+hashes. All strings of a segment hold its anchor, so they overlap, and the repeated
+ones cover one span: from the first to the end of the last.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.words import short_batches, utf8
+from tidewatch.llm.words import portions, short_batches, utf8
 from tidewatch.operators.joins import materialize
 
 WINDOW = 200
@@ -38,6 +41,7 @@ ANCHOR = 32
 CROWDED = 1000
 INDEXED = 2500  # segments of an index, on average
 CHUNK = 4 << 20  # bytes handled at once
+RANGE_WINDOWS = 1 << 20  # single strings in a range of hashes, on average
 PLACE = np.uint64((1 << 24) - 1)  # bits for a place in a chunk
 BASE = 0x9E3779B185EBCA87
 BYTE_KEYS = np.fromiter((xxhash.xxh64_intdigest(bytes([b])) for b in range(256)), np.uint64, 256)
@@ -179,11 +183,35 @@ def _index(group: pd.DataFrame) -> pd.DataFrame:
                          "from": start, "to": end})
 
 
-def _hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for anchor, content, data in zip(batch["anchor"], batch["content"], batch["bytes"]):
-            keys = rolling_hash(np.frombuffer(data, np.uint8), WINDOW).view(np.int64)
-            yield pd.DataFrame({"anchor": anchor, "content": content, "from": np.arange(len(keys)), "window": keys})
+def _pack_windows(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
+    """Hash, segment and place of every ``WINDOW``-byte string, in one row for each range of hashes."""
+    for batch in portions(batches, "bytes", CHUNK // 4):
+        length = batch["bytes"].map(len).to_numpy()
+        of = np.repeat(np.arange(len(batch)), length)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
+        at = np.flatnonzero(place + WINDOW <= length[of])
+        window = rolling_hash(np.frombuffer(b"".join(batch["bytes"]), np.uint8), WINDOW)[at]
+        order = np.argsort(window)
+        window, at = window[order], at[order]
+        part = (window >> np.uint64(64 - bits)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        yield pd.DataFrame({"part": part[cuts]} | {
+            name: [x.tobytes() for x in np.split(values, cuts[1:])]
+            for name, values in (("window", window), ("anchor", batch["anchor"].to_numpy(np.int64)[of[at]]),
+                                 ("content", batch["content"].to_numpy(np.int64)[of[at]]), ("from", place[at].astype(np.int32)))})
+
+
+def _repeated_windows(packed: pd.DataFrame) -> pd.DataFrame:
+    """What the strings of one range that occur twice or more cover in each segment."""
+    window, anchor, content, place = (np.frombuffer(b"".join(packed[name]), kind) for name, kind in (
+        ("window", np.uint64), ("anchor", np.int64), ("content", np.int64), ("from", np.int32)))
+    order = np.argsort(window)
+    same = (np.diff(window[order]) == 0) & (np.diff(anchor[order]) == 0)
+    at = order[np.append(False, same) | np.append(same, False)]
+    spans = pd.DataFrame({"anchor": anchor[at], "content": content[at], "from": place[at].astype(np.int64)}).groupby(
+        ["anchor", "content"])["from"].agg(["min", "max"]).reset_index()
+    spans["max"] += WINDOW
+    return spans.rename(columns={"min": "from", "max": "to"})
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -222,12 +250,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     pieces = materialize(texts.join(wanted, "row").select("text", "found").mapInPandas(
         cut, "anchor long, content long, crowded boolean, bytes binary"), "segment-texts")
 
-    groups = 1 + pieces.count() // INDEXED
+    n_pieces, n_windows = pieces.agg(
+        F.count("*"), F.sum(F.when(F.col("crowded"), F.length("bytes") - WINDOW + 1))).first()
+    groups = 1 + n_pieces // INDEXED
+    bits = max(1, math.ceil(math.log2((n_windows or 1) / RANGE_WINDOWS)))
     matches = pieces.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
         lambda group: _index(group), "anchor long, content long, from long, to long")
-    windows = pieces.where("crowded").mapInPandas(_hash_windows, "anchor long, content long, from long, window long")
-    often = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
-    single = windows.join(often, ["anchor", "window"]).select(*key, "from", (F.col("from") + WINDOW).alias("to"))
+    single = pieces.where("crowded").mapInPandas(
+        lambda batches: _pack_windows(batches, bits),
+        "part long, window binary, anchor binary, content binary, from binary").groupBy("part").applyInPandas(
+        _repeated_windows, "anchor long, content long, from long, to long")
     copied = distinct.where("copies > 1").select(*key, F.lit(0).cast("long").alias("from"),
                                                  F.col("length").cast("long").alias("to"))
     spans = materialize(matches.unionByName(single).unionByName(copied).groupBy(*key).agg(
