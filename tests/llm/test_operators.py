@@ -377,6 +377,31 @@ def test_vector_links_match_all_pairs(spark):
     assert (got.loc[900:, "n_links"] == 0).all() and got.loc[900:, "component_id"].tolist() == [900, 901, 902, 903, 904]
 
 
+def test_unrelated_vectors_are_copied_and_multiplied_little(spark, monkeypatch):
+    travelled = []
+
+    def store(df, name, store=embedding_dedup.materialize):
+        stored = store(df, name)
+        if name == "tiles":
+            travelled.append(stored.agg(F.sum("rows")).first()[0])
+        return stored
+
+    monkeypatch.setattr(embedding_dedup, "materialize", store)
+    one = spark.range(0, 20_000, 1, 4).select(
+        F.col("id").alias("vec_id"), F.array(*[F.randn(i).cast("float") for i in range(64)]).alias("embedding"))
+    longer = one.where("vec_id < 50").selectExpr("vec_id + 100000", "transform(embedding, x -> float(x * 3))")
+    got = embedding_dedup.near_duplicates(one.union(longer)).where("n_links > 0").toPandas().sort_values("id")
+    assert got["id"].tolist() == [*range(50), *range(100_000, 100_050)]
+    assert (got["n_links"] == 1).all() and got["component_id"].tolist() == 2 * list(range(50))
+    assert travelled[0] < 12 * 20_050
+
+    vectors = np.random.default_rng(3).normal(size=(4096, 64))
+    axes, full = np.eye(64), []
+    monkeypatch.setattr(embedding_dedup, "_unit", lambda v, unit=embedding_dedup._unit: (full.append(len(v)), unit(v))[1])
+    assert not list(embedding_dedup.linked_pieces(vectors, vectors, axes, 0.95, same=True))
+    assert sum(full) < 20 * len(vectors)
+
+
 def test_vector_tiles_in_pieces_and_rounds_find_every_link(spark, monkeypatch):
     for name, value in (("PIECE", 16), ("LEAST_BYTES", 1), ("COPIES", 2)):
         monkeypatch.setattr(embedding_dedup, name, value)

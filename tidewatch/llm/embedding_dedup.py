@@ -6,14 +6,18 @@ of all of them. Vectors with cosine t lie within r = sqrt(2 - 2 t) of each other
 grid of width r over the two leading coordinates leaves only neighbouring cells
 to compare. Cells are dealt into blocks, and every pair of neighbouring blocks is one
 tile. A vector travels once for each tile of its block, so blocks are as large as a
-task can hold, or a sixteenth of all vectors if that is less. The tiles are compared
+task can hold, or an eighth of all vectors if that is less. The tiles are compared
 in several rounds: a round's copies take no more than ``COPIES`` times the vectors'
 own size, and they are deleted before the next one.
 
-Inside a tile the leading coordinates are multiplied first. What the others can
-still add is at most the product of the two suffix norms; rows and columns for
-which no pair can reach the threshold any more drop out before the next
-coordinates. Survivors are decided by the full product in double precision.
+Inside a tile only the leading coordinates of all pairs are multiplied, in single
+precision. What the others can still add is at most the product of their norms, so
+that norm is one more coordinate, and the product is never below the cosine. Rows and
+columns that may hold a link are decided by the full product in double precision. If
+too many of them hold none, the next pieces of the tile take more coordinates.
+
+All pairs of neighbouring cells are compared, so the time still grows with the square
+of the different vectors where these fill only a few cells.
 
 A tile returns a link count for each vector and a spanning forest of its links,
 never the pairs, so a group of near copies yields output in proportion to its
@@ -33,12 +37,13 @@ from pyspark.sql import functions as F
 from tidewatch.operators.components import connected_components
 from tidewatch.operators.joins import materialize
 
-BLOCK_BYTES = 16 << 20  # of a block's vectors in double precision
-PIECE = 2048  # rows and columns of a tile that are multiplied at once
+BLOCK_BYTES = 32 << 20  # of a block's vectors
+BLOCK_ROWS = 16_384  # vectors of a block that are never too many for one task's time
+PIECE = 512  # rows and columns of a tile that are multiplied at once, so that their products stay in the cache
 COPIES = 3
 LEAST_BYTES = 64 << 20  # copies of a round that are never too many
-STEPS = (8, 16, 32)  # leading coordinates after which hopeless rows and columns are dropped
-SLACK = 1e-9  # rounding allowance of the bounds; the final comparison has none
+FIRST_AXES = 8  # leading coordinates that are tried first
+SLACK = 1e-9  # rounding allowance of the grid
 
 
 def _unit(vectors: list | np.ndarray) -> np.ndarray:
@@ -69,24 +74,47 @@ def principal_axes(classes: DataFrame, dims: int) -> np.ndarray:
     return np.linalg.eigh(total)[1][:, ::-1].copy()
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> np.ndarray:
-    """Boolean matrix of the pairs with cosine >= threshold between the unit vectors in ``a`` and ``b``."""
-    links = np.zeros((len(a), len(b)), bool)
-    ya, yb = a @ axes, b @ axes
-    rest_a = np.sqrt(np.maximum(0, np.cumsum((ya ** 2)[:, ::-1], axis=1)[:, ::-1]))
-    rest_b = np.sqrt(np.maximum(0, np.cumsum((yb ** 2)[:, ::-1], axis=1)[:, ::-1]))
-    rows, cols = np.arange(len(a)), np.arange(len(b))
-    done, product = 0, np.zeros(links.shape)
-    for step in (s for s in STEPS if s < axes.shape[1]):
-        product += ya[rows, done:step] @ yb[cols, done:step].T
-        possible = product + np.outer(rest_a[rows, step], rest_b[cols, step]) >= threshold - SLACK
-        keep_rows, keep_cols = possible.any(axis=1), possible.any(axis=0)
-        product = product[keep_rows][:, keep_cols]
-        rows, cols, done = rows[keep_rows], cols[keep_cols], step
-        if not len(rows):
-            return links
-    links[np.ix_(rows, cols)] = a[rows] @ b[cols].T >= threshold
-    return links
+def _leading(vectors: np.ndarray, axes: np.ndarray, count: int) -> np.ndarray:
+    """The unit vectors' first ``count`` coordinates and, as one more, the norm of all others, in single precision."""
+    leading = np.empty((len(vectors), count + 1), np.float32)
+    for i in range(0, len(vectors), PIECE):
+        y = _unit(vectors[i:i + PIECE]) @ axes[:, :count]
+        leading[i:i + PIECE, :count] = y
+        leading[i:i + PIECE, count] = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", y, y)))
+    return leading
+
+
+def linked_pieces(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float,
+                  same: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows of ``a``, rows of ``b``, boolean matrix of their links) for each piece of the tile that has links.
+
+    A link is a cosine >= threshold. With ``same``, ``a`` and ``b`` are one block and each pair counts once.
+    """
+    dims, leading = axes.shape[1], None
+    count = min(FIRST_AXES, dims)
+    for i in range(0, len(a), PIECE):
+        for j in range(i if same else 0, len(b), PIECE):
+            if leading is None:
+                leading = [_leading(side, axes, count) for side in (a, b)]
+            # Single precision is off by less than (count + 3) / 2^24.
+            bound, least = leading[0][i:i + PIECE] @ leading[1][j:j + PIECE].T, threshold - (count + 4) / 2 ** 23
+            if bound.max() < least:
+                continue
+            possible = bound >= least
+            if same and i == j:
+                possible = np.triu(possible, 1)
+            rows = np.flatnonzero(possible.any(axis=1))
+            if not len(rows):
+                continue
+            cols = np.flatnonzero(possible[rows].any(axis=0))
+            links = _unit(a[i + rows]) @ _unit(b[j + cols]).T >= threshold
+            if same and i == j:
+                links &= rows[:, None] < cols
+            linked = np.count_nonzero(links.any(axis=1))
+            if linked:
+                yield i + rows, j + cols, links
+            if count < dims and len(rows) - linked > len(possible) / 8:
+                count, leading = min(dims, count * 3 // 2), None
 
 
 def spanning_forest(links: np.ndarray) -> list[tuple[int, int]]:
@@ -140,7 +168,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     axes = principal_axes(classes, dims)
     n_classes = classes.count()
-    block_rows = block_rows or max(PIECE, min(n_classes // 16, BLOCK_BYTES // (8 * dims)))
+    row_bytes = dims * kind.itemsize
+    block_rows = block_rows or max(PIECE, min(max(BLOCK_ROWS, n_classes // 8), BLOCK_BYTES // row_bytes))
     width = math.sqrt(2 - 2 * threshold) + SLACK
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +200,6 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                                      F.struct(F.col("bx").alias("x"), F.col("by").alias("y"),
                                               F.col("bpart").alias("part")).alias("b"),
                                      (F.col("rows") + F.col("brows")).alias("rows")), "tiles")
-    row_bytes = dims * kind.itemsize
     copied = (tiles.agg(F.sum("rows")).first()[0] or 0) * row_bytes
     rounds = max(1, math.ceil(copied / max(COPIES * n_classes * row_bytes, LEAST_BYTES)))
 
@@ -179,18 +207,12 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         same = len(a) > 0 and bool(a["same"].iloc[0])
         sides = (a, a if same else b)
         ids, sizes = ([side[name].to_numpy() for side in sides] for name in ("first_id", "size"))
-        units = [_unit(np.frombuffer(b"".join(side["vector"]), kind).reshape(len(side), dims)) for side in sides]
+        blocks = [np.frombuffer(b"".join(side["vector"]), kind).reshape(len(side), dims) for side in sides]
         counts, forest = [np.zeros(len(side), np.int64) for side in sides], []
-        for i in range(0, len(ids[0]), PIECE):
-            for j in range(i if same else 0, len(ids[1]), PIECE):
-                rows, cols = slice(i, i + PIECE), slice(j, j + PIECE)
-                links = linked_pairs(units[0][rows], units[1][cols], axes, threshold)
-                if same and i == j:
-                    np.fill_diagonal(links, False)
-                else:
-                    counts[1][cols] += sizes[0][rows] @ links
-                counts[0][rows] += links @ sizes[1][cols]
-                forest += [(ids[0][i + row], ids[1][j + col]) for row, col in spanning_forest(links)]
+        for rows, cols, links in linked_pieces(*blocks, axes, threshold, same):
+            counts[0][rows] += links @ sizes[1][cols]
+            counts[1][cols] += sizes[0][rows] @ links
+            forest += [(ids[0][rows[row]], ids[1][cols[col]]) for row, col in spanning_forest(links)]
         total = np.concatenate(counts)
         return pd.concat([
             pd.DataFrame({"id": np.concatenate(ids)[total > 0], "links": total[total > 0]}),
